@@ -149,3 +149,34 @@ def weather_sales(t: Tables, country: str | None = None, city: str | None = None
         lines = lines.filter(in_month(F.col("order_ts"), month, timestamp=True))
     out = align_weather_sales(weather_by_city_day(w), sales_by_city_day(lines), sales_mode)
     return out.orderBy("date", "city_name", "country_desc")
+
+
+def weather_rows_per_city_day(t: Tables) -> DataFrame:
+    """Weather rows and distinct postal codes behind each served city-day."""
+    return daily_weather(t).groupBy("country_desc", "city_name", "date_valid_std").agg(
+        F.count(F.lit(1)).alias("weather_rows"),
+        F.countDistinct("postal_code", "country").alias("postal_codes"))
+
+
+def city_weather_monthly(t: Tables) -> DataFrame:
+    """Monthly weather summary per served city."""
+    return daily_weather(t).groupBy("country_desc", "city_name", "yyyy_mm").agg(
+        F.countDistinct("date_valid_std").alias("days"),
+        mean_2dp(F.col("avg_temperature_air_2m_f")).alias("avg_temperature_f"),
+        mean_2dp(F.col("tot_precipitation_in")).alias("avg_precipitation_in"),
+        F.max("max_wind_speed_100m_mph").alias("max_wind_mph"))
+
+
+def weather_coverage_gaps(t: Tables) -> DataFrame:
+    """City-days with order lines but no weather row."""
+    per_day = order_lines(t).groupBy(
+        "country", "primary_city", to_day(F.col("order_ts")).alias("date")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.zeroifnull(F.sum("price")).cast("decimal(38,4)").alias("sales"))
+    covered = daily_weather(t).select(
+        F.col("country_desc").alias("w_country"), F.col("city_name").alias("w_city"),
+        F.col("date_valid_std").alias("w_date")).distinct()
+    return per_day.join(
+        covered, (F.col("country") == F.col("w_country"))
+        & (F.col("primary_city") == F.col("w_city")) & (F.col("date") == F.col("w_date")),
+        "left_anti")
