@@ -13,8 +13,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.plans import harmonized, sales, weather
+from kerbside.plans import harmonized, members, quality, sales, series, simulate, stats, store
+from kerbside.plans import views, weather
+from kerbside.session import new_run_dir
 from kerbside.sources.tables import Tables
+from kerbside.streaming.feeds import DETAIL, HEADER, OrderFeeds
+from kerbside.streaming.refresh import WeatherSalesRefresh
 
 FOCUS_COUNTRY = "Valdoria"
 FOCUS_CITY = "Havholm"
@@ -22,6 +26,15 @@ FOCUS_MONTH = "2022-02"
 FOCUS_YEAR, FOCUS_MONTH_NUMBER = 2022, 2
 FOCUS_WINDOW_START = dt.date(2022, 2, 1)
 FOCUS_WINDOW_DAYS = 28
+# Demonstration clock: the seed load, then simulated orders arriving later
+# that day (a day with weather, just after the focus month).
+SEED_TIME = dt.datetime(2022, 3, 1, 8, 0, 0)
+CLONE_TIME = dt.datetime(2022, 3, 1, 12, 0, 0)
+REFRESH_TIME = dt.datetime(2022, 3, 1, 12, 5, 0)
+CHART_TODAY = dt.date(2022, 3, 15)
+CHART_RECENT_DAYS = 30
+CLONE_COUNT = 100
+CLONE_OFFSET = 10_000_000
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
@@ -29,17 +42,28 @@ def _tables(spark: SparkSession, tables_dir: str) -> Tables:
 
 
 def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines; also published as view harmonized.orders_v."""
+    views.register_raw_tables(spark, tables_dir)
+    views.publish_view(spark, "harmonized", "orders_v", views.ORDER_LINES_VIEW_SQL)
     return harmonized.order_lines(_tables(spark, tables_dir))
 
 
 def analytics_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dated order lines; also published as view analytics.orders_v."""
+    views.publish_harmonized_views(spark, tables_dir)
     return harmonized.analytics_orders(_tables(spark, tables_dir))
 
 
 def loyalty_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Member metrics; also published in the harmonized and analytics zones."""
+    views.publish_harmonized_views(spark, tables_dir)
     return harmonized.loyalty_metrics(_tables(spark, tables_dir))
 
 
+def publish_harmonized_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return views.publish_harmonized_views(spark, tables_dir)
+
+
 def orphan_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return harmonized.orphan_order_lines(_tables(spark, tables_dir))
 
@@ -50,9 +74,19 @@ def city_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily weather of served cities; also published as harmonized.daily_weather_v."""
+    views.publish_daily_weather_view(spark, tables_dir)
     return weather.daily_weather(_tables(spark, tables_dir))
 
 
+def city_wind_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole-history daily maximum wind of the focus city, published as a view."""
+    views.publish_city_wind_view(spark, tables_dir, [FOCUS_COUNTRY], FOCUS_CITY,
+                                 f"{FOCUS_CITY.lower()}_wind_v")
+    return weather.city_daily_max_wind(_tables(spark, tables_dir), [FOCUS_COUNTRY],
+                                       FOCUS_CITY)
+
+
 def city_daily_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather.city_daily_temperature(_tables(spark, tables_dir), FOCUS_COUNTRY,
                                           FOCUS_CITY, FOCUS_YEAR, FOCUS_MONTH_NUMBER)
@@ -64,14 +98,24 @@ def city_daily_max_wind(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weather_unit_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Celsius and millimeter readings; the conversions are registered as SQL functions."""
+    from kerbside.functions.conversions import register_conversion_functions
+    register_conversion_functions(spark)
     return weather.weather_unit_conversions(_tables(spark, tables_dir))
 
 
-def weather_sales_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _focus_weather_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather.weather_sales(_tables(spark, tables_dir), FOCUS_COUNTRY, FOCUS_CITY,
                                  FOCUS_MONTH, sales_mode="fanout")
 
 
+def weather_sales_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reference figure for the focus city and month, also as a temporary view."""
+    df = _focus_weather_sales(spark, tables_dir)
+    df.createOrReplaceTempView(f"weather_{FOCUS_CITY.lower()}")
+    return df
+
+
 def weather_sales_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather.weather_sales(_tables(spark, tables_dir), FOCUS_COUNTRY, FOCUS_CITY,
                                  FOCUS_MONTH, sales_mode="once")
@@ -139,3 +183,168 @@ def channel_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shift_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.shift_sales(_tables(spark, tables_dir))
+
+
+def weather_rows_per_city_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather.weather_rows_per_city_day(_tables(spark, tables_dir))
+
+
+def city_weather_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather.city_weather_monthly(_tables(spark, tables_dir))
+
+
+def weather_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather.weather_coverage_gaps(_tables(spark, tables_dir))
+
+
+def customer_order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return members.customer_order_history(_tables(spark, tables_dir))
+
+
+def loyalty_signup_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return members.loyalty_signup_cohorts(_tables(spark, tables_dir))
+
+
+def conflicting_loyalty_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return members.conflicting_loyalty_members(_tables(spark, tables_dir))
+
+
+def approx_distinct_members_by_city_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return members.approx_distinct_members_by_city_month(_tables(spark, tables_dir))
+
+
+def repeated_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.repeated_raw_rows(_tables(spark, tables_dir))
+
+
+def validate_raw_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.validate_raw_orders(_tables(spark, tables_dir))
+
+
+def order_amount_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.order_amount_reconciliation(_tables(spark, tables_dir))
+
+
+def unmatched_truck_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.unmatched_truck_cities(_tables(spark, tables_dir))
+
+
+def parse_menu_health_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.parse_menu_health_metrics(_tables(spark, tables_dir))
+
+
+def dedup_order_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the de-duplicated line table to a fresh folder and read it back."""
+    path = new_run_dir(spark, "dedup_order_detail")
+    quality.dedup_order_detail(_tables(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _all_city_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather.weather_sales(_tables(spark, tables_dir), sales_mode="once")
+
+
+def weather_sales_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.weather_sales_correlation(_all_city_days(spark, tables_dir))
+
+
+def sales_weather_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.sales_weather_regression(_all_city_days(spark, tables_dir))
+
+
+def sales_by_wind_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.sales_by_wind_band(_all_city_days(spark, tables_dir))
+
+
+def approx_order_total_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.approx_order_total_quantiles(_tables(spark, tables_dir))
+
+
+def chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.chart_series(_focus_weather_sales(spark, tables_dir))
+
+
+def chart_series_recent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.chart_series(_focus_weather_sales(spark, tables_dir), CHART_TODAY,
+                               CHART_RECENT_DAYS)
+
+
+def chart_axes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.chart_axes(series.chart_series(_focus_weather_sales(spark, tables_dir)))
+
+
+# -- stored table, simulated arrivals and the refresh demonstration ----------------
+
+def _seeded_store(spark: SparkSession, tables_dir: str, root: str) -> store.WeatherSalesStore:
+    ws = store.WeatherSalesStore(spark, f"{root}/weather_sales")
+    ws.seed(store.seed_rows(_tables(spark, tables_dir), FOCUS_COUNTRY, FOCUS_CITY,
+                            FOCUS_MONTH, SEED_TIME))
+    return ws
+
+
+def seed_weather_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seed table weather_sales for the focus city and month, stamped with the seed time."""
+    return _seeded_store(spark, tables_dir, new_run_dir(spark, "weather_sales")).read()
+
+
+def weather_sales_first_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store.first_days(seed_weather_sales(spark, tables_dir))
+
+
+def _order_feeds(spark: SparkSession, tables_dir: str, root: str) -> OrderFeeds:
+    base = tables_dir.rstrip("/")
+    return OrderFeeds(spark, root, [f"{base}/order_header.parquet"],
+                      [f"{base}/order_detail.parquet"]).open()
+
+
+def _clone(feeds: OrderFeeds, n: int, offset: int, now: dt.datetime) -> DataFrame:
+    header, detail = feeds.table(HEADER), feeds.table(DETAIL)
+    new_headers, new_lines = simulate.cloned_rows(header, detail, n, offset, now)
+    simulate.check_no_collision(header, new_headers, "order_id")
+    simulate.check_no_collision(detail, new_lines, "order_detail_id")
+    feeds.append(HEADER, new_headers)
+    feeds.append(DETAIL, new_lines)
+    return feeds.spark.createDataFrame(
+        [(HEADER, feeds.landed(HEADER).count()), (DETAIL, feeds.landed(DETAIL).count())],
+        "table_name string, rows_added bigint")
+
+
+def clone_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append copies of the first orders and their lines under ids shifted by the offset."""
+    feeds = _order_feeds(spark, tables_dir, new_run_dir(spark, "orders"))
+    return _clone(feeds, CLONE_COUNT, CLONE_OFFSET, CLONE_TIME)
+
+
+def orphaned_clone_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feeds = _order_feeds(spark, tables_dir, new_run_dir(spark, "orders"))
+    _clone(feeds, CLONE_COUNT, CLONE_OFFSET, CLONE_TIME)
+    return simulate.orphaned_clone_lines(feeds.table(HEADER), feeds.table(DETAIL),
+                                         CLONE_OFFSET)
+
+
+def purge_simulated_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite both order tables without rows at or above the offset, then audit."""
+    t = _tables(spark, tables_dir)
+    header, detail = simulate.purge_simulated(t.order_header, t.order_detail, CLONE_OFFSET)
+    root = new_run_dir(spark, "purged_orders")
+    header.write.parquet(f"{root}/order_header")
+    detail.write.parquet(f"{root}/order_detail")
+    return simulate.simulated_remaining(spark.read.parquet(f"{root}/order_header"),
+                                        spark.read.parquet(f"{root}/order_detail"),
+                                        CLONE_OFFSET)
+
+
+def demo_refresh_after_clone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seed, simulate new orders, refresh once (reference pairing), return the table."""
+    root = new_run_dir(spark, "demo_refresh")
+    ws = _seeded_store(spark, tables_dir, root)
+    feeds = _order_feeds(spark, tables_dir, root)
+    _clone(feeds, CLONE_COUNT, CLONE_OFFSET, CLONE_TIME)
+    t = _tables(spark, tables_dir)
+    refresh = WeatherSalesRefresh(feeds, ws, t, FOCUS_COUNTRY, FOCUS_CITY, "batch_local",
+                                  clock=lambda: REFRESH_TIME)
+    return refresh.run_once()
+
+
+def recently_updated_weather_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store.recently_updated(demo_refresh_after_clone(spark, tables_dir))

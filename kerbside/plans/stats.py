@@ -2,16 +2,12 @@
 
 The regression is fitted from sufficient statistics: Spark aggregates the
 per-city centered cross-products of the design (a fixed handful of numbers per
-city, whatever the number of days), and only those small rows reach the
-Python solver.
+city, whatever the number of days) and solves the normal equations in closed
+form, so no row leaves the JVM.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,44 +35,33 @@ def weather_sales_correlation(weather_sales_days: DataFrame) -> DataFrame:
         _corr("daily_sales", "max_wind_speed_100m_mph").alias("corr_wind"))
 
 
-REGRESSION_SCHEMA = ("country_desc string, city_name string, days bigint, intercept double, "
-                     "coef_temperature double, coef_precipitation double, coef_wind double, "
-                     "r2 double")
-
+def _solve3(c, cy, tol: float = 1e-12):
+    """Closed-form solution of the symmetric 3x3 system ``C beta = cy`` as columns.
 
-def _solve(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Solve the centered normal equations of each city row."""
+    ``c[(i, j)]`` (i <= j) are the centered cross-products.  The system is
+    taken as singular when the determinant of the correlation-scaled matrix is
+    below ``tol`` (collinear or constant regressors).
+    """
+    a, b, cc = c[(0, 0)], c[(0, 1)], c[(0, 2)]
+    d, e, f = c[(1, 1)], c[(1, 2)], c[(2, 2)]
+    a11, a12, a13 = d * f - e * e, cc * e - b * f, b * e - cc * d
+    a22, a23, a33 = a * f - cc * cc, b * cc - a * e, a * d - b * b
+    det = a * a11 + b * a12 + cc * a13
+    ok = (a > 0) & (d > 0) & (f > 0) & (F.abs(det) / (a * d * f) > F.lit(tol))
+    y1, y2, y3 = cy
+    betas = [(a11 * y1 + a12 * y2 + a13 * y3) / det,
+             (a12 * y1 + a22 * y2 + a23 * y3) / det,
+             (a13 * y1 + a23 * y2 + a33 * y3) / det]
+    return ok, betas
+
+
+def sales_weather_regression(weather_sales_days: DataFrame, min_days: int = 5) -> DataFrame:
+    """Per-city ordinary least squares of daily sales on temperature, rain and wind.
+
+    Spark computes per-city means, then the centered cross-products, and the
+    normal equations are solved in closed form, all as column expressions.
+    """
     k = len(REGRESSORS)
-    for pdf in frames:
-        out = []
-        for row in pdf.itertuples(index=False):
-            rec = {"country_desc": row.country_desc, "city_name": row.city_name,
-                   "days": int(row.n), "intercept": None, "coef_temperature": None,
-                   "coef_precipitation": None, "coef_wind": None, "r2": None}
-            if row.n >= 5:
-                sxx = np.array([[getattr(row, f"c{i}{j}") if i <= j else
-                                 getattr(row, f"c{j}{i}") for j in range(k)]
-                                for i in range(k)], dtype=float)
-                sxy = np.array([getattr(row, f"cy{i}") for i in range(k)], dtype=float)
-                scale = np.sqrt(np.clip(np.diag(sxx), 0, None))
-                if np.all(scale > 0):
-                    norm = sxx / np.outer(scale, scale)
-                    if np.linalg.matrix_rank(norm, tol=1e-10) == k:
-                        beta = np.linalg.solve(norm, sxy / scale) / scale
-                        means = np.array([getattr(row, f"m{i}") for i in range(k)])
-                        rec["intercept"] = float(row.my - beta @ means)
-                        rec["coef_temperature"], rec["coef_precipitation"], \
-                            rec["coef_wind"] = (float(b) for b in beta)
-                        if row.cyy > 0:
-                            ssr = max(row.cyy - beta @ sxy, 0.0)
-                            rec["r2"] = float(1.0 - ssr / row.cyy)
-            out.append(rec)
-        yield pd.DataFrame(out, columns=[f.split(" ")[0] for f in
-                                         REGRESSION_SCHEMA.split(", ")])
-
-
-def sales_weather_regression(weather_sales_days: DataFrame) -> DataFrame:
-    """Per-city ordinary least squares of daily sales on temperature, rain and wind."""
     rows = weather_sales_days.filter(
         F.col(REGRESSORS[0]).isNotNull() & F.col(REGRESSORS[1]).isNotNull()
         & F.col(REGRESSORS[2]).isNotNull())
@@ -85,18 +70,28 @@ def sales_weather_regression(weather_sales_days: DataFrame) -> DataFrame:
                          for i, c in enumerate(REGRESSORS)])
     means = rows.groupBy(*CITY).agg(
         F.count(F.lit(1)).alias("n"), F.avg("y").alias("my"),
-        *[F.avg(f"x{i}").alias(f"m{i}") for i in range(len(REGRESSORS))])
+        *[F.avg(f"x{i}").alias(f"m{i}") for i in range(k)])
     centered = rows.join(means, CITY).select(
-        *CITY, "n", "my", *[f"m{i}" for i in range(len(REGRESSORS))],
+        *CITY, "n", "my", *[f"m{i}" for i in range(k)],
         (F.col("y") - F.col("my")).alias("dy"),
-        *[(F.col(f"x{i}") - F.col(f"m{i}")).alias(f"d{i}") for i in range(len(REGRESSORS))])
-    k = len(REGRESSORS)
-    cross = [F.sum(F.col(f"d{i}") * F.col(f"d{j}")).alias(f"c{i}{j}")
-             for i in range(k) for j in range(i, k)]
+        *[(F.col(f"x{i}") - F.col(f"m{i}")).alias(f"d{i}") for i in range(k)])
     stats = centered.groupBy(*CITY, "n", "my", *[f"m{i}" for i in range(k)]).agg(
-        *cross, *[F.sum(F.col(f"d{i}") * F.col("dy")).alias(f"cy{i}") for i in range(k)],
+        *[F.sum(F.col(f"d{i}") * F.col(f"d{j}")).alias(f"c{i}{j}")
+          for i in range(k) for j in range(i, k)],
+        *[F.sum(F.col(f"d{i}") * F.col("dy")).alias(f"cy{i}") for i in range(k)],
         F.sum(F.col("dy") * F.col("dy")).alias("cyy"))
-    return stats.mapInPandas(_solve, REGRESSION_SCHEMA)
+    cmat = {(i, j): F.col(f"c{i}{j}") for i in range(k) for j in range(i, k)}
+    cy = [F.col(f"cy{i}") for i in range(k)]
+    ok, betas = _solve3(cmat, cy)
+    ok = ok & (F.col("n") >= min_days)
+    coef = [F.when(ok, b) for b in betas]
+    intercept = F.when(ok, F.col("my") - sum(betas[i] * F.col(f"m{i}") for i in range(k)))
+    explained = sum(betas[i] * cy[i] for i in range(k))
+    r2 = F.when(ok & (F.col("cyy") > 0),
+                F.lit(1.0) - F.greatest(F.col("cyy") - explained, F.lit(0.0)) / F.col("cyy"))
+    return stats.select(*CITY, F.col("n").alias("days"), intercept.alias("intercept"),
+                        coef[0].alias("coef_temperature"), coef[1].alias("coef_precipitation"),
+                        coef[2].alias("coef_wind"), r2.alias("r2"))
 
 
 def sales_by_wind_band(weather_sales_days: DataFrame) -> DataFrame:

@@ -6,7 +6,11 @@ The length limits of the ISO code columns are checked on load.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+import re
+
+from pyspark.sql.types import (
+    BooleanType, DataType, DateType, DecimalType, DoubleType, IntegerType, LongType,
+    StringType, StructField, StructType, TimestampNTZType)
 
 # Raw point-of-sale and loyalty tables, in load order, as Spark DDL.
 RAW_TABLE_DDL = {
@@ -78,9 +82,28 @@ WEATHER_MEASURES = [
     "avg_precipitation_millimeters", "max_wind_speed_100m_mph"]
 
 
+_SIMPLE_TYPES = {
+    "bigint": LongType(), "int": IntegerType(), "string": StringType(),
+    "double": DoubleType(), "date": DateType(), "timestamp_ntz": TimestampNTZType(),
+    "boolean": BooleanType(),
+}
+
+
+def _type(name: str) -> DataType:
+    m = re.fullmatch(r"decimal\((\d+),(\d+)\)", name)
+    if m:
+        return DecimalType(int(m.group(1)), int(m.group(2)))
+    return _SIMPLE_TYPES[name]
+
+
+def _fields(ddl: str) -> list[tuple[str, str]]:
+    """(name, type) pairs of a 'name type, name type' list as written in this module."""
+    return [tuple(part.strip().split(" ", 1)) for part in re.split(r",\s+", ddl.strip())]
+
+
 def struct(ddl: str) -> StructType:
-    """StructType of a DDL column list."""
-    return StructType.fromDDL(ddl)
+    """StructType of a column list written in this module (all fields nullable)."""
+    return StructType([StructField(n, _type(t), True) for n, t in _fields(ddl)])
 
 
 def raw_schema(table: str) -> StructType:
@@ -88,4 +111,4 @@ def raw_schema(table: str) -> StructType:
 
 
 def columns(ddl: str) -> list[str]:
-    return [f.name for f in struct(ddl).fields]
+    return [n for n, _ in _fields(ddl)]
