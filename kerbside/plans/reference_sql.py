@@ -197,8 +197,9 @@ m AS (
 SELECT m.date, m.city_name, m.country_desc, CAST(s.daily_sales AS DECIMAL(38,4)) AS daily_sales,
        m.avg_temperature_fahrenheit, m.avg_temperature_celsius, m.avg_precipitation_inches,
        m.avg_precipitation_millimeters, m.max_wind_speed_100m_mph
-FROM m JOIN s ON m.date = s.date AND m.city_name = s.city_name
- AND m.country_desc = s.country_desc
+FROM m JOIN s ON m.date IS NOT DISTINCT FROM s.date
+ AND m.city_name IS NOT DISTINCT FROM s.city_name
+ AND m.country_desc IS NOT DISTINCT FROM s.country_desc
 """
 
 
