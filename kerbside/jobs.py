@@ -43,20 +43,20 @@ def _tables(spark: SparkSession, tables_dir: str) -> Tables:
 
 def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order lines; also published as view harmonized.orders_v."""
-    views.register_raw_tables(spark, tables_dir)
-    views.publish_view(spark, "harmonized", "orders_v", views.ORDER_LINES_VIEW_SQL)
+    views.publish_views(spark, tables_dir, [("harmonized", "orders_v")])
     return harmonized.order_lines(_tables(spark, tables_dir))
 
 
 def analytics_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dated order lines; also published as view analytics.orders_v."""
-    views.publish_harmonized_views(spark, tables_dir)
+    views.publish_views(spark, tables_dir, [("harmonized", "orders_v"), ("analytics", "orders_v")])
     return harmonized.analytics_orders(_tables(spark, tables_dir))
 
 
 def loyalty_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Member metrics; also published in the harmonized and analytics zones."""
-    views.publish_harmonized_views(spark, tables_dir)
+    views.publish_views(spark, tables_dir, [("harmonized", "customer_loyalty_metrics_v"),
+                                            ("analytics", "customer_loyalty_metrics_v")])
     return harmonized.loyalty_metrics(_tables(spark, tables_dir))
 
 

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.schemas import RAW_TABLE_DDL, WEATHER_TABLE_DDL, struct
+
+DECLARED = {**RAW_TABLE_DDL, **WEATHER_TABLE_DDL}
+
 TABLE_NAMES = (
     "country", "franchise", "locations", "menu", "truck", "order_header",
     "order_detail", "customer_loyalty", "postal_codes", "history_day")
@@ -12,10 +16,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
                columns: list[str] | None = None) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet`` (a file or a folder of files).
 
-    Selecting columns here only documents intent: Catalyst prunes the scan to
-    the columns a plan uses either way.
+    Declared tables are read with their schema, so no job is spent inferring
+    it.  Selecting columns here only documents intent: Catalyst prunes the
+    scan to the columns a plan uses either way.
     """
-    df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    reader = spark.read
+    if name in DECLARED:
+        reader = reader.schema(struct(DECLARED[name]))
+    df = reader.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
     return df.select(*columns) if columns else df
 
 class Tables:
