@@ -71,14 +71,20 @@ class WeatherSalesStore:
         return f"{self.path}/version={version}"
 
     def write(self, df: DataFrame, version: int) -> None:
-        """Write a complete state as ``version`` (replacing an earlier try of it)."""
+        """Write a complete state as ``version`` (replacing an earlier try of it).
+
+        A one-row commit marker is written after the state, so a state whose
+        write did not finish is never read.
+        """
         df.select(*STORED_COLUMNS).coalesce(1).write.mode("overwrite").parquet(
             self.version_path(version))
+        self.spark.createDataFrame([(version,)], "version bigint").write.mode(
+            "overwrite").parquet(f"{self.path}/_commits/commit={version}")
 
     def versions(self) -> list[int]:
+        """Committed versions, ascending."""
         try:
-            rows = (self.spark.read.parquet(self.path).select("version").distinct()
-                    .collect())
+            rows = self.spark.read.parquet(f"{self.path}/_commits").select("version").collect()
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
                 return []
