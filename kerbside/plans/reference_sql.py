@@ -299,7 +299,7 @@ SELECT truck_id, COUNT(DISTINCT CAST(order_ts AS DATE)) AS active_days,
        COUNT(DISTINCT order_id) AS orders,
        CAST(COALESCE(SUM(price), 0) AS DECIMAL(38,4)) AS sales,
        CAST(COALESCE(SUM(price), 0) AS DOUBLE)
-         / COUNT(DISTINCT CAST(order_ts AS DATE)) AS sales_per_day
+         / NULLIF(COUNT(DISTINCT CAST(order_ts AS DATE)), 0) AS sales_per_day
 FROM ({ORDER_LINES}) ol GROUP BY 1
 """
 

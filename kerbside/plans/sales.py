@@ -171,7 +171,8 @@ def truck_utilization(t: Tables) -> DataFrame:
         F.countDistinct("order_id").alias("orders"),
         _sum0("price").cast("decimal(38,4)").alias("sales"))
     return agg.withColumn(
-        "sales_per_day", F.col("sales").cast("double") / F.col("active_days").cast("double"))
+        "sales_per_day", F.when(F.col("active_days") > 0, F.col("sales").cast("double")
+                                / F.col("active_days").cast("double")))
 
 
 def ev_fleet_sales(t: Tables) -> DataFrame:

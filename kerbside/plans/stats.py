@@ -19,11 +19,14 @@ REGRESSORS = ["avg_temperature_fahrenheit", "avg_precipitation_inches",
 
 
 def _corr(y: str, x: str):
+    """Pearson correlation over rows where both are non-NULL; NULL for fewer than 2
+    pairs or a constant side (computed from central moments, never dividing by 0)."""
     both = F.col(y).isNotNull() & F.col(x).isNotNull()
     yv = F.when(both, F.col(y).cast("double"))
     xv = F.when(both, F.col(x).cast("double"))
-    r = F.corr(yv, xv)
-    return F.when((F.count(xv) >= 2) & ~F.isnan(r), r)
+    vx, vy = F.var_pop(xv), F.var_pop(yv)
+    ok = (F.count(xv) >= 2) & (vx > 0) & (vy > 0)
+    return F.when(ok, F.covar_pop(yv, xv) / F.sqrt(vx * vy))
 
 
 def weather_sales_correlation(weather_sales_days: DataFrame) -> DataFrame:
@@ -47,7 +50,7 @@ def _solve3(c, cy, tol: float = 1e-12):
     a11, a12, a13 = d * f - e * e, cc * e - b * f, b * e - cc * d
     a22, a23, a33 = a * f - cc * cc, b * cc - a * e, a * d - b * b
     det = a * a11 + b * a12 + cc * a13
-    ok = (a > 0) & (d > 0) & (f > 0) & (F.abs(det) / (a * d * f) > F.lit(tol))
+    ok = (a > 0) & (d > 0) & (f > 0) & (F.abs(det) > F.lit(tol) * a * d * f)
     y1, y2, y3 = cy
     betas = [(a11 * y1 + a12 * y2 + a13 * y3) / det,
              (a12 * y1 + a22 * y2 + a23 * y3) / det,

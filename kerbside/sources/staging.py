@@ -3,7 +3,8 @@
 Staged files carry no header and bind to the declared columns by position.
 Dialect: comma separator, double-quote quoting with a doubled quote inside
 quotes, an unquoted empty field or ``\\N`` is NULL, a quoted empty field is an
-empty string, every file below the prefix is read.  Any field that does not
+empty string, white space around fields is data, every file below the prefix
+is read.  Any field that does not
 convert to its declared type fails the read (FAILFAST), and so does text longer
 than a varchar limit or health-metrics text that is not JSON.
 """
@@ -22,12 +23,14 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 READ_OPTIONS = {
     "header": "false", "sep": ",", "quote": '"', "escape": '"', "nullValue": "\\N",
     "mode": "FAILFAST", "recursiveFileLookup": "true",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": TIMESTAMP_FORMAT, "dateFormat": "yyyy-MM-dd",
 }
 
 WRITE_OPTIONS = {
     "header": "false", "sep": ",", "quote": '"', "escape": '"', "nullValue": "\\N",
     "emptyValue": '""', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
 }
 
