@@ -110,7 +110,7 @@ def _focus_weather_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weather_sales_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The reference figure for the focus city and month, also as a temporary view."""
+    """The published (fan-out) figure for the focus city and month, also as a temporary view."""
     df = _focus_weather_sales(spark, tables_dir)
     df.createOrReplaceTempView(f"weather_{FOCUS_CITY.lower()}")
     return df
@@ -335,7 +335,7 @@ def purge_simulated_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def demo_refresh_after_clone(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Seed, simulate new orders, refresh once (reference pairing), return the table."""
+    """Seed, simulate new orders, refresh once (batch-local pairing), return the table."""
     root = new_run_dir(spark, "demo_refresh")
     ws = _seeded_store(spark, tables_dir, root)
     feeds = _order_feeds(spark, tables_dir, root)

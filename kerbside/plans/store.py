@@ -36,7 +36,7 @@ def to_stored(rows: DataFrame, now: dt.datetime) -> DataFrame:
 
 
 def seed_rows(t: Tables, country: str, city: str, month: str, now: dt.datetime) -> DataFrame:
-    """The seed state: the reference's (fan-out) weather-and-sales rows, stamped ``now``."""
+    """The seed state: the fan-out weather-and-sales rows, stamped ``now``."""
     return to_stored(weather_sales(t, country, city, month, sales_mode="fanout"), now)
 
 

@@ -3,7 +3,7 @@
 Weather history is kept per postal code and day.  A city-day can have several
 weather rows, and a plain join of sales to weather rows would count each sale
 once per row.  Both sides are therefore reduced to one row per city-day before
-they meet; the reference's inflated figure is reproduced on request by
+they meet; the inflated row-join figure (the published one) is reproduced on request by
 multiplying the day's sales by its weather-row count (``sales_mode='fanout'``),
 while ``'once'`` reports the real takings.
 """

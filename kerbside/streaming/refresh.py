@@ -12,7 +12,7 @@ Two pairing modes:
 
 ``batch_local``  pairs only headers and lines pending in the same refresh
                  (lines whose header was consumed earlier are lost), as the
-                 original scheduled task does.
+                 scheduled task has always done.
 ``complete``     counts every (header, line) pair with equal order id once,
                  in the refresh in which its later member arrives, whatever the
                  arrival order.

@@ -48,4 +48,4 @@ def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], Counter]:
 def diff(a: Counter, b: Counter, limit: int = 5) -> str:
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
-    return f"only in spark: {only_a}\nonly in reference: {only_b}"
+    return f"only in spark: {only_a}\nonly in reference SQL: {only_b}"
