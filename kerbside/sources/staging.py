@@ -128,14 +128,15 @@ class StageLoader:
                 rows.unpersist()
         return write
 
-    def copy_into(self, table: str, prefix: str | None = None) -> LoadResult:
-        """Load every not yet loaded file below ``<stage_root>/<prefix>`` into ``table``."""
+    def _start(self, table: str, prefix: str | None, counts: list[int]):
         source = f"{self.stage_root}/{prefix or table}"
-        counts: list[int] = []
         stream = read_stage_csv(self.spark, source, RAW_TABLE_DDL[table], streaming=True)
-        query = (stream.writeStream.foreachBatch(self._write_batch(table, counts))
-                 .option("checkpointLocation", self.checkpoint(table))
-                 .trigger(availableNow=True).start())
+        return (stream.writeStream.foreachBatch(self._write_batch(table, counts))
+                .option("checkpointLocation", self.checkpoint(table))
+                .trigger(availableNow=True).queryName(f"load_{table}").start())
+
+    @staticmethod
+    def _finish(table: str, query, counts: list[int]) -> LoadResult:
         try:
             query.awaitTermination()
         except Exception as exc:
@@ -144,6 +145,19 @@ class StageLoader:
             return LoadResult(table, "FAILED", 0, str(query.exception())[:300])
         return LoadResult(table, "LOADED", sum(counts))
 
+    def copy_into(self, table: str, prefix: str | None = None) -> LoadResult:
+        """Load every not yet loaded file below ``<stage_root>/<prefix>`` into ``table``."""
+        counts: list[int] = []
+        return self._finish(table, self._start(table, prefix, counts), counts)
+
+    def copy_into_all(self, tables: list[str]) -> list[LoadResult]:
+        """Load several tables at once: one streaming query per table, run together."""
+        started = []
+        for table in tables:
+            counts: list[int] = []
+            started.append((table, self._start(table, None, counts), counts))
+        return [self._finish(table, query, counts) for table, query, counts in started]
+
 
 def load_results_frame(spark: SparkSession, results: list[LoadResult]) -> DataFrame:
     return spark.createDataFrame(

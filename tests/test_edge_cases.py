@@ -140,3 +140,39 @@ def test_weather_sales_rejects_unknown_mode(spark, mode):
     weather.weather_sales(t, *CITY, "2022-02", mode)
     with pytest.raises(ValueError):
         weather.weather_sales(t, *CITY, "2022-02", "twice")
+
+
+def test_conflicting_member_versions_name_the_differing_columns(spark):
+    from kerbside.plans import members
+    a = {"customer_id": 1, "first_name": "Ana", "city": "Porto Vel", "e_mail": "a@example.test"}
+    t = small_world(spark, customer_loyalty=[
+        a, dict(a), dict(a, e_mail="b@example.test", city=None),
+        {"customer_id": 2, "first_name": "Bo"}, {"customer_id": 2, "first_name": "Bo"}])
+    rows = members.conflicting_loyalty_members(t).collect()
+    assert [(r.customer_id, r.versions, r.differing_columns) for r in rows] == [
+        (1, 2, ["city", "e_mail"])]
+
+
+def test_health_metrics_parse_and_flag(spark):
+    from kerbside.plans import quality
+    base = {"menu_id": 1, "menu_type_id": 1, "menu_item_id": 100}
+    t = small_world(spark, menu=[
+        dict(base, menu_item_health_metrics_obj='{"a": [1, 2], "b": "\\u00e9\\"x"}'),
+        dict(base, menu_id=2, menu_item_id=101, menu_item_health_metrics_obj='{"a": 1'),
+        dict(base, menu_id=3, menu_item_id=102, menu_item_health_metrics_obj=None)])
+    rows = quality.parse_menu_health_metrics(t).select(
+        "menu_item_id", F.to_json("health_metrics").alias("j"), "is_valid").collect()
+    got = {r.menu_item_id: (r.j, r.is_valid) for r in rows}
+    assert got[100] == ('{"a":[1,2],"b":"é\\"x"}', True)
+    assert got[101] == (None, False) and got[102] == (None, None)
+
+
+def test_truck_city_near_match(spark):
+    from kerbside.plans import quality
+    trucks = [{"truck_id": 1, "country": "Valdoria", "primary_city": "Porto Vel"},
+              {"truck_id": 2, "country": "Valdoria", "primary_city": "PORTO VEL "},
+              {"truck_id": 3, "country": "Valdoria", "primary_city": "Elsewhere"},
+              {"truck_id": 4, "country": None, "primary_city": "Porto Vel"}]
+    t = small_world(spark, truck=trucks)
+    got = sorted((r.truck_id, r.near_match) for r in quality.unmatched_truck_cities(t).collect())
+    assert got == [(2, True), (3, False), (4, False)]

@@ -1,6 +1,6 @@
-"""Every dataset with reference SQL returns exactly the reference rows.
+"""Every dataset with reference SQL returns exactly the rows that SQL states.
 
-The reference statements are plain join-then-group SQL run in DuckDB; the
+The statements are plain join-then-group SQL run in DuckDB; the
 Spark plans reach the same rows through pre-aggregation and other rewrites.
 Both the regular tables and the odd tables (NULLs, repeated rows and keys)
 are checked.
