@@ -300,8 +300,8 @@ def _order_feeds(spark: SparkSession, tables_dir: str, root: str) -> OrderFeeds:
 def _clone(feeds: OrderFeeds, n: int, offset: int, now: dt.datetime) -> DataFrame:
     header, detail = feeds.table(HEADER), feeds.table(DETAIL)
     new_headers, new_lines = simulate.cloned_rows(header, detail, n, offset, now)
-    simulate.check_no_collision(header, new_headers, "order_id")
-    simulate.check_no_collision(detail, new_lines, "order_detail_id")
+    simulate.check_no_collision(header, new_headers, "order_id", offset)
+    simulate.check_no_collision(detail, new_lines, "order_detail_id", offset)
     feeds.append(HEADER, new_headers)
     feeds.append(DETAIL, new_lines)
     return feeds.spark.createDataFrame(

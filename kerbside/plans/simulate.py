@@ -40,8 +40,15 @@ def cloned_rows(header: DataFrame, detail: DataFrame, n: int, offset: int,
     return new_headers, new_lines
 
 
-def check_no_collision(existing: DataFrame, new_rows: DataFrame, key: str) -> None:
-    """Raise when any of ``new_rows``' keys is already in ``existing``."""
+def check_no_collision(existing: DataFrame, new_rows: DataFrame, key: str,
+                       lowest: int | None = None) -> None:
+    """Raise when any of ``new_rows``' keys is already in ``existing``.
+
+    ``lowest`` (the clone offset) bounds the new keys from below; as a pushed
+    filter it lets the scan of ``existing`` skip everything under it.
+    """
+    if lowest is not None:
+        existing = existing.filter(F.col(key) >= lowest)
     clash = existing.select(key).join(new_rows.select(key).distinct(), key, "left_semi") \
         .limit(1).collect()
     if clash:

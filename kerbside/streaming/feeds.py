@@ -10,6 +10,8 @@ pending rows be counted by a plain batch read without consuming anything.
 
 from __future__ import annotations
 
+from urllib.parse import unquote, urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,18 +118,26 @@ class OrderFeeds:
         """(stream_name, records): appended rows not yet consumed by a refresh.
 
         Lines taken by a micro-batch without headers wait for the next
-        refresh and so still count as pending.  Reading consumes nothing.
+        refresh and so still count as pending.  Only file listings and the
+        consumption log are compared; rows are counted from the pending files
+        alone (Parquet footers).  Reading consumes nothing.
         """
         last = self.last_refresh()
         done = self.consumed()
-        done = done.filter(F.col("batch") <= F.lit(last if last is not None else -1))
-        parts = []
+        if last is None:
+            taken = set()
+        else:
+            taken = {(r.side, same_file(r.file_path)) for r in
+                     done.filter(F.col("batch") <= last).select("side", "file_path")
+                     .distinct().collect()}
+        rows = []
         for side in SIDES:
-            taken = done.filter(F.col("side") == side).select("file_path")
-            rows = self.landed(side).join(taken, "file_path", "left_anti")
-            parts.append(rows.agg(F.count(F.lit(1)).alias("records")).select(
-                F.lit(STREAM_NAMES[side]).alias("stream_name"), "records"))
-        return parts[0].unionByName(parts[1])
+            listed = self.spark.read.schema(self.schema(side)).parquet(
+                self.landing(side)).inputFiles()
+            pending = [f for f in listed if (side, same_file(f)) not in taken]
+            count = self.read_files(side, pending).count() if pending else 0
+            rows.append((STREAM_NAMES[side], count))
+        return self.spark.createDataFrame(rows, "stream_name string, records bigint")
 
     # -- the stream -------------------------------------------------------------
     def stream(self) -> DataFrame:
@@ -149,3 +159,8 @@ class OrderFeeds:
                      F.col("_metadata.file_path").alias("file_path"))
         return h.unionByName(d)
 
+
+def same_file(path: str) -> tuple[str, str, str]:
+    """A file URI in one spelling ('file:/x', 'file:///x' and '/x' agree)."""
+    parsed = urlparse(path)
+    return (parsed.scheme or "file", parsed.netloc, unquote(parsed.path))

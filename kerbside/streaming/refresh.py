@@ -70,6 +70,17 @@ def delta_weather_sales(pairs: DataFrame, t: Tables, country: str, city: str) ->
                     *WEATHER_SALES_COLUMNS[4:])
 
 
+def within_ids(big: DataFrame, small: DataFrame) -> DataFrame:
+    """``big`` restricted to the order-id range of ``small`` (a pushed-down range).
+
+    Only the two bounds reach the driver.  An empty ``small`` leaves nothing.
+    """
+    lo, hi = small.agg(F.min("order_id"), F.max("order_id")).first()
+    if lo is None:
+        return big.limit(0)
+    return big.filter(F.col("order_id").between(lo, hi))
+
+
 def _as_inserts(headers: DataFrame) -> DataFrame:
     return headers.withColumn("action", F.lit("INSERT")).withColumn("is_update", F.lit(False))
 
@@ -100,13 +111,16 @@ class WeatherSalesRefresh:
         if self.mode == "batch_local":
             return join_order_deltas(_as_inserts(headers), new_lines)
         # complete: new headers with every line known so far, plus every earlier
-        # header with the lines that arrived since the last refresh.
+        # header with the lines that arrived since the last refresh.  Each big side
+        # is first narrowed to the order-id range of the small side; ids rise with
+        # time, so Parquet statistics skip the files of older orders.
         all_lines = self.feeds.base_table(DETAIL).unionByName(self.feeds.read_files(
             DETAIL, self.feeds.files_consumed(None, batch_id - 1, DETAIL))).unionByName(lines)
         old_headers = self.feeds.base_table(HEADER).unionByName(self.feeds.read_files(
             HEADER, self.feeds.files_consumed(None, batch_id - 1, HEADER)))
-        return join_order_deltas(_as_inserts(headers), all_lines).unionByName(
-            join_order_deltas(_as_inserts(old_headers), new_lines))
+        return join_order_deltas(_as_inserts(headers), within_ids(all_lines, headers)) \
+            .unionByName(join_order_deltas(_as_inserts(within_ids(old_headers, new_lines)),
+                                           new_lines))
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
