@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.operators.joins import left_join_spread_nulls
 from kerbside.sources.tables import TABLE_NAMES, Tables
 
 
@@ -104,8 +105,10 @@ def validate_raw_orders(t: Tables) -> DataFrame:
     member_ids = t.customer_loyalty.select(F.col("customer_id").alias("k_member"),
                                            F.lit(True).alias("member_known")).distinct()
     hx = (h.join(truck_ids, F.col("truck_id") == F.col("k_truck"), "left")
-          .join(loc_ids, F.col("location_id") == F.col("k_loc"), "left")
-          .join(member_ids, F.col("customer_id") == F.col("k_member"), "left"))
+          .join(loc_ids, F.col("location_id") == F.col("k_loc"), "left"))
+    hx = left_join_spread_nulls(hx.withColumn("member_key", F.col("customer_id")), member_ids,
+                                "member_key", spread_by=F.col("order_id"),
+                                right_key="k_member")
     good_currency = F.coalesce(F.col("order_currency").rlike("^[A-Z]{3}$"), F.lit(False))
     h_counts = hx.agg(
         F.count(F.when(F.col("truck_known").isNull(), 1)).alias("header_unknown_truck"),
