@@ -1,11 +1,11 @@
 """Join helpers.
 
-No helper forces a broadcast.  Dimension tables of this domain are small at
-any order volume but some (trucks, locations, loyalty members) still grow with
-the business, so the choice is left to Spark: the static size estimate
-(``spark.sql.autoBroadcastJoinThreshold``) or the measured size of a finished
-shuffle stage under adaptive execution decides between a broadcast and a
-sort-merge join.
+Broadcasts need a proven size.  Dimension tables do not grow with orders but
+do grow with the business (trucks, locations, loyalty members), so a dimension
+side is broadcast only after its table's row count (read from Parquet
+footers) is checked against ``BROADCAST_MAX_ROWS``; beyond it the join stays
+sort-merge, with adaptive execution free to switch once a stage's measured
+output proves small, and to split skewed partitions.
 """
 
 from __future__ import annotations
@@ -15,6 +15,20 @@ from pyspark.sql import functions as F
 
 NULL_KEY_SPREAD = 64
 
+# Largest dimension (in rows of its source table) that is broadcast to every task;
+# with the few projected columns of a lookup this stays within tens of megabytes.
+BROADCAST_MAX_ROWS = 500_000
+
+
+def broadcast_bounded(side: DataFrame, source_rows: int,
+                      max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``side`` with a broadcast hint when its source table has at most ``max_rows`` rows.
+
+    ``side`` must derive from that table by filters, projections or
+    aggregation, so the table's row count bounds it.
+    """
+    return F.broadcast(side) if source_rows <= max_rows else side
+
 
 def numeric_key_equals(double_key: Column, integer_key: Column) -> Column:
     """A double key equals an integer key as numbers (3.5 never matches 3)."""

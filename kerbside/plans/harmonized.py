@@ -3,7 +3,8 @@
 Join strategy for the order-line view: every lookup keyed by a header column
 (truck, franchise via truck, location, loyalty member) is applied to the
 headers first, and the lines then meet the enriched headers in a single join on
-``order_id``.  The big line table is therefore shuffled once, and the one
+``order_id``.  The big line table is therefore shuffled once, carrying only its
+own narrow columns (the menu, a bounded dimension, is joined after), and the one
 lookup that may grow past broadcast size (loyalty members) is joined against
 headers rather than against the 2.7x more numerous lines.  Orders without a
 member (nearly half of them) are spread over many tasks in that join instead
@@ -16,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.dates import to_day
-from kerbside.operators.joins import left_join_spread_nulls, numeric_key_equals
+from kerbside.operators.joins import (
+    broadcast_bounded, left_join_spread_nulls, numeric_key_equals)
 from kerbside.sources.tables import Tables
 
 ORDER_LINE_COLUMNS = [
@@ -52,6 +54,10 @@ def enriched_headers(t: Tables, extra_truck_columns: tuple[str, ...] = ()) -> Da
         F.col("last_name").alias("franchisee_last_name"))
     loc = t.locations.select("location_id")
     loyalty = t.customer_loyalty.select("customer_id", *MEMBER_COLUMNS)
+    truck = broadcast_bounded(truck, t.rows("truck"))
+    franchise = broadcast_bounded(franchise, t.rows("franchise"))
+    loc = broadcast_bounded(loc, t.rows("locations"))
+    loyalty = broadcast_bounded(loyalty, t.rows("customer_loyalty"))
 
     x = h.join(truck, F.col("truck_id") == F.col("t_truck_id"), "inner").drop("t_truck_id")
     x = x.join(franchise, F.col("franchise_id") == F.col("f_franchise_id"), "inner") \
@@ -78,10 +84,10 @@ def order_lines(t: Tables, extra_truck_columns: tuple[str, ...] = (),
         F.col("menu_item_id").alias("d_menu_item_id"), "quantity", "unit_price", "price")
     menu = t.menu.select("menu_item_id", "truck_brand_name", "menu_type", "menu_item_name",
                          *extra_menu_columns)
-    lines = d.join(menu, F.col("d_menu_item_id") == F.col("menu_item_id"), "inner") \
-        .drop("d_menu_item_id")
+    menu = broadcast_bounded(menu, t.rows("menu"))
     headers = enriched_headers(t, extra_truck_columns)
-    joined = lines.join(headers, F.col("d_order_id") == F.col("order_id"), "inner")
+    joined = d.join(headers, F.col("d_order_id") == F.col("order_id"), "inner")
+    joined = joined.join(menu, F.col("d_menu_item_id") == F.col("menu_item_id"), "inner")
     return joined.select(*ORDER_LINE_COLUMNS, *extra_truck_columns, *extra_menu_columns)
 
 
@@ -130,6 +136,9 @@ def orphan_order_lines(t: Tables) -> DataFrame:
                                    F.lit(True).alias("franchise_ok")).distinct()
     loc = t.locations.select(F.col("location_id").cast("double").alias("l_location_id"),
                              F.lit(True).alias("location_ok")).distinct()
+    truck = broadcast_bounded(truck, t.rows("truck"))
+    franchise = broadcast_bounded(franchise, t.rows("franchise"))
+    loc = broadcast_bounded(loc, t.rows("locations"))
     chain = (h.join(truck, F.col("truck_id") == F.col("t_truck_id"), "left")
              .join(franchise, F.col("franchise_id") == F.col("f_franchise_id"), "left")
              .join(loc, F.col("location_id") == F.col("l_location_id"), "left"))
@@ -141,6 +150,7 @@ def orphan_order_lines(t: Tables) -> DataFrame:
         F.max(full_ok).alias("has_chain"))
     menu_ids = t.menu.select(F.col("menu_item_id").alias("m_item"),
                              F.lit(True).alias("menu_ok")).distinct()
+    menu_ids = broadcast_bounded(menu_ids, t.rows("menu"))
     d = t.order_detail.select("order_detail_id", "order_id", "menu_item_id", "price")
     x = (d.join(flags, F.col("order_id") == F.col("h_order_id"), "left")
          .join(menu_ids, F.col("menu_item_id") == F.col("m_item"), "left"))

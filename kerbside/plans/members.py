@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.dates import month_label, to_day
+from kerbside.operators.joins import broadcast_bounded
 from kerbside.plans.harmonized import order_lines
 from kerbside.sources.tables import Tables
 
 
 def _member_headers(t: Tables) -> DataFrame:
     """Distinct header rows that carry a member's id."""
-    ids = t.customer_loyalty.select("customer_id").distinct()
+    ids = broadcast_bounded(t.customer_loyalty.select("customer_id").distinct(),
+                            t.rows("customer_loyalty"))
     h = t.order_header.filter(F.col("customer_id").isNotNull())
     return h.join(ids, "customer_id", "left_semi").distinct()
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.operators.joins import left_join_spread_nulls
+from kerbside.operators.joins import broadcast_bounded, left_join_spread_nulls
 from kerbside.sources.tables import TABLE_NAMES, Tables
 
 
@@ -72,11 +72,13 @@ def unmatched_truck_cities(t: Tables) -> DataFrame:
     served = t.country.select(F.col("country").alias("c_country"),
                               F.col("city").alias("c_city")).distinct()
     trucks = t.truck.select("truck_id", "country", "primary_city")
+    served = broadcast_bounded(served, t.rows("country"))
     unmatched = trucks.join(served, (F.col("country") == F.col("c_country"))
                             & (F.col("primary_city") == F.col("c_city")), "left_anti")
     folded = served.select(_fold(F.col("c_country")).alias("f_country"),
                            _fold(F.col("c_city")).alias("f_city"),
                            F.lit(True).alias("near")).distinct()
+    folded = broadcast_bounded(folded, t.rows("country"))
     x = unmatched.join(folded, (_fold(F.col("country")) == F.col("f_country"))
                        & (_fold(F.col("primary_city")) == F.col("f_city")), "left")
     return x.select("truck_id", "country", "primary_city",
@@ -104,6 +106,9 @@ def validate_raw_orders(t: Tables) -> DataFrame:
                                  F.lit(True).alias("loc_known")).distinct()
     member_ids = t.customer_loyalty.select(F.col("customer_id").alias("k_member"),
                                            F.lit(True).alias("member_known")).distinct()
+    truck_ids = broadcast_bounded(truck_ids, t.rows("truck"))
+    loc_ids = broadcast_bounded(loc_ids, t.rows("locations"))
+    member_ids = broadcast_bounded(member_ids, t.rows("customer_loyalty"))
     hx = (h.join(truck_ids, F.col("truck_id") == F.col("k_truck"), "left")
           .join(loc_ids, F.col("location_id") == F.col("k_loc"), "left"))
     hx = left_join_spread_nulls(hx.withColumn("member_key", F.col("customer_id")), member_ids,
@@ -122,6 +127,7 @@ def validate_raw_orders(t: Tables) -> DataFrame:
                          F.lit(True).alias("order_known")).distinct()
     menu_ids = t.menu.select(F.col("menu_item_id").alias("k_item"),
                              F.lit(True).alias("item_known")).distinct()
+    menu_ids = broadcast_bounded(menu_ids, t.rows("menu"))
     dx = (d.join(order_ids, F.col("order_id") == F.col("k_order"), "left")
           .join(menu_ids, F.col("menu_item_id") == F.col("k_item"), "left"))
     mismatch = (F.col("price").isNotNull() & F.col("unit_price").isNotNull()

@@ -29,7 +29,7 @@ def pick_parent_orders(header: DataFrame, n: int, offset: int) -> DataFrame:
 def cloned_rows(header: DataFrame, detail: DataFrame, n: int, offset: int,
                 now: dt.datetime) -> tuple[DataFrame, DataFrame]:
     """Header and line copies of the ``n`` parent orders, re-keyed by ``offset``."""
-    parents = pick_parent_orders(header, n, offset)
+    parents = F.broadcast(pick_parent_orders(header, n, offset))
     new_headers = header.join(parents, "order_id", "left_semi").select(*[
         (F.col("order_id") + F.lit(offset)).alias("order_id") if c == "order_id"
         else F.lit(now).cast("timestamp_ntz").alias("order_ts") if c == "order_ts"

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.operators.joins import broadcast_bounded
 from kerbside.sources.tables import Tables
 
 CITY = ["country_desc", "city_name"]
@@ -113,6 +114,7 @@ def approx_order_total_quantiles(t: Tables, accuracy: int = 10000) -> DataFrame:
     """
     h = t.order_header.filter(F.col("order_total").isNotNull()).distinct()
     truck = t.truck.select(F.col("truck_id").alias("t_truck_id"), "country", "primary_city")
+    truck = broadcast_bounded(truck, t.rows("truck"))
     x = h.join(truck, F.col("truck_id") == F.col("t_truck_id"), "inner")
     q = F.percentile_approx("order_total", [0.5, 0.9, 0.99], accuracy)
     g = x.groupBy("country", "primary_city").agg(

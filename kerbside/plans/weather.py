@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.conversions import fahrenheit_to_celsius, inch_to_millimeter
 from kerbside.functions.dates import in_month, month_label, to_day
 from kerbside.functions.numeric import mean_2dp
+from kerbside.operators.joins import broadcast_bounded
 from kerbside.plans.harmonized import order_lines
 from kerbside.sources.tables import Tables
 
@@ -42,6 +43,8 @@ def daily_weather(t: Tables) -> DataFrame:
     served = t.country.select(
         F.col("iso_country").alias("c_iso"), F.col("city").alias("c_city"),
         F.col("country").alias("country_desc"))
+    postal = broadcast_bounded(postal, t.rows("postal_codes"))
+    served = broadcast_bounded(served, t.rows("country"))
     x = hist.join(postal, (F.col("postal_code") == F.col("p_postal_code"))
                   & (F.col("country") == F.col("p_country")), "inner")
     x = x.join(served, (F.col("country") == F.col("c_iso"))

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.dates import to_day
+from kerbside.operators.joins import broadcast_bounded
 from kerbside.plans.store import WeatherSalesStore, merge_weather_sales
 from kerbside.plans.weather import WEATHER_SALES_COLUMNS, daily_weather, weather_by_city_day
 from kerbside.sources.tables import Tables
@@ -53,7 +54,9 @@ def delta_weather_sales(pairs: DataFrame, t: Tables, country: str, city: str) ->
     row-level join would.  Pairs on days without weather, or with trucks in
     other cities, vanish.
     """
-    truck = t.truck.select(F.col("truck_id").alias("t_truck_id"), "primary_city", "country")
+    truck = broadcast_bounded(
+        t.truck.select(F.col("truck_id").alias("t_truck_id"), "primary_city", "country"),
+        t.rows("truck"))
     sales = (pairs.join(truck, F.col("truck_id") == F.col("t_truck_id"), "inner")
              .groupBy(to_day(F.col("order_ts")).alias("s_date"),
                       F.col("primary_city").alias("s_city"),

@@ -17,8 +17,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    extra = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false",
-             "spark.sql.autoBroadcastJoinThreshold": "10485760"}
+    extra = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
     session = build_session("local[4]", "kerbside-tests", shuffle_partitions=8, extra=extra)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
