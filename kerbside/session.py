@@ -10,14 +10,14 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: exact decimal arithmetic (ANSI), timestamps
 # without a zone shift, adaptive execution for runtime join selection, skew
-# splitting and partition coalescing.  Broadcasts happen only for sides of a
-# proven size: dimensions whose row count was checked (operators.joins), or
-# stages whose measured output is under the adaptive threshold; the static
-# estimate from compressed file sizes is not trusted.
+# splitting and partition coalescing.  Dimension lookups are broadcast on a
+# checked row count (operators.joins); other sides only under Spark's size
+# checks: the planner's estimate (10 MB) or, at run time, a finished stage's
+# measured output (32 MB).  Beyond them joins stay sort-merge.
 SESSION_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "10MB",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
