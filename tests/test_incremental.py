@@ -198,3 +198,38 @@ def test_new_day_rows_are_created_and_fanned_out(spark):
     assert [(r.date.day, r.daily_sales, r.avg_temperature_fahrenheit) for r in out] == [
         (1, Decimal("20.00"), Decimal("41.00"))]
     assert out[0].last_updated > T0
+
+
+def test_null_key_spreading_matches_plain_left_join(spark):
+    from kerbside.operators.joins import left_join_spread_nulls
+    left = spark.createDataFrame([(i, None if i % 3 else i % 5) for i in range(200)],
+                                 "order_id long, k long")
+    right = spark.createDataFrame([(k, f"v{k}") for k in range(4)] + [(1, "dup")],
+                                  "k long, v string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        spread = left_join_spread_nulls(left, right, "k", spread_by=F.col("order_id"))
+        got = sorted(spread.select("order_id", "k", "v").collect())
+        plain = sorted(left.join(right, "k", "left").select("order_id", "k", "v").collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10MB")
+        spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "32MB")
+    assert got == plain
+
+
+def test_replayed_micro_batch_is_applied_once(spark):
+    tmp = tempfile.mkdtemp(prefix="refresh-", dir="/tmp")
+    feeds, ws, refresh = _refresh_world(spark, tmp, "batch_local")
+    h = frame(spark, "order_header", [header(1, "2022-02-01")])
+    d = frame(spark, "order_detail", [line(1, 1, "10")])
+    batch = (h.select(F.lit(HEADER).alias("side"), F.struct(*h.columns).alias("h"),
+                      F.lit(None).cast(d.schema).alias("d"), F.lit("f1").alias("file_path"))
+             .unionByName(d.select(F.lit(DETAIL).alias("side"),
+                                   F.lit(None).cast(h.schema).alias("h"),
+                                   F.struct(*d.columns).alias("d"),
+                                   F.lit("f2").alias("file_path"))))
+    refresh.process_batch(batch, 0)
+    first = _sales(ws)
+    refresh.process_batch(batch, 0)
+    assert _sales(ws) == first and first[1] == Decimal("20.00")
