@@ -244,6 +244,14 @@ def _all_city_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather.weather_sales(_tables(spark, tables_dir), sales_mode="once")
 
 
+def weather_sales_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather.weather_sales_lag(_all_city_days(spark, tables_dir))
+
+
+def member_retention_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return members.member_retention_by_month(_tables(spark, tables_dir))
+
+
 def weather_sales_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.weather_sales_correlation(_all_city_days(spark, tables_dir))
 

@@ -80,3 +80,26 @@ def approx_distinct_members_by_city_month(t: Tables, rsd: float = 0.01) -> DataF
         "country", "primary_city", month_label(F.col("order_ts")).alias("month")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_members"))
+
+
+def member_retention_by_month(t: Tables) -> DataFrame:
+    """Per sign-up cohort and order month: cohort size, members ordering, retention share.
+
+    Member-months are de-duplicated before the cohort join, so a member's
+    order frequency never reaches the final aggregation.
+    """
+    cohorts = (t.customer_loyalty.filter(F.col("customer_id").isNotNull())
+               .groupBy("customer_id")
+               .agg(month_label(F.min("sign_up_date")).alias("signup_month")))
+    sizes = cohorts.groupBy(F.col("signup_month").alias("c_month")).agg(
+        F.count(F.lit(1)).alias("members"))
+    active = (_member_headers(t).select("customer_id",
+                                        month_label(F.col("order_ts")).alias("order_month"))
+              .filter(F.col("order_month").isNotNull()).distinct())
+    per_month = (active.join(cohorts, "customer_id")
+                 .groupBy("signup_month", "order_month")
+                 .agg(F.count(F.lit(1)).alias("active_members")))
+    x = per_month.join(sizes, F.col("signup_month").eqNullSafe(F.col("c_month")))
+    return x.select("signup_month", "order_month", "members", "active_members",
+                    (F.col("active_members").cast("double") / F.col("members").cast("double"))
+                    .alias("retention"))

@@ -537,6 +537,31 @@ SELECT country_desc, city_name, COUNT(*) AS days,
 FROM ({WEATHER_SALES_ALL_CITIES_SQL}) ws GROUP BY 1, 2
 """
 
+WEATHER_SALES_LAG_SQL = f"""
+WITH ws AS ({WEATHER_SALES_ALL_CITIES_SQL})
+SELECT a.date, a.city_name, a.country_desc, a.daily_sales,
+       p.avg_temperature_fahrenheit AS prev_temperature_f,
+       p.avg_precipitation_inches AS prev_precipitation_in,
+       p.max_wind_speed_100m_mph AS prev_max_wind_mph
+FROM ws a LEFT JOIN ws p ON p.date + 1 = a.date AND p.city_name = a.city_name
+ AND p.country_desc = a.country_desc
+"""
+
+MEMBER_RETENTION_BY_MONTH_SQL = """
+WITH c AS (SELECT customer_id, strftime(MIN(sign_up_date), '%Y-%m') AS signup_month
+           FROM customer_loyalty WHERE customer_id IS NOT NULL GROUP BY 1),
+     s AS (SELECT signup_month, COUNT(*) AS members FROM c GROUP BY 1),
+     a AS (SELECT DISTINCT customer_id, strftime(order_ts, '%Y-%m') AS order_month
+           FROM order_header
+           WHERE customer_id IN (SELECT customer_id FROM customer_loyalty)
+             AND order_ts IS NOT NULL)
+SELECT c.signup_month, a.order_month, s.members, COUNT(*) AS active_members,
+       CAST(COUNT(*) AS DOUBLE) / s.members AS retention
+FROM a JOIN c ON a.customer_id = c.customer_id
+JOIN s ON s.signup_month IS NOT DISTINCT FROM c.signup_month
+GROUP BY c.signup_month, a.order_month, s.members
+"""
+
 PURGE_SIMULATED_ORDERS_SQL = """
 SELECT 'order_header' AS table_name, CAST(0 AS BIGINT) AS simulated_records_remaining
 UNION ALL SELECT 'order_detail', CAST(0 AS BIGINT)
@@ -598,5 +623,7 @@ def reference_sql() -> dict[str, str]:
         "sales_by_wind_band": SALES_BY_WIND_BAND_SQL,
         "weather_sales_correlation": WEATHER_SALES_CORRELATION_SQL,
         "purge_simulated_orders": PURGE_SIMULATED_ORDERS_SQL,
+        "weather_sales_lag": WEATHER_SALES_LAG_SQL,
+        "member_retention_by_month": MEMBER_RETENTION_BY_MONTH_SQL,
         "orphaned_clone_lines": ORPHANED_CLONE_LINES_SQL,
     }

@@ -183,3 +183,22 @@ def weather_coverage_gaps(t: Tables) -> DataFrame:
         covered, (F.col("country") == F.col("w_country"))
         & (F.col("primary_city") == F.col("w_city")) & (F.col("date") == F.col("w_date")),
         "left_anti")
+
+
+def weather_sales_lag(weather_sales_days: DataFrame) -> DataFrame:
+    """Each city-day's sales beside the previous calendar day's weather (NULL if none).
+
+    A join of the per-city-day rows to themselves shifted by one day; both
+    sides hold one row per city-day, so nothing multiplies.
+    """
+    prev = weather_sales_days.select(
+        F.date_add(F.col("date"), 1).alias("p_date"), F.col("city_name").alias("p_city"),
+        F.col("country_desc").alias("p_country"),
+        F.col("avg_temperature_fahrenheit").alias("prev_temperature_f"),
+        F.col("avg_precipitation_inches").alias("prev_precipitation_in"),
+        F.col("max_wind_speed_100m_mph").alias("prev_max_wind_mph"))
+    x = weather_sales_days.join(
+        prev, (F.col("date") == F.col("p_date")) & (F.col("city_name") == F.col("p_city"))
+        & (F.col("country_desc") == F.col("p_country")), "left")
+    return x.select("date", "city_name", "country_desc", "daily_sales",
+                    "prev_temperature_f", "prev_precipitation_in", "prev_max_wind_mph")
