@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.dates import day_range, month_label, parse_day, to_day
+from kerbside.functions.dates import date_spine, day_range, month_label, parse_day, to_day
+from kerbside.operators.rows import asc, desc
 from kerbside.plans.harmonized import order_lines
 from kerbside.sources.tables import Tables
 
@@ -40,12 +41,11 @@ def city_daily_sales(t: Tables, country: str, city: str, start: str | dt.date,
         & day_range(F.col("order_ts"), first, last, timestamp=True))
     per_day = lines.groupBy(to_day(F.col("order_ts")).alias("s_date")).agg(
         F.sum("price").alias("sales"))
-    spine = t.spark.range(days).select(
-        F.date_add(F.lit(first), F.col("id").cast("int")).alias("date"))
+    spine = date_spine(t.spark, first, days)
     return (spine.join(per_day, F.col("date") == F.col("s_date"), "left")
             .select("date", F.zeroifnull(F.col("sales")).cast("decimal(38,4)")
                     .alias("daily_sales"))
-            .orderBy("date"))
+            .orderBy(*asc("date")))
 
 
 def city_calendar(t: Tables, first: dt.date, last: dt.date) -> DataFrame:
@@ -78,7 +78,7 @@ def zero_sales_days(t: Tables, start: str | dt.date = DATA_START,
     grid = city_calendar(t, first, last)
     sold = _city_day_sales(t, first, last).select("s_country", "s_city", "s_date")
     return (grid.join(sold, _on_city_day(), "left_anti")
-            .orderBy("country", "city", "date"))
+            .orderBy(*asc("country", "city", "date")))
 
 
 def dense_city_daily_sales(t: Tables, start: str | dt.date = DATA_START,
@@ -90,7 +90,7 @@ def dense_city_daily_sales(t: Tables, start: str | dt.date = DATA_START,
     return (grid.join(sales, _on_city_day(), "left")
             .select("country", "city", "date",
                     F.zeroifnull(F.col("sales")).cast("decimal(38,4)").alias("daily_sales"))
-            .orderBy("country", "city", "date"))
+            .orderBy(*asc("country", "city", "date")))
 
 
 def monthly_city_sales(t: Tables) -> DataFrame:
@@ -120,7 +120,7 @@ def top_menu_items_by_city(t: Tables, k: int = 10) -> DataFrame:
         _sum0("price").cast("decimal(38,4)").alias("revenue"),
         F.min("menu_item_name").alias("menu_item_name"))
     ranked = _ranked(per_item, ["country", "primary_city"],
-                     [F.col("revenue").desc(), F.col("menu_item_id").asc()], k)
+                     [*desc("revenue"), *asc("menu_item_id")], k)
     return ranked.select("country", "primary_city", F.col("rank").cast("int"),
                          "menu_item_id", "menu_item_name", "revenue")
 
@@ -219,7 +219,7 @@ def location_sales_ranking(t: Tables, k: int = 5) -> DataFrame:
     per_loc = order_lines(t).groupBy("country", "primary_city", "location_id").agg(
         _sum0("price").cast("decimal(38,4)").alias("sales"))
     ranked = _ranked(per_loc, ["country", "primary_city"],
-                     [F.col("sales").desc(), F.col("location_id").asc()], k)
+                     [*desc("sales"), *asc("location_id")], k)
     return ranked.select("country", "primary_city", F.col("rank").cast("int"),
                          "location_id", "sales")
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.reshape import melt, relabel
+from kerbside.operators.rows import filter_recent
 
 SALES_MEASURE = "Daily Sales ($ millions)"
 # Chart labels of the four series, in drawing order.
@@ -28,7 +29,7 @@ def chart_series(weather_sales_days: DataFrame, today: dt.date | None = None,
     """
     df = weather_sales_days
     if today is not None and recent_days is not None:
-        df = df.filter(F.col("date") >= F.date_sub(F.lit(today), recent_days))
+        df = filter_recent(df, "date", recent_days, today)
     wide = df.select(
         F.col("date").alias("DATE"),
         (F.col("daily_sales").cast("double") / 1_000_000.0).alias("daily_sales_millions"),

@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.operators.rows import delete_where
+from kerbside.operators.joins import anti_join, semi_join
+from kerbside.operators.rows import asc, delete_where, top_k
 
 
 class IdCollision(RuntimeError):
@@ -23,18 +24,18 @@ class IdCollision(RuntimeError):
 def pick_parent_orders(header: DataFrame, n: int, offset: int) -> DataFrame:
     """The ``n`` smallest distinct order ids below ``offset`` (a take-ordered, no full sort)."""
     ids = header.filter(F.col("order_id") < offset).select("order_id").distinct()
-    return ids.orderBy("order_id").limit(n)
+    return top_k(ids, asc("order_id"), n)
 
 
 def cloned_rows(header: DataFrame, detail: DataFrame, n: int, offset: int,
                 now: dt.datetime) -> tuple[DataFrame, DataFrame]:
     """Header and line copies of the ``n`` parent orders, re-keyed by ``offset``."""
     parents = F.broadcast(pick_parent_orders(header, n, offset))
-    new_headers = header.join(parents, "order_id", "left_semi").select(*[
+    new_headers = semi_join(header, parents, "order_id").select(*[
         (F.col("order_id") + F.lit(offset)).alias("order_id") if c == "order_id"
         else F.lit(now).cast("timestamp_ntz").alias("order_ts") if c == "order_ts"
         else F.col(c) for c in header.columns])
-    new_lines = detail.join(parents, "order_id", "left_semi").select(*[
+    new_lines = semi_join(detail, parents, "order_id").select(*[
         (F.col(c) + F.lit(offset)).alias(c) if c in ("order_id", "order_detail_id")
         else F.col(c) for c in detail.columns])
     return new_headers, new_lines
@@ -77,5 +78,5 @@ def orphaned_clone_lines(header: DataFrame, detail: DataFrame, offset: int) -> D
     """Lines at or above ``offset`` whose order id matches no header."""
     lines = detail.filter(F.col("order_detail_id") >= offset)
     ids = header.select(F.col("order_id").alias("h_order_id"))
-    return (lines.join(ids, F.col("order_id") == F.col("h_order_id"), "left_anti")
+    return (anti_join(lines, ids, F.col("order_id") == F.col("h_order_id"))
             .select("order_detail_id", "order_id", "menu_item_id", "price"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.operators.merge import assert_unique_keys, merge_upsert
+from kerbside.operators.rows import asc, desc, top_k
 from kerbside.plans.weather import weather_sales
 from kerbside.schemas import WEATHER_MEASURES, WEATHER_SALES_DDL, WEATHER_SALES_KEY, columns
 from kerbside.sources.tables import Tables
@@ -112,10 +113,9 @@ class WeatherSalesStore:
 
 def first_days(stored: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` rows with the smallest date (ties: city_name, country_desc)."""
-    return stored.orderBy("date", "city_name", "country_desc").limit(k)
+    return top_k(stored, asc("date", "city_name", "country_desc"), k)
 
 
 def recently_updated(stored: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most recently updated rows (ties: date, city_name, country_desc)."""
-    return stored.orderBy(F.col("last_updated").desc(), "date", "city_name",
-                          "country_desc").limit(k)
+    return top_k(stored, [*desc("last_updated"), *asc("date", "city_name", "country_desc")], k)

@@ -17,6 +17,7 @@ from kerbside.functions.conversions import fahrenheit_to_celsius, inch_to_millim
 from kerbside.functions.dates import in_month, month_label, to_day
 from kerbside.functions.numeric import mean_2dp
 from kerbside.operators.joins import broadcast_bounded
+from kerbside.operators.rows import asc, desc, filter_equals
 from kerbside.plans.harmonized import order_lines
 from kerbside.sources.tables import Tables
 
@@ -57,13 +58,12 @@ def daily_weather(t: Tables) -> DataFrame:
 def city_daily_temperature(t: Tables, country: str, city: str, year: int,
                            month: int) -> DataFrame:
     """Mean air temperature per day of one city and month (6 places)."""
-    w = daily_weather(t).filter(
-        (F.col("country_desc") == country) & (F.col("city_name") == city)
-        & in_month(F.col("date_valid_std"), f"{year:04d}-{month:02d}"))
+    w = filter_equals(daily_weather(t), country_desc=country, city_name=city).filter(
+        in_month(F.col("date_valid_std"), f"{year:04d}-{month:02d}"))
     return (w.groupBy("country_desc", "city_name", "date_valid_std")
             .agg(F.round(F.avg("avg_temperature_air_2m_f"), 6)
                  .cast("decimal(14,6)").alias("avg_temperature_air_2m_f"))
-            .orderBy(F.col("date_valid_std").desc()))
+            .orderBy(*desc("date_valid_std")))
 
 
 def city_daily_max_wind(t: Tables, countries: list[str], city: str,
@@ -75,7 +75,7 @@ def city_daily_max_wind(t: Tables, countries: list[str], city: str,
         w = w.filter(in_month(F.col("date_valid_std"), f"{year:04d}-{month:02d}"))
     return (w.groupBy("country_desc", "city_name", "date_valid_std")
             .agg(F.max("max_wind_speed_100m_mph").alias("max_wind_speed_100m_mph"))
-            .orderBy(F.col("date_valid_std").desc()))
+            .orderBy(*desc("date_valid_std")))
 
 
 def weather_unit_conversions(t: Tables) -> DataFrame:
@@ -151,7 +151,7 @@ def weather_sales(t: Tables, country: str | None = None, city: str | None = None
         w = w.filter(F.col("yyyy_mm") == month).filter(in_month(F.col("date_valid_std"), month))
         lines = lines.filter(in_month(F.col("order_ts"), month, timestamp=True))
     out = align_weather_sales(weather_by_city_day(w), sales_by_city_day(lines), sales_mode)
-    return out.orderBy("date", "city_name", "country_desc")
+    return out.orderBy(*asc("date", "city_name", "country_desc"))
 
 
 def weather_rows_per_city_day(t: Tables) -> DataFrame:

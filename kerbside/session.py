@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -74,11 +73,3 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A folder below the work root that no earlier run has used."""
     return f"{work_root(spark)}/kerbside/{purpose}/{uuid.uuid4().hex}"
 
-
-def local_path(path: str) -> str | None:
-    """The local file-system path of ``path``, or None if it is remote."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path if os.path.isabs(path) else os.path.abspath(path)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.conversions import (
     fahrenheit_to_celsius, inch_to_millimeter, register_conversion_functions)
 from kerbside.plans import harmonized, sales, series, weather
-from tests.builders import D, header, line, small_world, weather as wrow
+from tests.builders import header, line, small_world, weather as wrow
 
 CITY = ("Valdoria", "Porto Vel")
 
