@@ -292,7 +292,9 @@ def _seeded_store(spark: SparkSession, tables_dir: str, root: str) -> store.Weat
 
 def seed_weather_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seed table weather_sales for the focus city and month, stamped with the seed time."""
-    return _seeded_store(spark, tables_dir, new_run_dir(spark, "weather_sales")).read()
+    stored = _seeded_store(spark, tables_dir, new_run_dir(spark, "weather_sales")).read()
+    stored.createOrReplaceTempView("weather_sales")
+    return stored
 
 
 def weather_sales_first_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -351,7 +353,9 @@ def demo_refresh_after_clone(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     refresh = WeatherSalesRefresh(feeds, ws, t, FOCUS_COUNTRY, FOCUS_CITY, "batch_local",
                                   clock=lambda: REFRESH_TIME)
-    return refresh.run_once()
+    stored = refresh.run_once()
+    stored.createOrReplaceTempView("weather_sales")
+    return stored
 
 
 def recently_updated_weather_sales(spark: SparkSession, tables_dir: str) -> DataFrame:

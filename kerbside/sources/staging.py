@@ -118,22 +118,28 @@ class StageLoader:
 
     def _write_batch(self, table: str, counts: list[int]):
         def write(batch: DataFrame, batch_id: int) -> None:
-            rows = conform(batch, table).persist()
-            try:
-                rows.write.mode("overwrite").parquet(
-                    f"{self.table_path(table)}/load_id={batch_id}")
-                counts.append(self.spark.read.parquet(
-                    f"{self.table_path(table)}/load_id={batch_id}").count())
-            finally:
-                rows.unpersist()
+            target = f"{self.table_path(table)}/load_id={batch_id}"
+            conform(batch, table).write.mode("overwrite").parquet(target)
+            counts.append(self.spark.read.parquet(target).count())
         return write
 
-    def _start(self, table: str, prefix: str | None, counts: list[int]):
+    def _start(self, table: str, prefix: str | None, counts: list[int],
+               trigger: dict | None = None):
         source = f"{self.stage_root}/{prefix or table}"
         stream = read_stage_csv(self.spark, source, RAW_TABLE_DDL[table], streaming=True)
         return (stream.writeStream.foreachBatch(self._write_batch(table, counts))
                 .option("checkpointLocation", self.checkpoint(table))
-                .trigger(availableNow=True).queryName(f"load_{table}").start())
+                .trigger(**(trigger or {"availableNow": True}))
+                .queryName(f"load_{table}").start())
+
+    def start_continuous(self, table: str, interval: str = "1 minute",
+                         prefix: str | None = None):
+        """Keep ``table`` current: load newly landed files every ``interval``.
+
+        Returns the running ``StreamingQuery``; stopping and starting again
+        resumes from the checkpoint, so files that landed meanwhile load once.
+        """
+        return self._start(table, prefix, [], {"processingTime": interval})
 
     @staticmethod
     def _finish(table: str, query, counts: list[int]) -> LoadResult:

@@ -83,3 +83,22 @@ def test_round_trip_of_every_raw_table(spark, sf0001):
         got = loader.read_table(table)
         assert result.rows_loaded == src.count()
         assert got.exceptAll(src).count() == 0 and src.exceptAll(got).count() == 0, table
+
+
+def test_continuous_load_picks_up_files_landing_while_running(spark):
+    tmp = tempfile.mkdtemp(prefix="stage-", dir="/tmp")
+    _stage(tmp, "menu", "a.csv", MENU_ROW)
+    loader = StageLoader(spark, f"{tmp}/stage", f"{tmp}/wh")
+    query = loader.start_continuous("menu", "1 second")
+    try:
+        query.processAllAvailable()
+        _stage(tmp, "menu", "b.csv", MENU_ROW)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    restarted = loader.start_continuous("menu", "1 second")
+    try:
+        restarted.processAllAvailable()
+    finally:
+        restarted.stop()
+    assert loader.read_table("menu").count() == 2
