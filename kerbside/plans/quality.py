@@ -42,10 +42,18 @@ def dedup_order_detail(t: Tables) -> DataFrame:
 
 
 def order_amount_reconciliation(t: Tables) -> DataFrame:
-    """Orders whose stated amount is NULL or differs from the sum of their line prices."""
-    headers = (t.order_header.filter(F.col("order_id").isNotNull()).distinct()
+    """Orders whose stated amount is NULL or differs from the sum of their line prices.
+
+    Both tables are hash-partitioned by ``order_id`` once; that partitioning
+    already satisfies the de-duplication, the per-order sums and the join, so
+    no further shuffle follows.  Order ids are never hot (an order has a
+    handful of lines), so the partitioning stays balanced.
+    """
+    headers = (t.order_header.filter(F.col("order_id").isNotNull())
+               .repartition("order_id").distinct()
                .select("order_id", "order_amount").distinct())
-    lines = t.order_detail.filter(F.col("order_id").isNotNull()).distinct()
+    lines = (t.order_detail.filter(F.col("order_id").isNotNull())
+             .repartition("order_id").distinct())
     per_order = lines.groupBy(F.col("order_id").alias("l_order_id")).agg(
         F.sum("price").alias("price_sum"),
         F.count(F.lit(1)).alias("lines"),
