@@ -8,6 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def ntz(value: dt.datetime | dt.date) -> Column:
+    """A timestamp-without-zone literal, built from text so no zone ever applies."""
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def to_day(ts: Column) -> Column:
     """Calendar date of a timestamp without time zone (no zone shift)."""
     return ts.cast("date")
@@ -38,19 +45,14 @@ def in_month(c: Column, label: str, timestamp: bool = False) -> Column:
     """``c`` lies in month ``label``; a range, so it pushes down."""
     first, nxt = month_bounds(label)
     if timestamp:
-        lo = F.lit(dt.datetime.combine(first, dt.time())).cast("timestamp_ntz")
-        hi = F.lit(dt.datetime.combine(nxt, dt.time())).cast("timestamp_ntz")
-        return (c >= lo) & (c < hi)
+        return (c >= ntz(first)) & (c < ntz(nxt))
     return (c >= F.lit(first)) & (c < F.lit(nxt))
 
 
 def day_range(c: Column, first: dt.date, last: dt.date, timestamp: bool = False) -> Column:
     """``c`` falls on a day from ``first`` to ``last`` inclusive, as a range."""
     if timestamp:
-        lo = F.lit(dt.datetime.combine(first, dt.time())).cast("timestamp_ntz")
-        hi = F.lit(dt.datetime.combine(last + dt.timedelta(days=1), dt.time())).cast(
-            "timestamp_ntz")
-        return (c >= lo) & (c < hi)
+        return (c >= ntz(first)) & (c < ntz(last + dt.timedelta(days=1)))
     return (c >= F.lit(first)) & (c <= F.lit(last))
 
 

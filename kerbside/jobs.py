@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.plans import harmonized, members, quality, sales, series, simulate, stats, store
 from kerbside.plans import views, weather
-from kerbside.session import new_run_dir
+from kerbside.session import apply_settings, new_run_dir
 from kerbside.sources.tables import Tables
 from kerbside.streaming.feeds import DETAIL, HEADER, OrderFeeds
 from kerbside.streaming.refresh import WeatherSalesRefresh
@@ -38,6 +38,7 @@ CLONE_OFFSET = 10_000_000
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
+    apply_settings(spark)
     return Tables(spark, tables_dir)
 
 
@@ -61,6 +62,7 @@ def loyalty_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_harmonized_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    apply_settings(spark)
     return views.publish_harmonized_views(spark, tables_dir)
 
 
@@ -302,6 +304,7 @@ def weather_sales_first_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _order_feeds(spark: SparkSession, tables_dir: str, root: str) -> OrderFeeds:
+    apply_settings(spark)
     base = tables_dir.rstrip("/")
     return OrderFeeds(spark, root, [f"{base}/order_header.parquet"],
                       [f"{base}/order_detail.parquet"]).open()

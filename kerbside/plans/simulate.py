@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.dates import ntz
 from kerbside.operators.joins import anti_join, semi_join
 from kerbside.operators.rows import asc, delete_where, top_k
 
@@ -33,7 +34,7 @@ def cloned_rows(header: DataFrame, detail: DataFrame, n: int, offset: int,
     parents = F.broadcast(pick_parent_orders(header, n, offset))
     new_headers = semi_join(header, parents, "order_id").select(*[
         (F.col("order_id") + F.lit(offset)).alias("order_id") if c == "order_id"
-        else F.lit(now).cast("timestamp_ntz").alias("order_ts") if c == "order_ts"
+        else ntz(now).alias("order_ts") if c == "order_ts"
         else F.col(c) for c in header.columns])
     new_lines = semi_join(detail, parents, "order_id").select(*[
         (F.col(c) + F.lit(offset)).alias(c) if c in ("order_id", "order_detail_id")

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.functions.dates import ntz
 from kerbside.operators.merge import assert_unique_keys, merge_upsert
 from kerbside.operators.rows import asc, desc, top_k
 from kerbside.plans.weather import weather_sales
@@ -24,7 +25,7 @@ STORED_COLUMNS = columns(WEATHER_SALES_DDL)
 
 
 def _ts(now: dt.datetime):
-    return F.lit(now).cast("timestamp_ntz")
+    return ntz(now)
 
 
 def to_stored(rows: DataFrame, now: dt.datetime) -> DataFrame:

@@ -176,3 +176,17 @@ def test_truck_city_near_match(spark):
     t = small_world(spark, truck=trucks)
     got = sorted((r.truck_id, r.near_match) for r in quality.unmatched_truck_cities(t).collect())
     assert got == [(2, True), (3, False), (4, False)]
+
+
+def test_day_windows_do_not_depend_on_the_session_zone(spark):
+    t = small_world(spark, order_header=[header(1, "2022-02-01"), header(2, "2022-02-03")],
+                    order_detail=[line(1, 1, "4"), line(2, 2, "6")])
+    utc = sales.city_daily_sales(t, *CITY, "2022-02-01", 3).collect()
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        far = sales.city_daily_sales(t, *CITY, "2022-02-01", 3).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert far == utc
+    assert [r.daily_sales for r in utc] == [Decimal("4.0000"), Decimal("0.0000"),
+                                            Decimal("6.0000")]
