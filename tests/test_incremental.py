@@ -7,6 +7,8 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from kerbside.operators.merge import DuplicateSourceKey
@@ -233,3 +235,25 @@ def test_replayed_micro_batch_is_applied_once(spark):
     first = _sales(ws)
     refresh.process_batch(batch, 0)
     assert _sales(ws) == first and first[1] == Decimal("20.00")
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 2)), min_size=3, max_size=3),
+       st.integers(0, 1))
+def test_complete_mode_total_independent_of_arrival_split(spark, plan, extra_header_batch):
+    """Three orders (two lines each) on a weather day; each order's header and lines land
+    in the refresh numbered by ``plan``; every pair is counted once in the end."""
+    tmp = tempfile.mkdtemp(prefix="refresh-", dir="/tmp")
+    feeds, ws, refresh = _refresh_world(spark, tmp, "complete")
+    batches = [[] for _ in range(4)]
+    for order, (h_at, l_at) in enumerate(plan, start=1):
+        batches[h_at].append((HEADER, [header(order, "2022-02-01")]))
+        batches[l_at].append((DETAIL, [line(10 * order, order, "1"),
+                                       line(10 * order + 1, order, "2")]))
+    batches[3].append((HEADER, [header(99, "2022-02-02")]))
+    for step, landed in enumerate(batches):
+        for side, rows in landed:
+            feeds.append(side, frame(spark, side, rows))
+        if landed or step == extra_header_batch:
+            refresh.run_once()
+    assert _sales(ws)[1] == Decimal("18.00"), "3 orders x 3.00 x 2 weather rows"
