@@ -152,11 +152,9 @@ def validate_raw_orders(t: Tables) -> DataFrame:
         F.when(F.col("table_name") == "order_header", F.lit("header_repeated_rows"))
         .otherwise(F.lit("detail_repeated_rows")).alias("check"),
         F.col("repeated_rows").alias("violations"))
-    header_checks = [c for c in h_counts.columns]
-    detail_checks = [c for c in d_counts.columns]
     long = (repeats
-            .unionByName(h_counts.unpivot([], header_checks, "check", "violations"))
-            .unionByName(d_counts.unpivot([], detail_checks, "check", "violations")))
+            .unionByName(h_counts.unpivot([], h_counts.columns, "check", "violations"))
+            .unionByName(d_counts.unpivot([], d_counts.columns, "check", "violations")))
     return long.select("check", F.col("violations").cast("bigint"))
 
 
