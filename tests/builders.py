@@ -27,7 +27,10 @@ def D(x) -> Decimal:
 
 def small_world(spark: SparkSession, **overrides: list[dict]) -> Tables:
     """One served city (Porto Vel, Valdoria) with one truck, franchisee, location,
-    menu item and member; tests add orders, lines and weather."""
+    menu item and member; tests add orders, lines and weather.
+
+    Every name, address and value here is made up for the tests.
+    """
     base = {
         "country": [{"country_id": 1, "country": "Valdoria", "iso_currency": "XAD",
                      "iso_country": "XA", "city_id": 10, "city": "Porto Vel"}],

@@ -144,6 +144,7 @@ def test_weather_sales_rejects_unknown_mode(spark, mode):
 
 def test_conflicting_member_versions_name_the_differing_columns(spark):
     from kerbside.plans import members
+    # Made-up member records.
     a = {"customer_id": 1, "first_name": "Ana", "city": "Porto Vel", "e_mail": "a@example.test"}
     t = small_world(spark, customer_loyalty=[
         a, dict(a), dict(a, e_mail="b@example.test", city=None),
@@ -155,6 +156,7 @@ def test_conflicting_member_versions_name_the_differing_columns(spark):
 
 def test_health_metrics_parse_and_flag(spark):
     from kerbside.plans import quality
+    # Made-up health-metrics text, one deliberately truncated.
     base = {"menu_id": 1, "menu_type_id": 1, "menu_item_id": 100}
     t = small_world(spark, menu=[
         dict(base, menu_item_health_metrics_obj='{"a": [1, 2], "b": "\\u00e9\\"x"}'),

@@ -11,6 +11,8 @@ from kerbside.schemas import RAW_TABLE_DDL
 from kerbside.sources.staging import StageLoader, write_stage_csv
 from kerbside.sources.tables import read_table
 
+# Staged rows below are made up for the tests; some are deliberately broken
+# (a non-numeric id, a four-letter currency code, truncated JSON).
 MENU_ROW = ('1,1,Tacos,"Taco, Tide",100,"Fish Taco",Main,Hot,1.5000,5.0000,'
             '"{""a"": [1, 2], ""b"": ""x\\""y""}"\n')
 

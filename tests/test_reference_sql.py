@@ -8,11 +8,14 @@ are checked.
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from kerbside import jobs
 from kerbside.plans.reference_sql import reference_sql
 from tests.compare import diff, duckdb_rows, rows_of_spark
+from tests.conftest import data_root
 
 NAMES = sorted(reference_sql())
 
@@ -20,8 +23,6 @@ NAMES = sorted(reference_sql())
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference(spark, name, folder):
-    import os
-    from tests.conftest import data_root
     tables_dir = os.path.join(data_root(), folder)
     df = getattr(jobs, name)(spark, tables_dir)
     ref_names, ref_rows = duckdb_rows(reference_sql()[name], tables_dir)
