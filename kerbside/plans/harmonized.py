@@ -13,7 +13,7 @@ of landing in one NULL-key partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.dates import to_day
@@ -34,14 +34,16 @@ MEMBER_COLUMNS = ["first_name", "last_name", "e_mail", "phone_number", "children
                   "gender", "marital_status"]
 
 
-def enriched_headers(t: Tables, extra_truck_columns: tuple[str, ...] = ()) -> DataFrame:
+def enriched_headers(t: Tables, extra_truck_columns: tuple[str, ...] = (),
+                     header_filter: Column | None = None) -> DataFrame:
     """Order headers with their truck, franchisee, location and member details.
 
     Inner joins to truck, franchise and location drop headers lacking any of
     them; the member lookup is a left join.  Repeated keys on either side
     multiply rows, as the join semantics require.
     """
-    h = t.order_header.select(
+    h = t.order_header if header_filter is None else t.order_header.filter(header_filter)
+    h = h.select(
         "order_id", "truck_id", F.col("location_id").alias("header_location_id"),
         F.col("customer_id").alias("header_customer_id"), "order_ts", "order_amount",
         "order_tax_amount", "order_discount_amount", "order_total")
@@ -72,20 +74,33 @@ def enriched_headers(t: Tables, extra_truck_columns: tuple[str, ...] = ()) -> Da
 
 
 def order_lines(t: Tables, extra_truck_columns: tuple[str, ...] = (),
-                extra_menu_columns: tuple[str, ...] = ()) -> DataFrame:
+                extra_menu_columns: tuple[str, ...] = (),
+                header_filter: Column | None = None) -> DataFrame:
     """One row per order line and match combination, 32 columns.
 
     Lines need a header, a truck, a menu item, a franchisee and a location;
     the loyalty member's details are NULL for non-members.  Extra truck or
     menu columns (of the very row each line joined) are appended on request.
+
+    ``header_filter`` keeps only lines of headers passing it (for example a
+    month of ``order_ts``).  The lines are then also restricted to the order-id
+    range of those headers, a filter that loses no line but reaches the line
+    scan: order ids rise with time, so Parquet statistics skip the row groups
+    of other periods even though lines carry no date.
     """
-    d = t.order_detail.select(
+    detail = t.order_detail
+    if header_filter is not None:
+        lo, hi = t.order_header.filter(header_filter).agg(
+            F.min("order_id"), F.max("order_id")).first()
+        detail = (detail.filter(F.col("order_id").between(lo, hi)) if lo is not None
+                  else detail.limit(0))
+    d = detail.select(
         "order_detail_id", F.col("order_id").alias("d_order_id"), "line_number",
         F.col("menu_item_id").alias("d_menu_item_id"), "quantity", "unit_price", "price")
     menu = t.menu.select("menu_item_id", "truck_brand_name", "menu_type", "menu_item_name",
                          *extra_menu_columns)
     menu = broadcast_bounded(menu, t.rows("menu"))
-    headers = enriched_headers(t, extra_truck_columns)
+    headers = enriched_headers(t, extra_truck_columns, header_filter)
     joined = d.join(headers, F.col("d_order_id") == F.col("order_id"), "inner")
     joined = joined.join(menu, F.col("d_menu_item_id") == F.col("menu_item_id"), "inner")
     return joined.select(*ORDER_LINE_COLUMNS, *extra_truck_columns, *extra_menu_columns)

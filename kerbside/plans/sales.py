@@ -36,9 +36,9 @@ def city_daily_sales(t: Tables, country: str, city: str, start: str | dt.date,
     """
     first = parse_day(start)
     last = first + dt.timedelta(days=days - 1)
-    lines = order_lines(t).filter(
-        (F.col("country") == country) & (F.col("primary_city") == city)
-        & day_range(F.col("order_ts"), first, last, timestamp=True))
+    lines = order_lines(t, header_filter=day_range(F.col("order_ts"), first, last,
+                                                   timestamp=True)).filter(
+        (F.col("country") == country) & (F.col("primary_city") == city))
     per_day = lines.groupBy(to_day(F.col("order_ts")).alias("s_date")).agg(
         F.sum("price").alias("sales"))
     spine = date_spine(t.spark, first, days)

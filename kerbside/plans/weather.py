@@ -141,7 +141,8 @@ def weather_sales(t: Tables, country: str | None = None, city: str | None = None
     ranges on the raw timestamp, so they reach the header scan.
     """
     w = daily_weather(t)
-    lines = order_lines(t)
+    window = in_month(F.col("order_ts"), month, timestamp=True) if month is not None else None
+    lines = order_lines(t, header_filter=window)
     if country is not None:
         w = w.filter(F.col("country_desc") == country)
         lines = lines.filter(F.col("country") == country)
@@ -149,7 +150,6 @@ def weather_sales(t: Tables, country: str | None = None, city: str | None = None
         w = w.filter(F.col("city") == city)
     if month is not None:
         w = w.filter(F.col("yyyy_mm") == month).filter(in_month(F.col("date_valid_std"), month))
-        lines = lines.filter(in_month(F.col("order_ts"), month, timestamp=True))
     out = align_weather_sales(weather_by_city_day(w), sales_by_city_day(lines), sales_mode)
     return out.orderBy(*asc("date", "city_name", "country_desc"))
 
