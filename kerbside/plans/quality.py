@@ -103,56 +103,67 @@ VALIDATION_CHECKS = [
 def validate_raw_orders(t: Tables) -> DataFrame:
     """Counts of each defect kind in the raw order tables; all checks always present.
 
-    Lookups are semi-joins against distinct key sets, then every count comes
-    from one aggregation pass per table.
+    Each order table is hash-partitioned by ``order_id`` once and reduced to
+    its distinct rows with a copy count.  That one shuffle serves the repeat
+    counts, the set of known order ids and the line-to-order check (both
+    sides already partitioned alike); lookups of trucks, locations, members
+    and menu items are joins against distinct key sets, and every count is a
+    sum of copies, so rows count as stored.
     """
     h = t.order_header
     d = t.order_detail
-    truck_ids = t.truck.select(F.col("truck_id").alias("k_truck"),
-                               F.lit(True).alias("truck_known")).distinct()
-    loc_ids = t.locations.select(F.col("location_id").cast("double").alias("k_loc"),
-                                 F.lit(True).alias("loc_known")).distinct()
-    member_ids = t.customer_loyalty.select(F.col("customer_id").alias("k_member"),
-                                           F.lit(True).alias("member_known")).distinct()
-    truck_ids = broadcast_bounded(truck_ids, t.rows("truck"))
-    loc_ids = broadcast_bounded(loc_ids, t.rows("locations"))
-    member_ids = broadcast_bounded(member_ids, t.rows("customer_loyalty"))
-    hx = (h.join(truck_ids, F.col("truck_id") == F.col("k_truck"), "left")
+    hv = h.repartition("order_id").groupBy(*h.columns).agg(F.count(F.lit(1)).alias("copies"))
+    dv = d.repartition("order_id").groupBy(*d.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+    def n(cond):
+        return F.zeroifnull(F.sum(F.when(cond, F.col("copies"))))
+
+    repeats = [
+        hv.agg((F.zeroifnull(F.sum("copies")) - F.count(F.lit(1))).alias("violations"))
+        .select(F.lit("header_repeated_rows").alias("check"), "violations"),
+        dv.agg((F.zeroifnull(F.sum("copies")) - F.count(F.lit(1))).alias("violations"))
+        .select(F.lit("detail_repeated_rows").alias("check"), "violations")]
+    truck_ids = broadcast_bounded(t.truck.select(
+        F.col("truck_id").alias("k_truck"), F.lit(True).alias("truck_known")).distinct(),
+        t.rows("truck"))
+    loc_ids = broadcast_bounded(t.locations.select(
+        F.col("location_id").cast("double").alias("k_loc"),
+        F.lit(True).alias("loc_known")).distinct(), t.rows("locations"))
+    member_ids = broadcast_bounded(t.customer_loyalty.select(
+        F.col("customer_id").alias("k_member"), F.lit(True).alias("member_known")).distinct(),
+        t.rows("customer_loyalty"))
+    hx = (hv.join(truck_ids, F.col("truck_id") == F.col("k_truck"), "left")
           .join(loc_ids, F.col("location_id") == F.col("k_loc"), "left"))
     hx = left_join_spread_nulls(hx.withColumn("member_key", F.col("customer_id")), member_ids,
                                 "member_key", spread_by=F.col("order_id"),
                                 right_key="k_member")
     good_currency = F.coalesce(F.col("order_currency").rlike("^[A-Z]{3}$"), F.lit(False))
     h_counts = hx.agg(
-        F.count(F.when(F.col("truck_known").isNull(), 1)).alias("header_unknown_truck"),
-        F.count(F.when(F.col("location_id").isNull(), 1)).alias("header_null_location"),
-        F.count(F.when(F.col("location_id").isNotNull() & F.col("loc_known").isNull(), 1))
+        n(F.col("truck_known").isNull()).alias("header_unknown_truck"),
+        n(F.col("location_id").isNull()).alias("header_null_location"),
+        n(F.col("location_id").isNotNull() & F.col("loc_known").isNull())
         .alias("header_unknown_location"),
-        F.count(F.when(F.col("customer_id").isNotNull() & F.col("member_known").isNull(), 1))
+        n(F.col("customer_id").isNotNull() & F.col("member_known").isNull())
         .alias("header_unknown_member"),
-        F.count(F.when(~good_currency, 1)).alias("header_bad_currency"))
-    order_ids = h.select(F.col("order_id").alias("k_order"),
-                         F.lit(True).alias("order_known")).distinct()
-    menu_ids = t.menu.select(F.col("menu_item_id").alias("k_item"),
-                             F.lit(True).alias("item_known")).distinct()
-    menu_ids = broadcast_bounded(menu_ids, t.rows("menu"))
-    dx = (d.join(order_ids, F.col("order_id") == F.col("k_order"), "left")
+        n(~good_currency).alias("header_bad_currency"))
+    order_ids = hv.select(F.col("order_id").alias("k_order"),
+                          F.lit(True).alias("order_known")).distinct()
+    menu_ids = broadcast_bounded(t.menu.select(
+        F.col("menu_item_id").alias("k_item"), F.lit(True).alias("item_known")).distinct(),
+        t.rows("menu"))
+    dx = (dv.join(order_ids, F.col("order_id") == F.col("k_order"), "left")
           .join(menu_ids, F.col("menu_item_id") == F.col("k_item"), "left"))
     mismatch = (F.col("price").isNotNull() & F.col("unit_price").isNotNull()
                 & F.col("quantity").isNotNull()
                 & (F.col("price") != F.col("unit_price") * F.col("quantity")))
     d_counts = dx.agg(
-        F.count(F.when(F.col("order_known").isNull(), 1)).alias("detail_unknown_order"),
-        F.count(F.when(F.col("menu_item_id").isNull(), 1)).alias("detail_null_menu_item"),
-        F.count(F.when(F.col("menu_item_id").isNotNull() & F.col("item_known").isNull(), 1))
+        n(F.col("order_known").isNull()).alias("detail_unknown_order"),
+        n(F.col("menu_item_id").isNull()).alias("detail_null_menu_item"),
+        n(F.col("menu_item_id").isNotNull() & F.col("item_known").isNull())
         .alias("detail_unknown_menu_item"),
-        F.count(F.when(F.col("price").isNull(), 1)).alias("detail_null_price"),
-        F.count(F.when(mismatch, 1)).alias("detail_price_mismatch"))
-    repeats = repeated_raw_rows(t, ("order_header", "order_detail")).select(
-        F.when(F.col("table_name") == "order_header", F.lit("header_repeated_rows"))
-        .otherwise(F.lit("detail_repeated_rows")).alias("check"),
-        F.col("repeated_rows").alias("violations"))
-    long = (repeats
+        n(F.col("price").isNull()).alias("detail_null_price"),
+        n(mismatch).alias("detail_price_mismatch"))
+    long = (repeats[0].unionByName(repeats[1])
             .unionByName(h_counts.unpivot([], h_counts.columns, "check", "violations"))
             .unionByName(d_counts.unpivot([], d_counts.columns, "check", "violations")))
     return long.select("check", F.col("violations").cast("bigint"))
