@@ -57,3 +57,18 @@ def test_daily_sales_prunes_to_needed_columns(spark, sf0001):
     text = plan_text(jobs.city_daily_sales(spark, sf0001))
     header_scan = [ln for ln in text.splitlines() if ln.startswith("ReadSchema: struct<order_id")]
     assert header_scan and "served_ts" not in header_scan[0]
+
+
+def test_month_window_prunes_the_line_scan_by_order_id(spark, sf0001):
+    text = plan_text(jobs.weather_sales_fanout(spark, sf0001))
+    line_scans = [ln for ln in text.splitlines()
+                  if ln.startswith("PushedFilters:") and "menu_item_id" in ln]
+    assert any("GreaterThanOrEqual(order_id," in ln and "LessThanOrEqual(order_id," in ln
+               for ln in line_scans)
+
+
+def test_defect_counts_shuffle_each_order_table_once(spark, sf0001):
+    text = plan_text(jobs.validate_raw_orders(spark, sf0001))
+    shuffles = [ln for ln in text.splitlines()
+                if "hashpartitioning(order_id" in ln and "REPARTITION_BY_COL" in ln]
+    assert shuffles and all("ENSURE_REQUIREMENTS" not in ln for ln in shuffles)
