@@ -318,21 +318,25 @@ def _clone(feeds: OrderFeeds, n: int, offset: int, now: dt.datetime) -> DataFram
     feeds.append(HEADER, new_headers)
     feeds.append(DETAIL, new_lines)
     return feeds.spark.createDataFrame(
-        [(HEADER, feeds.landed(HEADER).count()), (DETAIL, feeds.landed(DETAIL).count())],
+        [(HEADER, new_headers.count()), (DETAIL, new_lines.count())],
         "table_name string, rows_added bigint")
 
 
-def clone_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append copies of the first orders and their lines under ids shifted by the offset."""
+def clone_orders(spark: SparkSession, tables_dir: str, count: int = CLONE_COUNT,
+                 offset: int = CLONE_OFFSET, now: dt.datetime = CLONE_TIME) -> DataFrame:
+    """Append copies of the first ``count`` orders and their lines under ids shifted by ``offset``.
+
+    The offset must lie above all existing ids; a collision is refused.
+    """
     feeds = _order_feeds(spark, tables_dir, new_run_dir(spark, "orders"))
-    return _clone(feeds, CLONE_COUNT, CLONE_OFFSET, CLONE_TIME)
+    return _clone(feeds, count, offset, now)
 
 
-def orphaned_clone_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def orphaned_clone_lines(spark: SparkSession, tables_dir: str, count: int = CLONE_COUNT,
+                         offset: int = CLONE_OFFSET) -> DataFrame:
     feeds = _order_feeds(spark, tables_dir, new_run_dir(spark, "orders"))
-    _clone(feeds, CLONE_COUNT, CLONE_OFFSET, CLONE_TIME)
-    return simulate.orphaned_clone_lines(feeds.table(HEADER), feeds.table(DETAIL),
-                                         CLONE_OFFSET)
+    _clone(feeds, count, offset, CLONE_TIME)
+    return simulate.orphaned_clone_lines(feeds.table(HEADER), feeds.table(DETAIL), offset)
 
 
 def purge_simulated_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -74,12 +74,15 @@ def conflicting_loyalty_members(t: Tables) -> DataFrame:
     return g.select("customer_id", "versions", differing.alias("differing_columns"))
 
 
-def approx_distinct_members_by_city_month(t: Tables, rsd: float = 0.01) -> DataFrame:
-    """Lines and an estimate of distinct members per city and month (HyperLogLog++)."""
+def approx_distinct_members_by_city_month(t: Tables, lg_entries: int = 14) -> DataFrame:
+    """Lines and an estimate of distinct members per city and month (theta sketch).
+
+    The sketch is exact up to 2**lg_entries members, so small groups have no error.
+    """
     return order_lines(t).groupBy(
         "country", "primary_city", month_label(F.col("order_ts")).alias("month")).agg(
         F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_members"))
+        F.theta_sketch_estimate(F.theta_sketch_agg("customer_id", lg_entries)).cast("double").alias("approx_members"))
 
 
 def member_retention_by_month(t: Tables) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.joins import broadcast_bounded, left_join_spread_nulls
+from kerbside.sources.staging import json_value
 from kerbside.sources.tables import TABLE_NAMES, Tables
 
 
@@ -70,9 +71,12 @@ def order_amount_reconciliation(t: Tables) -> DataFrame:
 
 
 def _fold(c):
-    """Trim Unicode white space and fold case (upper then lower, so 'ß' meets 'SS')."""
+    """Trim Unicode white space and fold case.
+
+    Lower case alone leaves ß apart from SS and the Turkish dotless and dotted i apart from I.
+    """
     trimmed = F.regexp_replace(c, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
-    return F.lower(F.upper(trimmed))
+    return F.translate(F.lower(F.regexp_replace(trimmed, "[ßẞ]", "ss")), "ı\u0307", "i")
 
 
 def unmatched_truck_cities(t: Tables) -> DataFrame:
@@ -172,7 +176,7 @@ def validate_raw_orders(t: Tables) -> DataFrame:
 def parse_menu_health_metrics(t: Tables) -> DataFrame:
     """Each menu row's health-metrics text as a semi-structured value, with a validity flag."""
     text = F.col("menu_item_health_metrics_obj")
-    parsed = F.try_parse_json(text)
+    value, valid = json_value(text)
     return t.menu.select(
-        "menu_item_id", parsed.alias("health_metrics"),
-        F.when(text.isNotNull(), parsed.isNotNull()).alias("is_valid"))
+        "menu_item_id", value.alias("health_metrics"),
+        F.when(text.isNotNull(), valid).alias("is_valid"))

@@ -22,27 +22,10 @@ class IdCollision(RuntimeError):
     """A cloned id already exists in the target table."""
 
 
-def pick_parent_orders(header: DataFrame, n: int, offset: int,
-                       max_widen: int = 64) -> DataFrame:
-    """The ``n`` smallest distinct order ids below ``offset``.
-
-    A take-ordered of the ``m`` smallest ids (repeats included) needs no
-    shuffle: each task keeps its own ``m`` smallest and only ``m`` ids reach
-    the driver.  ``m`` starts at ``n`` and doubles while repeated ids leave
-    fewer than ``n`` distinct values.  Should ``m`` pass ``max_widen * n`` (a
-    few ids repeated very often), the exact distributed form takes over:
-    distinct ids, then a take-ordered.
-    """
-    ids = header.filter(F.col("order_id") < offset).select("order_id")
-    m = max(n, 1)
-    while m <= max_widen * max(n, 1):
-        rows = [r.order_id for r in top_k(ids, asc("order_id"), m).collect()]
-        distinct = sorted(set(rows))
-        if len(distinct) >= n or len(rows) < m:
-            return header.sparkSession.createDataFrame(
-                [(i,) for i in distinct[:n]], "order_id bigint")
-        m *= 2
-    return top_k(ids.distinct(), asc("order_id"), n)
+def pick_parent_orders(header: DataFrame, n: int, offset: int) -> DataFrame:
+    """The ``n`` smallest distinct order ids below ``offset``."""
+    ids = header.filter(F.col("order_id") < offset).select("order_id").distinct()
+    return top_k(ids, asc("order_id"), n)
 
 
 def cloned_rows(header: DataFrame, detail: DataFrame, n: int, offset: int,

@@ -62,7 +62,7 @@ def _solve3(c, cy, tol: float = 1e-12):
 def sales_weather_regression(weather_sales_days: DataFrame, min_days: int = 5) -> DataFrame:
     """Per-city ordinary least squares of daily sales on temperature, rain and wind.
 
-    Spark computes per-city means, then the centered cross-products, and the
+    One aggregation gives the means and covariances (exactly 0 for a constant measure), and the
     normal equations are solved in closed form, all as column expressions.
     """
     k = len(REGRESSORS)
@@ -72,18 +72,12 @@ def sales_weather_regression(weather_sales_days: DataFrame, min_days: int = 5) -
     rows = rows.select(*CITY, F.col("daily_sales").cast("double").alias("y"),
                        *[F.col(c).cast("double").alias(f"x{i}")
                          for i, c in enumerate(REGRESSORS)])
-    means = rows.groupBy(*CITY).agg(
+    stats = rows.groupBy(*CITY).agg(
         F.count(F.lit(1)).alias("n"), F.avg("y").alias("my"),
-        *[F.avg(f"x{i}").alias(f"m{i}") for i in range(k)])
-    centered = rows.join(means, CITY).select(
-        *CITY, "n", "my", *[f"m{i}" for i in range(k)],
-        (F.col("y") - F.col("my")).alias("dy"),
-        *[(F.col(f"x{i}") - F.col(f"m{i}")).alias(f"d{i}") for i in range(k)])
-    stats = centered.groupBy(*CITY, "n", "my", *[f"m{i}" for i in range(k)]).agg(
-        *[F.sum(F.col(f"d{i}") * F.col(f"d{j}")).alias(f"c{i}{j}")
-          for i in range(k) for j in range(i, k)],
-        *[F.sum(F.col(f"d{i}") * F.col("dy")).alias(f"cy{i}") for i in range(k)],
-        F.sum(F.col("dy") * F.col("dy")).alias("cyy"))
+        *[F.avg(f"x{i}").alias(f"m{i}") for i in range(k)],
+        *[F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}{j}") for i in range(k) for j in range(i, k)],
+        *[F.covar_pop(f"x{i}", "y").alias(f"cy{i}") for i in range(k)],
+        F.var_pop("y").alias("cyy"))
     cmat = {(i, j): F.col(f"c{i}{j}") for i in range(k) for j in range(i, k)}
     cy = [F.col(f"cy{i}") for i in range(k)]
     ok, betas = _solve3(cmat, cy)

@@ -35,9 +35,19 @@ WRITE_OPTIONS = {
 }
 
 
+# File streams forget files older than this compared with the newest one: a late file with an old
+# date would never load, and an old one would load again when touched.  So no file is ever too old;
+# the stream's log keeps one entry per file.
+FILE_STREAM_OPTIONS = {"maxFileAge": "36500d"}
+
+# Spark's error conditions for content that does not fit the declared table.
+CONTENT_ERRORS = ("MALFORMED_RECORD", "MALFORMED_CSV", "MALFORMED_VARIANT", "CAST_INVALID_INPUT",
+                  "CAST_OVERFLOW", "NUMERIC_VALUE_OUT_OF_RANGE", "USER_RAISED_EXCEPTION")
+
+
 def read_stage_csv(spark: SparkSession, path: str, ddl: str, streaming: bool = False) -> DataFrame:
     """All CSV files below ``path`` with the declared schema, by position."""
-    reader = spark.readStream if streaming else spark.read
+    reader = spark.readStream.options(**FILE_STREAM_OPTIONS) if streaming else spark.read
     return reader.schema(struct(ddl)).options(**READ_OPTIONS).csv(path)
 
 
@@ -66,14 +76,24 @@ def conform(df: DataFrame, table: str) -> DataFrame:
         if field.name in limits:
             c = _checked_length(c, field.name, limits[field.name])
         if field.name in variants:
-            c = F.parse_json(c)
+            value, valid = json_value(c)
+            checked = F.assert_true(c.isNull() | valid, F.lit(f"{field.name} is not JSON"))
+            c = F.when(checked.isNull(), value)
         out.append(c.alias(field.name))
     return df.select(*out)
 
 
-def load_variant(df: DataFrame, column: str) -> DataFrame:
-    """Parse a JSON text column into a semi-structured value (invalid text fails)."""
-    return df.withColumn(column, F.parse_json(F.col(column)))
+def json_value(text: Column) -> tuple[Column, Column]:
+    """The semi-structured value of a JSON text, and whether the whole text is one JSON value.
+
+    Spark's parser stops after the first value.  Inside an array with a last element of our own,
+    anything that follows the value moves or breaks that element.
+    """
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    second = F.try_variant_get(framed, "$[1]", "string")
+    third = F.try_variant_get(framed, "$[2]", "variant")
+    valid = F.coalesce((second == "end") & third.isNull(), F.lit(False))
+    return F.when(valid, F.try_variant_get(framed, "$[0]", "variant")), valid
 
 
 @dataclass
@@ -146,9 +166,9 @@ class StageLoader:
         try:
             query.awaitTermination()
         except Exception as exc:
+            if not any(condition in str(exc) for condition in CONTENT_ERRORS):
+                raise
             return LoadResult(table, "FAILED", 0, str(exc).splitlines()[0][:300])
-        if query.exception() is not None:
-            return LoadResult(table, "FAILED", 0, str(query.exception())[:300])
         return LoadResult(table, "LOADED", sum(counts))
 
     def copy_into(self, table: str, prefix: str | None = None) -> LoadResult:

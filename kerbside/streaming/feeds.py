@@ -15,6 +15,7 @@ from urllib.parse import unquote, urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.sources.staging import FILE_STREAM_OPTIONS
 from kerbside.schemas import RAW_TABLE_DDL, columns, struct
 
 HEADER = "order_header"
@@ -148,8 +149,10 @@ class OrderFeeds:
         """
         hcols = columns(self.schema(HEADER))
         dcols = columns(self.schema(DETAIL))
-        h = self.spark.readStream.schema(self.schema(HEADER)).parquet(self.landing(HEADER))
-        d = self.spark.readStream.schema(self.schema(DETAIL)).parquet(self.landing(DETAIL))
+        source = self.spark.readStream.options(**FILE_STREAM_OPTIONS)
+        h = source.schema(self.schema(HEADER)).parquet(self.landing(HEADER))
+        source = self.spark.readStream.options(**FILE_STREAM_OPTIONS)
+        d = source.schema(self.schema(DETAIL)).parquet(self.landing(DETAIL))
         h = h.select(F.lit(HEADER).alias("side"), F.struct(*hcols).alias("h"),
                      F.lit(None).cast(struct(self.schema(DETAIL))).alias("d"),
                      F.col("_metadata.file_path").alias("file_path"))

@@ -263,6 +263,4 @@ def test_parent_pick_handles_heavily_repeated_ids(spark):
     rows = [header(1, "2022-02-01")] * 50 + [header(i, "2022-02-01") for i in (5, 3, 9, 3)]
     h = frame(spark, "order_header", rows)
     assert [r.order_id for r in simulate.pick_parent_orders(h, 3, 1000).collect()] == [1, 3, 5]
-    assert [r.order_id for r in simulate.pick_parent_orders(h, 3, 1000, max_widen=2)
-            .orderBy("order_id").collect()] == [1, 3, 5]
     assert simulate.pick_parent_orders(h, 10, 4).count() == 2
