@@ -133,8 +133,11 @@ class Layer:
         slope = -np.exp(self.predict(rows, bias))
         slope[np.arange(len(target)), target] += 1
         for k in range(rows.shape[1]):
-            order = np.argsort(rows[:, k], kind="stable")
-            found, starts = np.unique(rows[order, k], return_index=True)
+            row = rows[:, k].astype(np.uint16)  # short keys sort in linear time
+            order = np.argsort(row, kind="stable")
+            row = row[order]
+            starts = np.concatenate([[0], np.flatnonzero(row[1:] != row[:-1]) + 1])
+            found = row[starts]
             n = np.diff(np.append(starts, len(order))).astype(np.float32)
             self.weights[found] += RATE * np.add.reduceat(slope[order], starts) / np.sqrt(n)[:, None]
             self.seen[found] += n
@@ -189,10 +192,10 @@ def score(docs: DataFrame, counts: DataFrame, vocabulary: Broadcast, weights: tu
                 known = np.fromiter((v.counts.get(w, 0) for w in t.names), dtype=np.float64, count=len(t.names))[t.word]
                 share = np.where(known > 0, np.log10(known + 0.5), 0)
                 total = lambda x, t=t, n=batch.num_rows: np.bincount(t.text, x, n)
-                nulls = lambda kind, n: pa.nulls(n, kind)
-                n = batch.num_rows
+                # A text's own row has a word that no text contains, different for each, so the join spreads them.
+                marks = pa.array([END + str(x).encode() for x in batch.column("row").to_pylist()], pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("row"), batch.column("doc_id"), nulls(pa.binary(), n), pa.array(total(None).astype(np.int64)),
+                    [batch.column("row"), batch.column("doc_id"), marks, pa.array(total(None).astype(np.int64)),
                      pa.array(total(known > 0).astype(np.int64)), pa.array(total(share)),
                      pa.array(total(model + np.where(t.slot == 0, share, 0)))],
                     ["row", "doc_id", "word", "n", "known", "base", "model"])
@@ -201,22 +204,25 @@ def score(docs: DataFrame, counts: DataFrame, vocabulary: Broadcast, weights: tu
                 rows = batch.column("row").take(pa.array(pairs // len(t.names)))
                 zero = pa.array(np.zeros(len(n)))
                 yield pa.RecordBatch.from_arrays(
-                    [rows, nulls(pa.int64(), len(n)), pa.array([t.names[i] for i in pairs % len(t.names)], pa.binary()),
+                    [rows, pa.nulls(len(n), pa.int64()), pa.array([t.names[i] for i in pairs % len(t.names)], pa.binary()),
                      pa.array(n), pa.array(np.zeros(len(n), dtype=np.int64)), zero, zero],
                     ["row", "doc_id", "word", "n", "known", "base", "model"])
 
     keyed = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
     parts = keyed.mapInArrow(scored, "row long, doc_id long, word binary, n long, known long, base double, model double")
-    texts, rare = parts.where("word IS NULL"), parts.where("word IS NOT NULL")
-    looked_up = rare.join(counts.withColumnRenamed("n", "count"), "word", "left").groupBy("row").agg(
-        F.sum(F.when(F.col("count") > 0, F.col("n")).otherwise(0)).alias("more"),
-        F.sum(F.col("n") * F.log10(F.coalesce("count", F.lit(0)) + 0.5)).alias("share"))
+    own = F.startswith("word", F.lit(END))
+    rare = lambda x: F.sum(F.when(own, 0).otherwise(x))
+    totals = parts.join(counts.withColumnRenamed("n", "count"), "word", "left").groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.sum(F.when(own, F.col("n")).otherwise(0)).alias("n"),
+        (F.sum("known") + rare(F.when(F.col("count") > 0, F.col("n")).otherwise(0))).alias("n_known"),
+        F.sum("base").alias("base"), F.sum("model").alias("model"),
+        rare(F.col("n") * F.log10(F.coalesce("count", F.lit(0)) + 0.5)).alias("share"))
     v = vocabulary.value
     mass = float(np.log10(v.tokens + 0.5 * (v.words + 1)))
-    share = F.coalesce("share", F.lit(0.0))
-    return texts.join(looked_up, "row", "left").select(
-        "doc_id", F.col("n").alias("n_tokens"), (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        (F.col("base") + share - F.col("n") * F.lit(mass)).alias("base_score"), (F.col("model") + share).alias("score"))
+    return totals.select(
+        "doc_id", F.col("n").alias("n_tokens"), "n_known",
+        (F.col("base") + F.col("share") - F.col("n") * F.lit(mass)).alias("base_score"),
+        (F.col("model") + F.col("share")).alias("score"))
 
 
 def fit(docs: DataFrame) -> tuple[DataFrame, Broadcast, tuple[np.ndarray, np.ndarray]]:
