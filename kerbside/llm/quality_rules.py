@@ -4,7 +4,7 @@ Fixed cut-offs misjudge languages and sources that differ in style.  Here every
 source) group gets its own upper fence for each measure, read from KLL quantile sketches:
 third quartile plus ``FENCE`` times the interquartile range.  Sketches merge, so groups with
 fewer than ``MIN_GROUP`` documents use the merged sketch of their language, and small languages
-that of the whole corpus.  Only built-in functions run, and text is never shuffled.
+that of the whole corpus.  Only built-in functions run.
 
 Null and blank texts have no words and fail.  Null languages and sources form groups of their own.
 """
@@ -114,8 +114,17 @@ def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with their own columns."""
-    return judge(measure(docs), fences(measure(docs))).where("kept").select("document.*")
+    """The documents that pass, with their own columns.
+
+    The statistics are computed once and kept without the texts; rejected rows are then left out by a
+    hash of what the verdict depends on.
+    """
+    key = F.xxhash64(*(F.col(f"document.{c}") for c in ("doc_id", "text", "lang", "source")))
+    measured = cut_lineage(measure(docs).withColumn("document", F.struct(
+        key.alias("row_key"), "document.lang", "document.source")))
+    rejected = judge(measured, fences(measured)).where("NOT kept").select("document.row_key").distinct()
+    rows = docs.select(F.struct("*").alias("document")).withColumn("row_key", key)
+    return rows.join(rejected, "row_key", "left_anti").select("document.*")
 
 
 def document_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
