@@ -32,6 +32,7 @@ LENGTH = 50
 GRAM = 16
 RANGE_KEYS = 1_000_000
 TASK_BYTES = 2_000_000
+PIECE_BYTES = 68  # of a usual stretch
 # Rows of per-document lists up to this number of entries are sent to every task.
 MAX_BROADCAST_ENTRIES = 8_000_000
 LAST = (1 << 63) - 1
@@ -71,6 +72,12 @@ def _bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "replace")
 
 
+def distinct_keys(data: bytes) -> np.ndarray:
+    """The distinct keys of a text, sorted."""
+    keys = window_keys(data)
+    return np.unique(keys[stretches(keys)[0]])
+
+
 def shared_keys(docs: DataFrame, total_bytes: int) -> DataFrame:
     """doc_id and the lower halves of its keys that occur in another document too (and few more)."""
     ranges = 1 + total_bytes // (RANGE_KEYS * 16)
@@ -78,23 +85,19 @@ def shared_keys(docs: DataFrame, total_bytes: int) -> DataFrame:
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            own = [np.unique(window_keys(_bytes(t.as_py()))) for t in batch.column("text")]
+            own = [distinct_keys(_bytes(t.as_py())) for t in batch.column("text")]
             if not sum(map(len, own)):
                 continue
             keys, owner = np.concatenate(own), np.repeat(ids, list(map(len, own)))
-            order = np.lexsort([owner, keys])
+            order = np.argsort(keys, kind="stable")
             keys, owner = keys[order], owner[order]
-            first = np.concatenate([[True], keys[1:] != keys[:-1]])
-            starts = np.flatnonzero(first)
+            starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
             alone = np.minimum.reduceat(owner, starts) == np.maximum.reduceat(owner, starts)
             known = ~np.repeat(alone, np.diff(np.append(starts, len(keys))))
-            # Keys that two documents of this batch share are answered here; others learn of them by a mark.
-            by_doc = np.argsort(owner[known], kind="stable")
-            docs_known, cuts = np.unique(owner[known][by_doc], return_index=True)
-            lists = np.split(keys[known][by_doc].astype(np.uint32), cuts[1:]) if len(cuts) else []
+            # Keys that two documents of this batch share need no answer; others learn of them by a mark.
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(docs_known), -1)), pa.array([i.tobytes() for i in docs_known], pa.binary()),
-                 pa.array([k.tobytes() for k in lists], pa.binary())], ["part", "ids", "keys"])
+                [pa.array([-1]), pa.array([owner[known].tobytes()]), pa.array([keys[known].astype(np.uint32).tobytes()])],
+                ["part", "ids", "keys"])
             keys, owner = keys[starts], np.where(alone, owner[starts], -1)
             # Keys are minima, so their range is taken from lower bits, which are even.
             part = (keys >> np.uint64(32) & np.uint64(0xFFFFFF)) * np.uint64(ranges) >> np.uint64(24)
@@ -109,48 +112,79 @@ def shared_keys(docs: DataFrame, total_bytes: int) -> DataFrame:
     def answered(pieces: pd.DataFrame) -> pd.DataFrame:
         ids = np.frombuffer(b"".join(pieces.ids), dtype=np.int64)
         keys = np.frombuffer(b"".join(pieces["keys"]), dtype=np.uint32)
-        order = np.lexsort([ids, keys])
-        ids, keys = ids[order], keys[order]
-        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        several = (np.minimum.reduceat(ids, starts) != np.maximum.reduceat(ids, starts)) | (ids[starts] == -1)
-        shared = np.repeat(several, np.diff(np.append(starts, len(keys)))) & (ids != -1)
-        ids, keys = ids[shared], keys[shared]
+        if len(ids) and pieces.part.iloc[0] >= 0:
+            order = np.argsort(keys, kind="stable")
+            ids, keys = ids[order], keys[order]
+            starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            several = (np.minimum.reduceat(ids, starts) != np.maximum.reduceat(ids, starts)) | (ids[starts] == -1)
+            shared = np.repeat(several, np.diff(np.append(starts, len(keys)))) & (ids != -1)
+            ids, keys = ids[shared], keys[shared]
         order = np.argsort(ids, kind="stable")
         found, cuts = np.unique(ids[order], return_index=True)
         lists = np.split(keys[order].view(np.int32), cuts[1:]) if len(cuts) else []
         return pd.DataFrame({"doc_id": found, "keys": pd.Series(lists, dtype=object)})
 
-    sent = cut_lineage(docs.select("doc_id", "text").mapInArrow(asked, "part long, ids binary, keys binary"))
-    remote = sent.where("part >= 0").groupBy("part").applyInPandas(answered, "doc_id long, keys array<int>")
+    sent = docs.select("doc_id", "text").mapInArrow(asked, "part long, ids binary, keys binary")
+    salt = F.when(F.col("part") < 0, F.xxhash64("ids")).otherwise(0)
+    answers = sent.groupBy("part", salt.alias("salt")).applyInPandas(answered, "doc_id long, keys array<int>")
+    return answers.groupBy("doc_id").agg(F.flatten(F.collect_list("keys")).alias("keys"))
+
+
+def wanted_stretches(data: bytes, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last window and key of every stretch whose key is wanted (given by lower halves)."""
+    own = window_keys(data)
+    a, b = stretches(own)
+    use = np.isin(own[a].astype(np.uint32), wanted)
+    return a[use], b[use], own[a[use]]
 
-    def unpacked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            yield pd.DataFrame({"doc_id": [int.from_bytes(i, "little", signed=True) for i in b.ids],
-                                "keys": pd.Series([np.frombuffer(k, dtype=np.int32) for k in b["keys"]], dtype=object)})
-    local = sent.where("part < 0").mapInPandas(unpacked, "doc_id long, keys array<int>")
-    return remote.unionByName(local).groupBy("doc_id").agg(F.flatten(F.collect_list("keys")).alias("keys"))
 
+def _halves(keys: pa.Scalar) -> np.ndarray:
+    return keys.values.to_numpy(zero_copy_only=False).view(np.uint32)
 
-def cut_stretches(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """row_key, doc_id, first (window), key and piece of every stretch with a shared key."""
+
+def distinct_pieces(docs: DataFrame, tasks: int) -> DataFrame:
+    """task, piece, and the smallest and largest doc_id that has it, once for every batch of documents."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known: dict[bytes, int] = {}
+            task, number, owner = [], [], []
+            for doc_id, text, wanted in zip(*(batch.column(c) for c in ("doc_id", "text", "keys")), strict=True):
+                data = _bytes(text.as_py())
+                a, b, keys = wanted_stretches(data, _halves(wanted))
+                number += [known.setdefault(data[i:j], len(known))
+                           for i, j in zip(a.tolist(), (b + LENGTH).tolist(), strict=True)]
+                task.append((keys * _A >> np.uint64(32)) % np.uint64(tasks))
+                owner.append(np.full(len(a), doc_id.as_py()))
+            if known:
+                owners, numbers = np.concatenate(owner), np.array(number)
+                tasks_of, low, high = (np.empty(len(known), dtype=np.int64) for _ in range(3))
+                tasks_of[numbers] = np.concatenate(task)
+                low[:], high[:] = LAST, -LAST
+                np.minimum.at(low, numbers, owners)
+                np.maximum.at(high, numbers, owners)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(tasks_of), pa.array(known.keys(), pa.binary()), pa.array(low), pa.array(high)],
+                    ["task", "piece", "owner", "latest"])
+    return docs.select("doc_id", "text", "keys").mapInArrow(cut, "task long, piece binary, owner long, latest long")
+
+
+def places(docs: DataFrame) -> DataFrame:
+    """row_key, doc_id, first (window) and piece_id of every stretch with a shared key."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row_key, doc_id, text, wanted in zip(*(batch.column(c) for c in ("row_key", "doc_id", "text", "keys")),
                                                      strict=True):
                 data = _bytes(text.as_py())
-                own = window_keys(data)
-                a, b = stretches(own)
-                mine = wanted.values.to_numpy(zero_copy_only=False).view(np.uint32)
-                use = np.isin(own[a].astype(np.uint32), mine)
-                a, b = a[use], b[use]
+                a, b, _ = wanted_stretches(data, _halves(wanted))
                 if len(a):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(a), row_key.as_py())), pa.array(np.full(len(a), doc_id.as_py())),
-                         pa.array(a.astype(np.int32)), pa.array(own[a].view(np.int64)),
-                         pa.array([data[i:j + LENGTH] for i, j in zip(a, b, strict=True)], pa.binary())],
-                        ["row_key", "doc_id", "first", "key", "piece"])
-    return docs.join(keys, "doc_id").select("row_key", "doc_id", "text", "keys").mapInArrow(
-        cut, "row_key long, doc_id long, first int, key long, piece binary")
+                        [pa.array([row_key.as_py()]), pa.array([doc_id.as_py()]), pa.array([a.astype(np.int32)]),
+                         pa.array([[data[i:j] for i, j in zip(a.tolist(), (b + LENGTH).tolist(), strict=True)]],
+                                  pa.list_(pa.binary()))], ["row_key", "doc_id", "firsts", "pieces"])
+    packed = docs.select("row_key", "doc_id", "text", "keys").mapInArrow(
+        cut, "row_key long, doc_id long, firsts array<int>, pieces array<binary>")
+    return packed.select("row_key", "doc_id", F.explode(F.arrays_zip("firsts", "pieces")).alias("s")).select(
+        "row_key", "doc_id", F.col("s.firsts").alias("first"), F.xxhash64("s.pieces").alias("piece_id"))
 
 
 def suffix_array(codes: np.ndarray, depth: int = LENGTH) -> np.ndarray:
@@ -222,22 +256,22 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """row_key and the byte spans (start, end) that earlier documents hold.  Needs row_key, doc_id, text."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     keys = cut_lineage(shared_keys(docs, total))
-    if (keys.agg(F.sum(F.size("keys") + 8)).first()[0] or 0) <= MAX_BROADCAST_ENTRIES:
-        keys = F.broadcast(keys)
-    places = cut_stretches(docs, keys).withColumn("piece_id", F.xxhash64("piece"))
-    pieces = cut_lineage(places.groupBy("key", "piece_id", "piece").agg(F.min("doc_id").alias("owner")))
-    size = pieces.agg(F.sum(F.octet_length("piece"))).first()[0] or 0
-    tasks = 1 + size // TASK_BYTES
+    n_docs, n_keys = keys.agg(F.count("*"), F.coalesce(F.sum(F.size("keys")), F.lit(0))).first()
+    sharing = docs.join(F.broadcast(keys) if n_keys + 8 * n_docs <= MAX_BROADCAST_ENTRIES else keys, "doc_id")
+    pieces = distinct_pieces(sharing, 1 + n_keys * PIECE_BYTES // TASK_BYTES)
 
     def compared(rows: pd.DataFrame) -> pd.DataFrame:
+        once = rows.groupby("piece_id", as_index=False).agg({"piece": "first", "owner": "min", "latest": "max"})
         found = []
-        for piece_id, first in zip(rows.piece_id, first_owners(list(rows.piece), rows.owner.to_numpy()), strict=True):
+        for piece_id, latest, first in zip(once.piece_id, once.latest, first_owners(list(once.piece), once.owner.to_numpy()),
+                                           strict=True):
             cuts = np.concatenate([[0], np.flatnonzero(first[1:] != first[:-1]) + 1, [len(first)]])
-            found += [(piece_id, int(a), int(b), int(first[a])) for a, b in zip(cuts, cuts[1:], strict=False)]
+            found += [(piece_id, int(a), int(b), int(first[a])) for a, b in zip(cuts, cuts[1:], strict=False)
+                      if first[a] < latest]
         return pd.DataFrame(found, columns=["piece_id", "low", "high", "owner"])
-    owners = pieces.groupBy(F.pmod(F.xxhash64("key"), F.lit(tasks)).alias("task")).applyInPandas(
+    owners = pieces.withColumn("piece_id", F.xxhash64("piece")).groupBy("task").applyInPandas(
         compared, "piece_id long, low int, high int, owner long")
-    repeats = places.drop("piece", "key").join(owners, "piece_id").where(F.col("owner") < F.col("doc_id"))
+    repeats = places(sharing).join(owners, "piece_id").where(F.col("owner") < F.col("doc_id"))
     span = F.struct((F.col("first") + F.col("low")).alias("start"), (F.col("first") + F.col("high") + LENGTH - 1).alias("end"))
     return repeats.groupBy("row_key").agg(F.collect_list(span).alias("spans"))
 
