@@ -143,29 +143,30 @@ def _halves(keys: pa.Scalar) -> np.ndarray:
 
 
 def distinct_pieces(docs: DataFrame, tasks: int) -> DataFrame:
-    """task, piece, and the smallest and largest doc_id that has it, once for every batch of documents."""
+    """task, key, piece, and the smallest and largest doc_id that has it, once for every batch of documents."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             known: dict[bytes, int] = {}
-            task, number, owner = [], [], []
+            task, key, number, owner = [], [], [], []
             for doc_id, text, wanted in zip(*(batch.column(c) for c in ("doc_id", "text", "keys")), strict=True):
                 data = _bytes(text.as_py())
                 a, b, keys = wanted_stretches(data, _halves(wanted))
                 number += [known.setdefault(data[i:j], len(known))
                            for i, j in zip(a.tolist(), (b + LENGTH).tolist(), strict=True)]
+                key.append(keys)
                 task.append((keys * _A >> np.uint64(32)) % np.uint64(tasks))
                 owner.append(np.full(len(a), doc_id.as_py()))
             if known:
                 owners, numbers = np.concatenate(owner), np.array(number)
-                tasks_of, low, high = (np.empty(len(known), dtype=np.int64) for _ in range(3))
-                tasks_of[numbers] = np.concatenate(task)
+                tasks_of, keys_of, low, high = (np.empty(len(known), dtype=np.int64) for _ in range(4))
+                tasks_of[numbers], keys_of[numbers] = np.concatenate(task), np.concatenate(key).view(np.int64)
                 low[:], high[:] = LAST, -LAST
                 np.minimum.at(low, numbers, owners)
                 np.maximum.at(high, numbers, owners)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(tasks_of), pa.array(known.keys(), pa.binary()), pa.array(low), pa.array(high)],
-                    ["task", "piece", "owner", "latest"])
-    return docs.select("doc_id", "text", "keys").mapInArrow(cut, "task long, piece binary, owner long, latest long")
+                    [pa.array(tasks_of), pa.array(keys_of), pa.array(known.keys(), pa.binary()), pa.array(low), pa.array(high)],
+                    ["task", "key", "piece", "owner", "latest"])
+    return docs.select("doc_id", "text", "keys").mapInArrow(cut, "task long, key long, piece binary, owner long, latest long")
 
 
 def places(docs: DataFrame) -> DataFrame:
@@ -187,6 +188,12 @@ def places(docs: DataFrame) -> DataFrame:
         "row_key", "doc_id", F.col("s.firsts").alias("first"), F.xxhash64("s.pieces").alias("piece_id"))
 
 
+def strings(codes: np.ndarray, length: int) -> np.ndarray:
+    """The string of ``length`` bytes from every position (zeros follow the end)."""
+    padded = np.concatenate([codes, np.zeros(length, dtype=np.uint8)])
+    return np.ndarray((len(codes),), dtype=f"S{length}", buffer=padded, strides=(1,))
+
+
 def suffix_array(codes: np.ndarray, depth: int = LENGTH) -> np.ndarray:
     """Positions ordered by their suffixes, compared to ``depth`` bytes at least (two-stage sorting)."""
     n = len(codes)
@@ -195,9 +202,7 @@ def suffix_array(codes: np.ndarray, depth: int = LENGTH) -> np.ndarray:
     rises = np.append(codes[change[:-1] + 1] > codes[change[:-1]], False)
     small = np.repeat(rises, np.diff(np.concatenate([[-1], change])))
     direct = np.flatnonzero(small)
-    padded = np.concatenate([codes, np.zeros(depth + 16, dtype=np.uint8)])
-    words = _words(padded)
-    direct = direct[np.lexsort([words[direct + k] for k in range(8 * (depth // 8), -1, -8)])]
+    direct = direct[np.argsort(strings(codes, depth)[direct])]
 
     starts = np.searchsorted(codes[direct], np.arange(257))  # direct is ordered by first byte
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
@@ -226,11 +231,8 @@ def suffix_array(codes: np.ndarray, depth: int = LENGTH) -> np.ndarray:
 
 def common_prefix_reaches(codes: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
     """Whether each suffix shares ``length`` bytes with the one before it in the suffix array."""
-    words = _words(np.concatenate([codes, np.zeros(length + 16, dtype=np.uint8)]))
-    offsets = [*range(0, length - 7, 8), length - 8]
-    same = np.ones(len(order) - 1, dtype=bool)
-    for k in offsets:
-        same &= words[order[1:] + k] == words[order[:-1] + k]
+    ordered = strings(codes, length)[order]
+    same = ordered[1:] == ordered[:-1]
     return np.concatenate([[False], same])
 
 
@@ -261,13 +263,19 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     pieces = distinct_pieces(sharing, 1 + n_keys * PIECE_BYTES // TASK_BYTES)
 
     def compared(rows: pd.DataFrame) -> pd.DataFrame:
-        once = rows.groupby("piece_id", as_index=False).agg({"piece": "first", "owner": "min", "latest": "max"})
-        found = []
-        for piece_id, latest, first in zip(once.piece_id, once.latest, first_owners(list(once.piece), once.owner.to_numpy()),
-                                           strict=True):
-            cuts = np.concatenate([[0], np.flatnonzero(first[1:] != first[:-1]) + 1, [len(first)]])
-            found += [(piece_id, int(a), int(b), int(first[a])) for a, b in zip(cuts, cuts[1:], strict=False)
-                      if first[a] < latest]
+        once = rows.groupby("piece_id", as_index=False).agg({"key": "first", "piece": "first", "owner": "min", "latest": "max"})
+        # All copies of a key's only stretch are whole, so its first owner has every string in it.
+        several = once.key.duplicated(keep=False)
+        whole = once[~several & (once.owner < once.latest)]
+        found = list(zip(whole.piece_id, np.zeros(len(whole), dtype=int), whole.piece.map(len) - LENGTH + 1, whole.owner,
+                         strict=True))
+        mixed = once[several]
+        if len(mixed):
+            firsts = first_owners(list(mixed.piece), mixed.owner.to_numpy())
+            for piece_id, latest, first in zip(mixed.piece_id, mixed.latest, firsts, strict=True):
+                cuts = np.concatenate([[0], np.flatnonzero(first[1:] != first[:-1]) + 1, [len(first)]])
+                found += [(piece_id, int(a), int(b), int(first[a])) for a, b in zip(cuts, cuts[1:], strict=False)
+                          if first[a] < latest]
         return pd.DataFrame(found, columns=["piece_id", "low", "high", "owner"])
     owners = pieces.withColumn("piece_id", F.xxhash64("piece")).groupBy("task").applyInPandas(
         compared, "piece_id long, low int, high int, owner long")
