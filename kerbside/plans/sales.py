@@ -143,8 +143,11 @@ def menu_item_margin(t: Tables) -> DataFrame:
 
 
 def franchise_sales(t: Tables) -> DataFrame:
-    lines = order_lines(t)
-    return lines.groupBy("franchise_id", "franchise_flag").agg(
+    """Sales, orders and trucks per franchisee; lines are reduced to one row per order first."""
+    group = ["franchise_id", "franchise_flag"]
+    orders = order_lines(t).groupBy(*group, "franchisee_first_name", "franchisee_last_name", "truck_id", "order_id").agg(
+        F.sum("price").alias("price"))
+    return orders.groupBy(*group).agg(
         F.min("franchisee_first_name").alias("franchisee_first_name"),
         F.min("franchisee_last_name").alias("franchisee_last_name"),
         _sum0("price").cast("decimal(38,4)").alias("sales"),
@@ -165,9 +168,11 @@ def member_share_of_sales(t: Tables) -> DataFrame:
 
 
 def truck_utilization(t: Tables) -> DataFrame:
-    lines = order_lines(t)
-    agg = lines.groupBy("truck_id").agg(
-        F.countDistinct(to_day(F.col("order_ts"))).alias("active_days"),
+    """Active days, orders and sales per truck; lines are reduced to one row per order first."""
+    orders = order_lines(t).groupBy("truck_id", to_day(F.col("order_ts")).alias("day"), "order_id").agg(
+        F.sum("price").alias("price"))
+    agg = orders.groupBy("truck_id").agg(
+        F.countDistinct("day").alias("active_days"),
         F.countDistinct("order_id").alias("orders"),
         _sum0("price").cast("decimal(38,4)").alias("sales"))
     return agg.withColumn(
@@ -191,23 +196,18 @@ def ev_fleet_sales(t: Tables) -> DataFrame:
 def month_over_month_city_sales(t: Tables) -> DataFrame:
     """Monthly sales per city over its full month range, with the change from the prior month."""
     lines = order_lines(t)
-    monthly = lines.groupBy(
-        F.col("country").alias("s_country"), F.col("primary_city").alias("s_city"),
-        F.trunc(F.col("order_ts").cast("date"), "month").alias("s_month")).agg(
+    monthly = lines.filter(F.col("order_ts").isNotNull()).groupBy(
+        "country", "primary_city", F.trunc(F.col("order_ts").cast("date"), "month").alias("sold")).agg(
         F.sum("price").alias("sales_raw"))
-    span = monthly.groupBy("s_country", "s_city").agg(
-        F.min("s_month").alias("lo"), F.max("s_month").alias("hi"))
-    months = span.select(
-        F.col("s_country").alias("country"), F.col("s_city").alias("primary_city"),
-        F.explode(F.sequence("lo", "hi", F.expr("interval 1 month"))).alias("m"))
-    x = months.join(
-        monthly, F.col("country").eqNullSafe(F.col("s_country"))
-        & F.col("primary_city").eqNullSafe(F.col("s_city")) & (F.col("m") == F.col("s_month")),
-        "left")
-    w = Window.partitionBy("country", "primary_city").orderBy("m")
-    x = x.select("country", "primary_city", "m",
-                 F.zeroifnull(F.col("sales_raw")).cast("decimal(38,4)").alias("sales"))
-    x = x.withColumn("prev_sales", F.lag("sales").over(w))
+    w = Window.partitionBy("country", "primary_city")
+    # Each month with sales also stands for the empty months up to the next one.
+    last = F.coalesce(F.add_months(F.lead("sold").over(w.orderBy("sold")), -1), F.col("sold"))
+    x = monthly.withColumn("last", last).select(
+        "country", "primary_city", "sold", "sales_raw",
+        F.explode(F.sequence("sold", "last", F.expr("interval 1 month"))).alias("m"))
+    sales = F.zeroifnull(F.when(F.col("m") == F.col("sold"), F.col("sales_raw")))
+    x = x.select("country", "primary_city", "m", sales.cast("decimal(38,4)").alias("sales"))
+    x = x.withColumn("prev_sales", F.lag("sales").over(w.orderBy("m")))
     change = F.when(F.col("prev_sales") != 0,
                     (F.col("sales").cast("double") - F.col("prev_sales").cast("double"))
                     / F.col("prev_sales").cast("double") * 100.0)

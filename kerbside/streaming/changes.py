@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -19,11 +19,11 @@ def table_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     tagged = (old.select(*cols, F.lit(-1).alias("__n"))
               .unionByName(new.select(*cols, F.lit(1).alias("__n"))))
     net = tagged.groupBy(*cols).agg(F.sum("__n").alias("__net")).filter(F.col("__net") != 0)
-    changes = net.select(
-        *cols,
-        F.when(F.col("__net") > 0, F.lit("INSERT")).otherwise(F.lit("DELETE")).alias("action"),
-        F.explode(F.sequence(F.lit(1), F.abs(F.col("__net")))).alias("__copy"))
-    both = (changes.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("__key"))
-            .agg(F.countDistinct("action").alias("__kinds")).filter(F.col("__kinds") == 2))
-    x = changes.join(both, F.col(key) == F.col("__key"), "left")
-    return x.select(*cols, "action", F.col("__key").isNotNull().alias("is_update"))
+    action = F.when(F.col("__net") > 0, F.lit("INSERT")).otherwise(F.lit("DELETE"))
+    # Rows without a key are never updates; their hash spreads them over the tasks.
+    spread = F.when(F.col(key).isNull(), F.xxhash64(*cols))
+    w = Window.partitionBy(F.col(key), spread)
+    both = F.col(key).isNotNull() & (F.min("action").over(w) != F.max("action").over(w))
+    marked = net.withColumn("action", action).withColumn("is_update", both)
+    copies = F.explode(F.sequence(F.lit(1), F.abs(F.col("__net")))).alias("__copy")
+    return marked.select(*cols, "action", "is_update", copies).drop("__copy")

@@ -8,6 +8,8 @@ import io
 import pytest
 
 from kerbside import jobs
+from kerbside.sources.tables import Tables
+from kerbside.streaming.changes import table_changes
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
              "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -72,3 +74,24 @@ def test_defect_counts_shuffle_each_order_table_once(spark, sf0001):
     shuffles = [ln for ln in text.splitlines()
                 if "hashpartitioning(order_id" in ln and "REPARTITION_BY_COL" in ln]
     assert shuffles and all("ENSURE_REQUIREMENTS" not in ln for ln in shuffles)
+
+
+def scans(df, table: str) -> int:
+    return sum(ln.startswith("Location:") and f"/{table}.parquet" in ln for ln in plan_text(df).splitlines())
+
+
+def test_monthly_changes_read_each_order_table_once(spark, sf0001):
+    df = jobs.month_over_month_city_sales(spark, sf0001)
+    assert (scans(df, "order_header"), scans(df, "order_detail")) == (1, 1)
+
+
+def test_row_changes_read_each_state_once(spark, sf0001):
+    header = Tables(spark, sf0001).order_header
+    assert scans(table_changes(header, header.where("order_id > 10"), "order_id"), "order_header") == 2
+
+
+@pytest.mark.parametrize("name", ["franchise_sales", "truck_utilization"])
+def test_distinct_counts_expand_orders_not_lines(spark, sf0001, name):
+    text = plan_text(getattr(jobs, name)(spark, sf0001))
+    below = text[text.index("Expand ("):text.index("Join")]
+    assert "HashAggregate (" in below, "lines are reduced between the joins and the expansion"
