@@ -108,9 +108,9 @@ def validate_raw_orders(t: Tables) -> DataFrame:
     """Counts of each defect kind in the raw order tables; all checks always present.
 
     Each order table is hash-partitioned by ``order_id`` once and reduced to
-    its distinct rows with a copy count.  That one shuffle serves the repeat
-    counts, the set of known order ids and the line-to-order check (both
-    sides already partitioned alike); lookups of trucks, locations, members
+    its distinct rows with a copy count.  That one shuffle serves all counts of
+    the table; the known order ids for the lines come from a second scan that
+    reads only the id column.  Lookups of trucks, locations, members
     and menu items are joins against distinct key sets, and every count is a
     sum of copies, so rows count as stored.
     """
@@ -122,11 +122,7 @@ def validate_raw_orders(t: Tables) -> DataFrame:
     def n(cond):
         return F.zeroifnull(F.sum(F.when(cond, F.col("copies"))))
 
-    repeats = [
-        hv.agg((F.zeroifnull(F.sum("copies")) - F.count(F.lit(1))).alias("violations"))
-        .select(F.lit("header_repeated_rows").alias("check"), "violations"),
-        dv.agg((F.zeroifnull(F.sum("copies")) - F.count(F.lit(1))).alias("violations"))
-        .select(F.lit("detail_repeated_rows").alias("check"), "violations")]
+    repeated = F.zeroifnull(F.sum("copies")) - F.count(F.lit(1))
     truck_ids = broadcast_bounded(t.truck.select(
         F.col("truck_id").alias("k_truck"), F.lit(True).alias("truck_known")).distinct(),
         t.rows("truck"))
@@ -143,6 +139,7 @@ def validate_raw_orders(t: Tables) -> DataFrame:
                                 right_key="k_member")
     good_currency = F.coalesce(F.col("order_currency").rlike("^[A-Z]{3}$"), F.lit(False))
     h_counts = hx.agg(
+        repeated.alias("header_repeated_rows"),
         n(F.col("truck_known").isNull()).alias("header_unknown_truck"),
         n(F.col("location_id").isNull()).alias("header_null_location"),
         n(F.col("location_id").isNotNull() & F.col("loc_known").isNull())
@@ -150,7 +147,7 @@ def validate_raw_orders(t: Tables) -> DataFrame:
         n(F.col("customer_id").isNotNull() & F.col("member_known").isNull())
         .alias("header_unknown_member"),
         n(~good_currency).alias("header_bad_currency"))
-    order_ids = hv.select(F.col("order_id").alias("k_order"),
+    order_ids = h.select(F.col("order_id").alias("k_order"),
                           F.lit(True).alias("order_known")).distinct()
     menu_ids = broadcast_bounded(t.menu.select(
         F.col("menu_item_id").alias("k_item"), F.lit(True).alias("item_known")).distinct(),
@@ -161,14 +158,14 @@ def validate_raw_orders(t: Tables) -> DataFrame:
                 & F.col("quantity").isNotNull()
                 & (F.col("price") != F.col("unit_price") * F.col("quantity")))
     d_counts = dx.agg(
+        repeated.alias("detail_repeated_rows"),
         n(F.col("order_known").isNull()).alias("detail_unknown_order"),
         n(F.col("menu_item_id").isNull()).alias("detail_null_menu_item"),
         n(F.col("menu_item_id").isNotNull() & F.col("item_known").isNull())
         .alias("detail_unknown_menu_item"),
         n(F.col("price").isNull()).alias("detail_null_price"),
         n(mismatch).alias("detail_price_mismatch"))
-    long = (repeats[0].unionByName(repeats[1])
-            .unionByName(h_counts.unpivot([], h_counts.columns, "check", "violations"))
+    long = (h_counts.unpivot([], h_counts.columns, "check", "violations")
             .unionByName(d_counts.unpivot([], d_counts.columns, "check", "violations")))
     return long.select("check", F.col("violations").cast("bigint"))
 

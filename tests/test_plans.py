@@ -69,13 +69,6 @@ def test_month_window_prunes_the_line_scan_by_order_id(spark, sf0001):
                for ln in line_scans)
 
 
-def test_defect_counts_shuffle_each_order_table_once(spark, sf0001):
-    text = plan_text(jobs.validate_raw_orders(spark, sf0001))
-    shuffles = [ln for ln in text.splitlines()
-                if "hashpartitioning(order_id" in ln and "REPARTITION_BY_COL" in ln]
-    assert shuffles and all("ENSURE_REQUIREMENTS" not in ln for ln in shuffles)
-
-
 def scans(df, table: str) -> int:
     return sum(ln.startswith("Location:") and f"/{table}.parquet" in ln for ln in plan_text(df).splitlines())
 
@@ -95,3 +88,9 @@ def test_distinct_counts_expand_orders_not_lines(spark, sf0001, name):
     text = plan_text(getattr(jobs, name)(spark, sf0001))
     below = text[text.index("Expand ("):text.index("Join")]
     assert "HashAggregate (" in below, "lines are reduced between the joins and the expansion"
+
+
+def test_defect_counts_read_whole_order_rows_once(spark, sf0001):
+    df = jobs.validate_raw_orders(spark, sf0001)
+    assert (scans(df, "order_header"), scans(df, "order_detail")) == (2, 1)
+    assert plan_text(df).count("ReadSchema: struct<order_id:bigint>") == 1, "the second header scan reads ids only"
