@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 from zlib import crc32
 
 import numpy as np
@@ -29,8 +30,7 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.text import cut_lineage, read_table
 
-CLASSES = 32
-SLOTS = 32
+CLASSES = SLOTS = 32
 ROWS = 1 << 13
 FREQUENT = 2e-6
 ROUNDS = 2
@@ -38,6 +38,8 @@ STEP = 4096
 RATE = 0.15
 END = b"\n"  # no word holds a line break
 ENDING = 3
+LIMIT = np.float32(80)
+ONES = np.ones(CLASSES, dtype=np.float32)  # summing by a product is faster; there are as many slots as classes
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -73,10 +75,10 @@ class Vocabulary:
                 slot_counts[k, used[k]] = n
         others = totals[:, 0] - slot_counts.sum(1)
         slot_counts[:, 0] = others
-        # Unused slots must keep no probability.
-        self.slot_bias = np.where(slot_counts > 0, np.log(slot_counts + 0.5), -50.0).astype(np.float32)
-        self.slot_bias[:, 0] = np.log(others + 0.5)
-        self.class_bias = np.log(totals[:, 0] + 0.5).astype(np.float32)
+        # Unused slots keep next to no probability.
+        slot_counts = np.where(slot_counts > 0, slot_counts + 0.5, 1e-20)
+        slot_counts[:, 0] = others + 0.5
+        self.slot_bias, self.class_bias = log_shares(slot_counts), log_shares(totals[:, 0] + 0.5)
         # Seen words of a class without a slot, and one more for all unseen ones, share its other slot.
         self.other_mass = np.log10(others + 0.5 * (totals[:, 1] - used + 1))
 
@@ -92,11 +94,11 @@ class Texts:
         flat = [w for t in texts for w in t]
         self.names = list(set(flat))
         index = dict(zip(self.names, range(len(self.names)), strict=True))
-        self.word = np.fromiter(map(index.__getitem__, flat), dtype=np.int64, count=len(flat))
+        self.word = np.array(list(map(index.__getitem__, flat)), dtype=np.int64)
         self.text = np.repeat(np.arange(len(texts)), list(map(len, texts)))
-        classes = np.fromiter(map(word_class, self.names), dtype=np.int64, count=len(self.names))
-        slots = np.fromiter((vocabulary.slots.get(w, 0) for w in self.names), dtype=np.int64, count=len(self.names))
-        hashes = np.fromiter(map(crc32, self.names), dtype=np.int64, count=len(self.names))
+        classes = np.array([crc32(w[-ENDING:]) for w in self.names], dtype=np.int64) % CLASSES
+        slots = np.array(list(map(vocabulary.slots.get, self.names, repeat(0))), dtype=np.int64)
+        hashes = np.array(list(map(crc32, self.names)), dtype=np.int64)
         self.cls, self.slot = classes[self.word], slots[self.word]
         starts = np.concatenate([[True], self.text[1:] != self.text[:-1]])
         place = np.arange(len(flat)) - np.flatnonzero(starts)[self.text]
@@ -111,9 +113,9 @@ class Texts:
         self.slot_rows = np.stack([(m * 2654435761 >> 7) % ROWS for m in inside], axis=1)
 
 
-def log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+def log_shares(counts: np.ndarray) -> np.ndarray:
+    """Logarithms of positive counts as shares of their row."""
+    return np.log(counts / counts.sum(-1, keepdims=True)).astype(np.float32)
 
 
 class Layer:
@@ -122,15 +124,21 @@ class Layer:
     def __init__(self, weights: np.ndarray) -> None:
         self.weights, self.seen = weights.copy(), np.zeros(ROWS, dtype=np.float32)
 
-    def predict(self, rows: np.ndarray, bias: np.ndarray) -> np.ndarray:
-        total = bias + self.weights[rows[:, 0]]
+    def sums(self, rows: np.ndarray, bias: np.ndarray) -> np.ndarray:
+        """Bias and weights of every outcome, within the range whose exponentials are finite."""
+        total = bias + self.weights.take(rows[:, 0], 0)
         for k in range(1, rows.shape[1]):
-            total += self.weights[rows[:, k]]
-        return log_softmax(total)
+            total += self.weights.take(rows[:, k], 0)
+        return np.clip(total, -LIMIT, LIMIT, out=total)
+
+    def log_probability(self, rows: np.ndarray, bias: np.ndarray, target: np.ndarray) -> np.ndarray:
+        total = self.sums(rows, bias)
+        return total[np.arange(len(target)), target] - np.log(np.exp(total) @ ONES)
 
     def learn(self, rows: np.ndarray, bias: np.ndarray, target: np.ndarray) -> None:
         """One gradient step; a row that many of the tokens share moves by the root of their number."""
-        slope = -np.exp(self.predict(rows, bias))
+        slope = np.exp(self.sums(rows, bias))
+        slope *= (-1 / (slope @ ONES))[:, None]
         slope[np.arange(len(target)), target] += 1
         for k in range(rows.shape[1]):
             row = rows[:, k].astype(np.uint16)  # short keys sort in linear time
@@ -139,7 +147,7 @@ class Layer:
             starts = np.concatenate([[0], np.flatnonzero(row[1:] != row[:-1]) + 1])
             found = row[starts]
             n = np.diff(np.append(starts, len(order))).astype(np.float32)
-            self.weights[found] += RATE * np.add.reduceat(slope[order], starts) / np.sqrt(n)[:, None]
+            self.weights[found] += RATE * np.add.reduceat(slope.take(order, 0), starts) / np.sqrt(n)[:, None]
             self.seen[found] += n
 
 
@@ -159,7 +167,7 @@ def train(docs: DataFrame, vocabulary: Broadcast) -> tuple[np.ndarray, np.ndarra
                     for a in range(0, len(t.word), STEP):
                         s = slice(a, a + STEP)
                         layers[0].learn(t.class_rows[s], v.class_bias, t.cls[s])
-                        layers[1].learn(t.slot_rows[s], v.slot_bias[t.cls[s]], t.slot[s])
+                        layers[1].learn(t.slot_rows[s], v.slot_bias.take(t.cls[s], 0), t.slot[s])
             changes = [np.hstack([(m.weights - w) * m.seen[:, None], m.seen[:, None]])
                        for m, w in zip(layers, start.value, strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array([np.stack(changes).astype(np.float32).tobytes()])], ["change"])
@@ -185,9 +193,8 @@ def score(docs: DataFrame, counts: DataFrame, vocabulary: Broadcast, weights: tu
                 model = np.zeros(len(t.word))
                 for a in range(0, len(t.word), STEP):
                     s = slice(a, a + STEP)
-                    at = np.arange(len(t.word[s]))
-                    model[s] = layers[0].predict(t.class_rows[s], v.class_bias)[at, t.cls[s]]
-                    model[s] += layers[1].predict(t.slot_rows[s], v.slot_bias[t.cls[s]])[at, t.slot[s]]
+                    model[s] = layers[0].log_probability(t.class_rows[s], v.class_bias, t.cls[s])
+                    model[s] += layers[1].log_probability(t.slot_rows[s], v.slot_bias.take(t.cls[s], 0), t.slot[s])
                 model = model / np.log(10) - np.where(t.slot == 0, v.other_mass[t.cls], 0)
                 known = np.fromiter((v.counts.get(w, 0) for w in t.names), dtype=np.float64, count=len(t.names))[t.word]
                 share = np.where(known > 0, np.log10(known + 0.5), 0)
