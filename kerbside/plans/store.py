@@ -19,6 +19,7 @@ from kerbside.operators.merge import assert_unique_keys, merge_upsert
 from kerbside.operators.rows import asc, desc, top_k
 from kerbside.plans.weather import weather_sales
 from kerbside.schemas import WEATHER_MEASURES, WEATHER_SALES_DDL, WEATHER_SALES_KEY, columns
+from kerbside.session import work_root
 from kerbside.sources.tables import Tables
 
 STORED_COLUMNS = columns(WEATHER_SALES_DDL)
@@ -28,6 +29,14 @@ def _ts(now: dt.datetime):
     return ntz(now)
 
 
+def computed_unique(rows: DataFrame) -> DataFrame:
+    """``rows`` computed once, into the checkpoint folder, and refused if a day's key repeats."""
+    work_root(rows.sparkSession)
+    rows = rows.checkpoint()
+    assert_unique_keys(rows, WEATHER_SALES_KEY)
+    return rows
+
+
 def to_stored(rows: DataFrame, now: dt.datetime) -> DataFrame:
     """Weather-and-sales rows at 2 places, stamped ``now``."""
     return rows.select(
@@ -46,7 +55,7 @@ def merge_weather_sales(target: DataFrame, source: DataFrame, now: dt.datetime,
                         check_keys: bool = True) -> DataFrame:
     """Upsert per-day rows: add sales, replace weather, stamp touched rows, insert new days."""
     if check_keys:
-        assert_unique_keys(source, WEATHER_SALES_KEY)
+        source = computed_unique(source)
     matched = {
         "daily_sales": F.round(F.col("t_daily_sales") + F.col("s_daily_sales"), 2),
         "last_updated": _ts(now),
@@ -107,8 +116,7 @@ class WeatherSalesStore:
 
     def seed(self, rows: DataFrame) -> DataFrame:
         """Replace the table by ``rows`` as version 0."""
-        assert_unique_keys(rows, WEATHER_SALES_KEY)
-        self.write(rows, 0)
+        self.write(computed_unique(rows), 0)
         return self.read(0)
 
 

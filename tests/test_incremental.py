@@ -70,6 +70,20 @@ def test_merge_rejects_repeated_source_keys(spark):
         store.merge_weather_sales(target, source, T1)
 
 
+def test_seed_and_merge_compute_their_rows_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+    rows = stored(spark, [ws_row("2022-02-01", "Porto Vel", "100.00")])
+    rows = rows.mapInArrow(counted, rows.schema)
+    ws = store.WeatherSalesStore(spark, str(tmp_path / "ws"))
+    assert ws.seed(rows).count() == 1 and seen.value == 1
+    assert store.merge_weather_sales(ws.read(), rows, T1).count() == 1 and seen.value == 2
+
+
 def test_store_versions_make_replays_idempotent(spark):
     ws = store.WeatherSalesStore(spark, tempfile.mkdtemp(prefix="ws-", dir="/tmp"))
     ws.seed(stored(spark, [ws_row("2022-02-01", "Porto Vel", "100.00")]))
