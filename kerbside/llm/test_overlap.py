@@ -1,28 +1,30 @@
 """Find benchmark passages in training documents, word substitutions included.
 
 Spaced seeds: a fixed mask selects some positions of a short run of words and ignores the rest, so
-its hash still agrees when an ignored word was replaced.  Every run of the benchmark items is
-indexed under every mask; documents are probed at every ``STRIDE``-th word, which finds the same
-passages because the items' side holds all positions.  A hit fixes how item and document line up,
-and the words around it are then compared one by one: a passage counts when, in some stretch of
-``STRETCH`` item words (the whole item if shorter), at least ``SHARE`` of the words agree.
-
-Words are compared without case and punctuation.  Null and blank texts overlap with nothing.
-Items shorter than a mask (``SPAN`` words) are too short to tell from chance and are never reported.
+its hash still agrees when an ignored word was replaced.  Items and documents are hashed under every
+mask at every word.  A hit fixes how item and document line up, and the words around it are then
+compared one by one: a passage counts when, in some stretch of ``STRETCH`` item words (the whole item
+if shorter), at least ``SHARE`` of the words agree.  The masks miss no such passage: wherever the
+other words stand, one mask fits between them.
+
+Items of fewer than ``SHORT`` words count only where all their words agree; their hash covers the
+whole item.  Words are compared without case and punctuation.  Null and blank texts overlap with
+nothing.
 Only built-in functions run.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm.text import let, read_table
 
 # 1: the word at this position is hashed, 0: it may differ.
-MASKS = ("1110010011", "1101001101", "1010111001", "1011001011")
-SPAN = len(MASKS[0])
-STRIDE = 4
+MASKS = ("11101", "100111")
+SHORT = 9
 STRETCH = 16
 SHARE = 0.75
 # Seeds (24 bytes each) up to this number are sent to every task; beyond it both sides are shuffled.
@@ -34,15 +36,14 @@ def plain_words(text: Column) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), "[^\\p{L}\\p{N}]+"), lambda w: w != "")
 
 
-def seeds(tokens: Column, stride: int) -> Column:
-    """(at, seed) for each mask at every ``stride``-th position where a whole mask fits."""
-    def at_positions(w: Column) -> Column:
-        starts = F.when(F.size(w) >= SPAN, F.sequence(F.lit(0), F.size(w) - SPAN, F.lit(stride))).otherwise(
+def seeds(tokens: Column, masks: Sequence[str]) -> Column:
+    """(at, seed) for each mask at every position where it fits."""
+    def under(w: Column, mask: str) -> Column:
+        starts = F.when(F.size(w) >= len(mask), F.sequence(F.lit(0), F.size(w) - len(mask))).otherwise(
             F.array().cast("array<int>"))
-        hashed = lambda i, k: F.xxhash64(F.lit(k), *(F.get(w, i + p) for p in range(SPAN) if MASKS[k][p] == "1"))
-        return F.flatten(F.transform(starts, lambda i: F.array(
-            *(F.struct(i.alias("at"), hashed(i, k).alias("seed")) for k in range(len(MASKS))))))
-    return let(tokens, at_positions)
+        return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(
+            F.lit(mask), *(F.get(w, i + p) for p, used in enumerate(mask) if used == "1")).alias("seed")))
+    return let(tokens, lambda w: F.concat(*(under(w, mask) for mask in masks)))
 
 
 def overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -54,14 +55,21 @@ def overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
     """
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", "text")
     item_words = items.select("item_id", plain_words(F.col("text")).alias("item_words")).where(
-        F.size("item_words") >= SPAN)
-    index = item_words.select("item_id", F.explode(seeds(F.col("item_words"), 1)).alias("s")).select(
-        "item_id", F.col("s.at").alias("item_at"), F.col("s.seed").alias("seed"))
+        F.size("item_words") > 0)
+    length = F.size("item_words")
+    whole = {r.n: "1" * r.n for r in item_words.where(length < SHORT).select(length.alias("n")).distinct().collect()}
+    own = F.when(length >= SHORT, seeds(F.col("item_words"), MASKS))
+    for n, mask in whole.items():
+        own = own.when(length == n, seeds(F.col("item_words"), [mask]))
+    index = item_words.select("item_id", (length < SHORT).alias("short"), F.explode(own).alias("s")).select(
+        "item_id", "short", F.col("s.at").alias("item_at"), F.col("s.seed").alias("seed"))
     if index.count() <= MAX_BROADCAST_SEEDS:
         index = F.broadcast(index)
-    probes = keyed.select("row_key", F.explode(seeds(plain_words(F.col("text")), STRIDE)).alias("s"))
-    hits = probes.select("row_key", F.col("s.at").alias("at"), F.col("s.seed").alias("seed")).join(
-        index, "seed").select("row_key", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+    probes = keyed.select("row_key", F.explode(seeds(plain_words(F.col("text")), [*MASKS, *whole.values()])).alias("s"))
+    shift = F.col("at") - F.col("item_at")
+    # All places of a short item agree alike, so the last one stands for them.
+    hits = probes.select("row_key", F.col("s.at").alias("at"), F.col("s.seed").alias("seed")).join(index, "seed").groupBy(
+        "row_key", "item_id", F.when(~F.col("short"), shift).alias("line_up")).agg(F.max(shift).alias("shift")).drop("line_up")
 
     # Only documents with a hit are read again; their words are compared with the item's.
     pairs = keyed.join(hits, "row_key").join(item_words, "item_id").withColumn(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import re
 from collections import Counter
 
@@ -71,6 +72,24 @@ def test_overlaps_survive_substitutions(spark):
     assert Counter(r.doc_id for r in clean.collect()) == Counter([1, 2, 3, 4, 5, 5, None, 7, 22])
 
 
+def test_masks_fit_between_any_replaced_words():
+    for length in range(test_overlap.SHORT, test_overlap.STRETCH + 1):
+        replaced = length - math.ceil(test_overlap.SHARE * length)
+        fits = [{i + p for p, used in enumerate(m) if used == "1"} for m in test_overlap.MASKS for i in range(length - len(m) + 1)]
+        assert all(any(f.isdisjoint(gone) for f in fits) for gone in itertools.combinations(range(length), replaced))
+
+
+def test_overlaps_with_every_fourth_word_replaced_and_short_items(spark):
+    item, short = prose(52, 40), prose(53, 11)
+    items = spark.createDataFrame([(1, item), (2, short), (3, "Seven, or eight?"), (4, "Zorvath")], "item_id long, text string")
+    rows = [(100 + 4 * before + k, prose(54, before) + " " + " ".join("new" if i % 4 == k else w for i, w in enumerate(item.split())))
+            for before in range(4) for k in range(4)]
+    rows += [(200 + before, f"{prose(55, before)} {short} {prose(56)}") for before in range(4)]
+    rows += [(300, "one seven or eight, seven or eight"), (301, "seven or nine"), (302, "zorvath")]
+    found = {(r.doc_id, r.item_id, r.matched_words) for r in test_overlap.overlaps(odd_docs(spark, *rows), items).collect()}
+    assert found == {(i, 1, 30) for i in range(100, 116)} | {(i, 2, 11) for i in range(200, 204)} | {(300, 3, 3), (302, 4, 1)}
+
+
 def test_bucket_bounds_are_optimal():
     rng = np.random.default_rng(1)
     for _ in range(100):
