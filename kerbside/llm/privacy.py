@@ -6,7 +6,8 @@ wherever it occurs.  The corpus tells which: a term discloses an entity when at
 all its occurrences lie within ``REACH`` words of that entity, in ``SUPPORT`` or more different
 contexts (copies of a passage are one context).  In information terms, the pointwise mutual
 information of term and entity then comes within log2(1 / SHARE) bits of the entity's whole
-information.  Such terms are marked where they stand near the entity, and redacted with it.
+information.  Such terms are marked and redacted wherever they occur: alone, they still lead to the
+entity.
 
 Null and empty texts hold nothing.  Positions count code points, ends are exclusive.
 """
@@ -108,11 +109,17 @@ def scan(docs: DataFrame) -> DataFrame:
         "doc_id", F.col("doc_id").cast("long"))
 
 
-def occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """How often each of ``terms`` (column term) occurs in all texts: term, total."""
+def term_hashes(terms: DataFrame) -> np.ndarray:
+    """Which hashes the words in column term have."""
     hashed = terms.select(F.pmod(F.crc32("term"), F.lit(HASHES)).cast("int").alias("h")).distinct()
     wanted = np.zeros(HASHES, dtype=bool)
     wanted[[r.h for r in hashed.collect()]] = True
+    return wanted
+
+
+def occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """How often each of ``terms`` (column term) occurs in all texts: term, total."""
+    wanted = term_hashes(terms)
     if not wanted.any():
         return terms.select("term", F.lit(0).cast("long").alias("total"))
     shared = docs.sparkSession.sparkContext.broadcast(wanted)
@@ -133,15 +140,45 @@ def occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return counts.groupBy("term").agg(F.sum("n").alias("total")).join(terms.select("term").distinct(), "term")
 
 
+def places(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """row_key, start and end of every word of the texts that is one of ``terms`` (column term, distinct)."""
+    shared = docs.sparkSession.sparkContext.broadcast(term_hashes(terms))
+
+    def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = lambda term: shared.value[crc32(term.encode("utf-8", "replace")) % HASHES]
+        for batch in batches:
+            found = []
+            for row_key, text in zip(batch.column("row_key").to_pylist(), batch.column("text").to_pylist(), strict=True):
+                distinct = {w.decode("utf-8", "replace") for w in set((text or "").encode("utf-8", "replace").split())}
+                hits = {w for w in distinct if wanted(w.strip(PUNCTUATION).lower())}
+                spans = personal_spans(text) if hits else []
+                for match in re.finditer(r"[^ \t-\r]+", text) if hits else ():
+                    term = match.group().strip(PUNCTUATION)
+                    if term and match.group() in hits:
+                        start = match.start() + match.group().index(term)
+                        end = start + len(term)
+                        if not any(a < end and start < b for a, _, b in spans):
+                            found.append((row_key, term.lower(), start, end))
+            columns = zip(*found, strict=True) if found else [()] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+                columns, (pa.int64(), pa.string(), pa.int32(), pa.int32()), strict=True)], ["row_key", "term", "start", "end"])
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "text")
+    return keyed.mapInArrow(searched, "row_key long, term string, start int, end int").join(terms, "term").drop("term")
+
+
 def disclosing_spans(docs: DataFrame, scanned: DataFrame) -> DataFrame:
-    """row_key and the spans of terms that disclose an entity beside them."""
+    """row_key and the spans of all occurrences of terms that disclose an entity."""
     near = scanned.select("row_key", F.explode("terms").alias("t")).select("row_key", "t.*")
     by_context = near.groupBy("entity", "term", "context").agg(F.count("*").alias("n"))
     candidates = cut_lineage(by_context.groupBy("entity", "term").agg(
         F.sum("n").alias("near"), F.count("*").alias("contexts")).where(F.col("contexts") >= SUPPORT))
-    disclosing = candidates.join(occurrences(docs, candidates), "term").where(
-        F.col("near") >= SHARE * F.col("total")).select("entity", "term")
-    return near.join(disclosing, ["entity", "term"]).groupBy("row_key").agg(F.collect_set(
+    disclosing = cut_lineage(candidates.join(occurrences(docs, candidates), "term").where(
+        F.col("near") >= SHARE * F.col("total")).select("term").distinct())
+    # Terms written together with an entity, as in name<address>, are words of their own only in ``near``.
+    marked = near.join(disclosing, "term").select("row_key", "start", "end")
+    if not disclosing.isEmpty():
+        marked = marked.unionByName(places(docs, disclosing))
+    return marked.groupBy("row_key").agg(F.collect_set(
         F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end")).alias("term_spans"))
 
 

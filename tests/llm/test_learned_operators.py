@@ -119,3 +119,16 @@ def test_personal_data_and_disclosing_terms(spark):
     by_id = {r.doc_id: r for r in clean.collect()}
     assert "[TERM] [EMAIL]" in by_id[42].text and by_id[42].n_chars == len(by_id[42].text)
     assert by_id[2].text is None and by_id[1].text == prose(1)
+
+
+def test_disclosing_terms_are_marked_away_from_their_entity_too(spark):
+    # A made-up name and made-up addresses.
+    mail = "kim.example@mail.example"
+    beside = [(40 + k, f"{prose(k, 20)} Zorvath {mail} {prose(k + 50, 20)}") for k in range(6)]
+    alone = [(50 + k, f"é {prose(k + 20, 20)} (ZORVATH), {prose(k + 70, 20)}") for k in range(4)]
+    docs = odd_docs(spark, *beside, *alone, (60, "Zorvath<other@mail.example>"))
+    texts = dict(beside + alone)
+    found = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans] for r in privacy.find(docs).collect() if r.doc_id in texts}
+    assert found == {i: ["Zorvath", mail] for i, _ in beside} | {i: ["ZORVATH"] for i, _ in alone}
+    clean = {r.doc_id: r.text for r in privacy.redact(docs).collect()}
+    assert clean[60] == "[TERM]<[EMAIL]>" and not any("zorvath" in (t or "").lower() for t in clean.values())
