@@ -90,7 +90,7 @@ class Blocks(HTMLParser):
         own = {tag} if tag in BLOCK_TAGS else set()
         for key, value in attrs:
             if key in ("class", "id", "role") and value:
-                own.update(w.lower() for w in re.findall("[A-Z]?[a-z]+|[A-Z]+", value)[:12])
+                own.update(w.lower() for w in re.findall("[A-Z]?[a-z]+|[A-Z]+", value))
         self.open.append((tag, names | own if own else names))
         self.hidden += tag in HIDDEN_TAGS
         self.links += tag == "a"

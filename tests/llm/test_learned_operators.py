@@ -78,6 +78,16 @@ def test_article_text_without_surroundings():
     assert html_text.main_text(None, model) == html_text.main_text("<p", model) == ""
 
 
+def test_names_after_many_utility_classes_count():
+    model = html_text.train([PAGE.format(*(prose(90 + 3 * k + j, 12 * j + 4) for j in range(3))) for k in range(200)])
+    utility = "mt-8 px-4 py-6 bg-gray-50 rounded-lg border border-gray-200 text-sm"
+    comments = f"<div class='{utility} comments'><p>{prose(8, 20)}.</p></div>"
+    text = [prose(5, 6), prose(6, 30), prose(7, 40)]
+    assert "comments" in html_text.leaf_blocks(comments)[0][1]
+    page = PAGE.replace("</article>", comments + "</article>").format(*text)
+    assert html_text.main_text(page, model) == f"{text[0]}\n\n{text[1]}.\n\n{text[2]} & more."
+
+
 def test_kernel_scores_separate_held_out_rows(spark):
     junk = lambda k: " ".join(f"{w}!!" for w in prose(k, 40).upper().split())
     rows = [(k, junk(k) if k % 4 == 0 else prose(k), float(k % 4 != 0)) for k in range(400)]
