@@ -7,7 +7,8 @@ surroundings, and Viterbi decoding keeps the best sequence.
 
 The model learns from pages that mark their article up (``article`` or ``main``).  Most pages on the
 web do not, so each training page is also shown with the containers renamed as sites name them.
-Training uses up to ``TRAINING_PAGES`` pages, those with the smallest hash of their id.
+Training uses up to ``TRAINING_PAGES`` pages, those with the smallest hash of their id.  If no page
+marks its article up, the model learns from ``EXAMPLES``.
 
 Null and empty pages, and pages without any article text, give an empty text.  Tags that are cut off
 at the end of a page are dropped.  Line breaks inside a block are white space.
@@ -49,6 +50,26 @@ OTHER_NAMES = (
     "advertisement sponsored promo cookie consent notice alert popup modal form login search subscribe newsletter signup "
     "comments comment replies disqus share social tags pagination copyright").split()
 
+# Pages in common layouts, with their article marked.
+EXAMPLES = [
+    """<body><div><ul><li><a href=/>Home</a></li><li><a href=/n>News</a></li><li><a href=/c>Contact us</a></li></ul></div>
+    <article><h1>Ferry returns to the north harbour</h1><p>After two years of repairs, the ferry sails again from Monday.
+    Crossings start at six in the morning, and the last boat leaves at ten.</p><p>The town paid for a new engine, which needs
+    a third less fuel. Tickets cost the same as before, said the harbour office.</p><h2>Timetable</h2><p>Boats leave every
+    hour; on Sundays, every two hours.</p></article><div><p><a href=/a>Bridge closed for the weekend</a></p>
+    <p><a href=/b>Ten walks along the coast</a></p></div><div><p>© Harbour News. All rights reserved.</p></div></body>""",
+    """<body><table><tr><td><a href=1>Start</a></td><td><a href=2>Recipes</a></td><td><a href=3>Links</a></td></tr></table>
+    <table><tr><td><main><h1>Bread without kneading</h1><p>Mix the flour, the salt and the yeast in a large bowl, then pour in
+    the water. Stir until no dry flour is left, cover the bowl and wait until the next day.</p><p>Heat the oven with the pot
+    inside. Fold the dough twice, let it rest, and bake it for half an hour with the lid on.</p><p>Let it cool before you cut
+    it.</p></main></td></tr></table><table><tr><td><a href=4>Back</a> | <a href=5>Next page</a></td></tr><tr><td>Visitors:
+    10482</td></tr><tr><td>© the baker</td></tr></table></body>""",
+    """<body><p><a href=/>Index</a> <a href=/m>Map</a></p><article><h2>How the tower clock works</h2><p>A weight of forty
+    kilograms drives the clock. It hangs on a rope, and someone has to wind it up every third day.</p><ul><li>The pendulum
+    swings once in two seconds, in summer a little slower.</li><li>The hands are made of copper, so they do not rust.</li></ul>
+    <p>Visitors can see the works on the first Saturday of each month, if the stairs are dry.</p></article><p>Search</p>
+    <p>Sign in</p><p><a href=/p>Privacy</a></p><p>© Museum society</p></body>"""]
+
 
 class Blocks(HTMLParser):
     """Collects (text, ancestor names, share of linked characters) of a page's leaf blocks."""
@@ -204,9 +225,11 @@ def training_views(html: str, rng: random.Random) -> Iterator[tuple[list[list[in
 
 
 def train(pages: list[str]) -> PageModel:
-    """Fit the field on pages that mark up their article."""
+    """Fit the field on pages that mark up their article, or on the examples if none does."""
     rng, model = random.Random(5), PageModel()
     views = [v for html in pages for v in training_views(html, rng)]
+    if not views:
+        views = [v for _ in range(TRAINING_PAGES // len(EXAMPLES)) for html in EXAMPLES for v in training_views(html, rng)]
     for epoch in range(EPOCHS):
         rng.shuffle(views)
         for page, labels in views:
@@ -237,6 +260,6 @@ def extract(pages: DataFrame, model: PageModel) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of the whole page table."""
     pages = read_table(spark, tables_dir, "pages")
-    sample = pages.where(F.col("html").rlike("<(article|main)[ >]")).select("page_id", "html").orderBy(
+    sample = pages.where(F.col("html").rlike("(?i)<(article|main)[\\s>]")).select("page_id", "html").orderBy(
         F.xxhash64("page_id"), "page_id").limit(TRAINING_PAGES)
     return extract(pages, train([r.html for r in sample.collect()]))

@@ -88,6 +88,16 @@ def test_names_after_many_utility_classes_count():
     assert html_text.main_text(page, model) == f"{text[0]}\n\n{text[1]}.\n\n{text[2]} & more."
 
 
+def test_article_text_of_tables_without_marked_pages():
+    model = html_text.train([])
+    text = [prose(k, 30) + ", " + prose(k + 5, 12) + "." for k in range(3)]
+    inner = "".join(f"<p>{t}</p>" for t in text)
+    links = "<tr><td><a href=1>Home</a></td><td><a href=2>Guest book</a></td></tr>"
+    old = f"<body><table>{links}</table><table><tr><td>{inner}</td></tr></table><table>{links}<tr><td>© us</td></tr></table></body>"
+    named = f"<body><div class=menu><a href=1>Home</a></div><div class=content>{inner}</div><div class=footer>© us</div></body>"
+    assert html_text.main_text(old, model) == html_text.main_text(named, model) == "\n\n".join(text)
+
+
 def test_kernel_scores_separate_held_out_rows(spark):
     junk = lambda k: " ".join(f"{w}!!" for w in prose(k, 40).upper().split())
     rows = [(k, junk(k) if k % 4 == 0 else prose(k), float(k % 4 != 0)) for k in range(400)]
