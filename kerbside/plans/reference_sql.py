@@ -1,7 +1,9 @@
 """Reference SQL (DuckDB dialect) stating what each dataset returns.
 
 These statements are the plain join-then-group forms of the datasets, over
-tables registered under their own names.  Tests run them in DuckDB and
+tables registered under their own names.  Two further tables hold the library's own joins:
+``line_details`` (order lines with the truck's ``ev_flag`` and the item's ``cost_of_goods_usd``) and
+``served_weather`` (daily weather of served cities).  Tests run them in DuckDB and
 compare with the Spark plans, which reach the same rows by other routes
 (pre-aggregation, null-key spreading, per-day reductions).  Means of
 decimals are rounded exactly with integer arithmetic, since DuckDB averages
@@ -40,50 +42,6 @@ def mean_6dp(x: str) -> str:
 CELSIUS = "ROUND((CAST({x} AS DECIMAL(20,4)) - 32) * CAST(0.555556 AS DECIMAL(6,6)), 4)"
 MILLIMETERS = "ROUND(CAST({x} AS DECIMAL(20,4)) * CAST(25.4 AS DECIMAL(3,1)), 4)"
 
-# Orders with everything that hangs on them, then their lines with the item sold.
-ORDER_LINES = """
-SELECT o.order_id, o.truck_id, o.order_ts, i.order_detail_id, i.line_number, i.truck_brand_name,
-       i.menu_type, o.primary_city, o.region, o.country, o.franchise_flag, o.franchise_id,
-       o.franchisee_first_name, o.franchisee_last_name, o.location_id, c.customer_id,
-       c.first_name, c.last_name, c.e_mail, c.phone_number, c.children_count, c.gender,
-       c.marital_status, i.menu_item_id, i.menu_item_name, i.quantity, i.unit_price, i.price,
-       o.order_amount, o.order_tax_amount, o.order_discount_amount, o.order_total,
-       i.cost_of_goods_usd, o.ev_flag
-FROM (SELECT h.* EXCLUDE (location_id), s.location_id, v.* EXCLUDE (truck_id)
-      FROM order_header h,
-           (SELECT location_id FROM locations) s,
-           (SELECT truck_id, primary_city, region, country, franchise_flag, ev_flag, franchise_id,
-                   owner.first_name AS franchisee_first_name,
-                   owner.last_name AS franchisee_last_name
-            FROM truck INNER JOIN (SELECT franchise_id, first_name, last_name FROM franchise) owner
-              USING (franchise_id)) v
-      WHERE v.truck_id = h.truck_id AND s.location_id::DOUBLE = h.location_id) o
-LEFT JOIN customer_loyalty c USING (customer_id),
-     (SELECT sold.order_id AS of_order, sold.* EXCLUDE (order_id), menu_item_name, menu_type,
-             truck_brand_name, cost_of_goods_usd
-      FROM order_detail sold INNER JOIN menu USING (menu_item_id)) i
-WHERE i.of_order = o.order_id
-"""
-
-OL_COLUMNS = ("order_id, truck_id, order_ts, order_detail_id, line_number, truck_brand_name, "
-              "menu_type, primary_city, region, country, franchise_flag, franchise_id, "
-              "franchisee_first_name, franchisee_last_name, location_id, customer_id, "
-              "first_name, last_name, e_mail, phone_number, children_count, gender, "
-              "marital_status, menu_item_id, menu_item_name, quantity, unit_price, price, "
-              "order_amount, order_tax_amount, order_discount_amount, order_total")
-
-DAILY_WEATHER = """
-SELECT day.*, left(CAST(day.date_valid_std AS VARCHAR), 7) AS yyyy_mm, code.city_name AS city,
-       served.country AS country_desc
-FROM country served, postal_codes code, history_day day
-WHERE (day.postal_code, day.country) = (code.postal_code, code.country)
-  AND (day.country, day.city_name) = (served.iso_country, served.city)
-"""
-
-ORDER_LINES_SQL = f"SELECT {OL_COLUMNS} FROM ({ORDER_LINES}) ol"
-
-ANALYTICS_ORDERS_SQL = f"SELECT CAST(order_ts AS DATE) AS date, {OL_COLUMNS} FROM ({ORDER_LINES}) ol"
-
 # Each version of a member counts the member's orders once per repeated row.
 LOYALTY_METRICS_SQL = """
 WITH bought AS (
@@ -130,18 +88,16 @@ WITH spine AS (
   FROM range({FOCUS['days']}) r(i))
 SELECT s.date, CAST(COALESCE(SUM(ol.price), 0) AS DECIMAL(38,4)) AS daily_sales
 FROM spine s
-LEFT JOIN ({ORDER_LINES}) ol
+LEFT JOIN line_details ol
   ON CAST(ol.order_ts AS DATE) = s.date AND ol.country = '{FOCUS['country']}'
  AND ol.primary_city = '{FOCUS['city']}'
 GROUP BY s.date
 """
 
-DAILY_WEATHER_SQL = DAILY_WEATHER
-
 CITY_DAILY_TEMPERATURE_SQL = f"""
 SELECT country_desc, city_name, date_valid_std,
        {mean_6dp('avg_temperature_air_2m_f')} AS avg_temperature_air_2m_f
-FROM ({DAILY_WEATHER}) w
+FROM served_weather w
 WHERE country_desc = '{FOCUS['country']}' AND city_name = '{FOCUS['city']}'
   AND strftime(date_valid_std, '%Y-%m') = '{FOCUS['month']}'
 GROUP BY country_desc, city_name, date_valid_std
@@ -150,7 +106,7 @@ GROUP BY country_desc, city_name, date_valid_std
 CITY_DAILY_MAX_WIND_SQL = f"""
 SELECT country_desc, city_name, date_valid_std,
        MAX(max_wind_speed_100m_mph) AS max_wind_speed_100m_mph
-FROM ({DAILY_WEATHER}) w
+FROM served_weather w
 WHERE country_desc IN ('{FOCUS['country']}') AND city_name = '{FOCUS['city']}'
   AND year(date_valid_std) = 2022 AND month(date_valid_std) = 2
 GROUP BY country_desc, city_name, date_valid_std
@@ -159,7 +115,7 @@ GROUP BY country_desc, city_name, date_valid_std
 CITY_WIND_HISTORY_SQL = f"""
 SELECT country_desc, city_name, date_valid_std,
        MAX(max_wind_speed_100m_mph) AS max_wind_speed_100m_mph
-FROM ({DAILY_WEATHER}) w
+FROM served_weather w
 WHERE country_desc IN ('{FOCUS['country']}') AND city_name = '{FOCUS['city']}'
 GROUP BY country_desc, city_name, date_valid_std
 """
@@ -179,12 +135,12 @@ def weather_sales_sql(where: str, fanout: bool) -> str:
     celsius = CELSIUS.format(x="avg_temperature_air_2m_f")
     mm = MILLIMETERS.format(x="tot_precipitation_in")
     weather = f"""(SELECT *, {celsius} AS temp_c, {mm} AS precip_mm
-                  FROM ({DAILY_WEATHER}) dw WHERE {where})"""
+                  FROM served_weather dw WHERE {where})"""
     if fanout:
         sales = f"""
   SELECT w.date_valid_std AS date, w.city_name, w.country_desc,
          COALESCE(SUM(ol.price), 0) AS daily_sales
-  FROM {weather} w LEFT JOIN ({ORDER_LINES}) ol
+  FROM {weather} w LEFT JOIN line_details ol
     ON CAST(ol.order_ts AS DATE) = w.date_valid_std AND ol.primary_city = w.city_name
    AND ol.country = w.country_desc
   GROUP BY 1, 2, 3"""
@@ -192,7 +148,7 @@ def weather_sales_sql(where: str, fanout: bool) -> str:
         sales = f"""
   SELECT d.date, d.city_name, d.country_desc, COALESCE(SUM(ol.price), 0) AS daily_sales
   FROM (SELECT DISTINCT date_valid_std AS date, city_name, country_desc FROM {weather} w0) d
-  LEFT JOIN ({ORDER_LINES}) ol
+  LEFT JOIN line_details ol
     ON CAST(ol.order_ts AS DATE) = d.date AND ol.primary_city = d.city_name
    AND ol.country = d.country_desc
   GROUP BY 1, 2, 3"""
@@ -225,7 +181,7 @@ WEATHER_SALES_ALL_CITIES_SQL = weather_sales_sql("TRUE", fanout=False)
 CITY_DAY_SALES = f"""
 SELECT country, primary_city, CAST(order_ts AS DATE) AS date, SUM(price) AS sales,
        COUNT(*) AS lines
-FROM ({ORDER_LINES}) ol GROUP BY 1, 2, 3
+FROM line_details ol GROUP BY 1, 2, 3
 """
 
 CALENDAR = f"""
@@ -237,7 +193,7 @@ FROM (SELECT DISTINCT country, city FROM country) c,
 
 ZERO_SALES_DAYS_SQL = f"""
 SELECT g.country, g.city, g.date FROM ({CALENDAR}) g
-WHERE NOT EXISTS (SELECT 1 FROM ({ORDER_LINES}) ol
+WHERE NOT EXISTS (SELECT 1 FROM line_details ol
                   WHERE ol.country = g.country AND ol.primary_city = g.city
                     AND CAST(ol.order_ts AS DATE) = g.date)
 """
@@ -252,14 +208,14 @@ MONTHLY_CITY_SALES_SQL = f"""
 SELECT country, primary_city, strftime(order_ts, '%Y-%m') AS month,
        CAST(COALESCE(SUM(price), 0) AS DECIMAL(38,4)) AS sales,
        COUNT(DISTINCT order_id) AS orders, COUNT(*) AS lines
-FROM ({ORDER_LINES}) ol GROUP BY 1, 2, 3
+FROM line_details ol GROUP BY 1, 2, 3
 """
 
 BRAND_DAILY_SALES_SQL = f"""
 SELECT truck_brand_name, CAST(order_ts AS DATE) AS date,
        CAST(COALESCE(SUM(price), 0) AS DECIMAL(38,4)) AS sales,
        CAST(COALESCE(SUM(quantity), 0) AS BIGINT) AS units
-FROM ({ORDER_LINES}) ol GROUP BY 1, 2
+FROM line_details ol GROUP BY 1, 2
 """
 
 TOP_MENU_ITEMS_BY_CITY_SQL = f"""
@@ -269,7 +225,7 @@ SELECT country, primary_city, CAST(rank AS INTEGER) AS rank, menu_item_id, menu_
                                ORDER BY revenue DESC, menu_item_id) AS rank
   FROM (SELECT country, primary_city, menu_item_id, MIN(menu_item_name) AS menu_item_name,
                CAST(COALESCE(SUM(price), 0) AS DECIMAL(38,4)) AS revenue
-        FROM ({ORDER_LINES}) ol GROUP BY 1, 2, 3) x) y
+        FROM line_details ol GROUP BY 1, 2, 3) x) y
 WHERE rank <= 10
 """
 
@@ -283,7 +239,7 @@ SELECT menu_item_id,
             - COALESCE(SUM(quantity * cost_of_goods_usd) FILTER (WHERE ok), 0)
             AS DECIMAL(38,4)) AS margin
 FROM (SELECT *, quantity IS NOT NULL AND price IS NOT NULL
-                AND cost_of_goods_usd IS NOT NULL AS ok FROM ({ORDER_LINES}) ol0) ol
+                AND cost_of_goods_usd IS NOT NULL AS ok FROM line_details ol0) ol
 GROUP BY menu_item_id
 """
 
@@ -292,7 +248,7 @@ SELECT franchise_id, franchise_flag, MIN(franchisee_first_name) AS franchisee_fi
        MIN(franchisee_last_name) AS franchisee_last_name,
        CAST(COALESCE(SUM(price), 0) AS DECIMAL(38,4)) AS sales,
        COUNT(DISTINCT order_id) AS orders, COUNT(DISTINCT truck_id) AS trucks
-FROM ({ORDER_LINES}) ol GROUP BY 1, 2
+FROM line_details ol GROUP BY 1, 2
 """
 
 MEMBER_SHARE_OF_SALES_SQL = f"""
@@ -303,7 +259,7 @@ FROM (SELECT country, primary_city, strftime(order_ts, '%Y-%m') AS month,
              CAST(COALESCE(SUM(price), 0) AS DECIMAL(38,4)) AS total_sales,
              CAST(COALESCE(SUM(price) FILTER (WHERE customer_id IS NOT NULL), 0)
                   AS DECIMAL(38,4)) AS member_sales
-      FROM ({ORDER_LINES}) ol GROUP BY 1, 2, 3) x
+      FROM line_details ol GROUP BY 1, 2, 3) x
 """
 
 TRUCK_UTILIZATION_SQL = f"""
@@ -312,14 +268,14 @@ SELECT truck_id, COUNT(DISTINCT CAST(order_ts AS DATE)) AS active_days,
        CAST(COALESCE(SUM(price), 0) AS DECIMAL(38,4)) AS sales,
        CAST(COALESCE(SUM(price), 0) AS DOUBLE)
          / NULLIF(COUNT(DISTINCT CAST(order_ts AS DATE)), 0) AS sales_per_day
-FROM ({ORDER_LINES}) ol GROUP BY 1
+FROM line_details ol GROUP BY 1
 """
 
 EV_FLEET_SALES_SQL = f"""
 SELECT ol.country, ol.primary_city, t.ev_flag, strftime(ol.order_ts, '%Y-%m') AS month,
        CAST(COALESCE(SUM(ol.price), 0) AS DECIMAL(38,4)) AS sales,
        COUNT(DISTINCT ol.truck_id) AS trucks
-FROM (SELECT {OL_COLUMNS} FROM ({ORDER_LINES}) o) ol JOIN truck t ON ol.truck_id = t.truck_id
+FROM (SELECT * EXCLUDE (ev_flag) FROM line_details) ol JOIN truck t ON ol.truck_id = t.truck_id
 GROUP BY 1, 2, 3, 4
 """
 
@@ -329,14 +285,14 @@ SELECT country, primary_city, CAST(rank AS INTEGER) AS rank, location_id, sales
                                ORDER BY sales DESC, location_id) AS rank
   FROM (SELECT country, primary_city, location_id,
                CAST(COALESCE(SUM(price), 0) AS DECIMAL(38,4)) AS sales
-        FROM ({ORDER_LINES}) ol GROUP BY 1, 2, 3) x) y
+        FROM line_details ol GROUP BY 1, 2, 3) x) y
 WHERE rank <= 5
 """
 
 ORDER_SIZE_DISTRIBUTION_SQL = f"""
 SELECT country, primary_city, lines, COUNT(*) AS orders
 FROM (SELECT country, primary_city, order_id, COUNT(DISTINCT order_detail_id) AS lines
-      FROM ({ORDER_LINES}) ol GROUP BY 1, 2, 3) x
+      FROM line_details ol GROUP BY 1, 2, 3) x
 WHERE lines >= 1 GROUP BY 1, 2, 3
 """
 
@@ -358,7 +314,7 @@ FROM (SELECT DISTINCT * FROM order_header WHERE shift_id IS NOT NULL) h GROUP BY
 WEATHER_ROWS_PER_CITY_DAY_SQL = f"""
 SELECT country_desc, city_name, date_valid_std, COUNT(*) AS weather_rows,
        COUNT(DISTINCT (postal_code, country)) AS postal_codes
-FROM ({DAILY_WEATHER}) w GROUP BY 1, 2, 3
+FROM served_weather w GROUP BY 1, 2, 3
 """
 
 CITY_WEATHER_MONTHLY_SQL = f"""
@@ -366,14 +322,14 @@ SELECT country_desc, city_name, yyyy_mm, COUNT(DISTINCT date_valid_std) AS days,
        {mean_2dp('avg_temperature_air_2m_f')} AS avg_temperature_f,
        {mean_2dp('tot_precipitation_in')} AS avg_precipitation_in,
        MAX(max_wind_speed_100m_mph) AS max_wind_mph
-FROM ({DAILY_WEATHER}) w GROUP BY 1, 2, 3
+FROM served_weather w GROUP BY 1, 2, 3
 """
 
 WEATHER_COVERAGE_GAPS_SQL = f"""
 SELECT s.country, s.primary_city, s.date, s.lines,
        CAST(COALESCE(s.sales, 0) AS DECIMAL(38,4)) AS sales
 FROM ({CITY_DAY_SALES}) s
-WHERE NOT EXISTS (SELECT 1 FROM ({DAILY_WEATHER}) w
+WHERE NOT EXISTS (SELECT 1 FROM served_weather w
                   WHERE w.country_desc = s.country AND w.city_name = s.primary_city
                     AND w.date_valid_std = s.date)
 """
@@ -512,7 +468,7 @@ SELECT *, CASE WHEN "Measure" = 'Daily Sales ($ millions)' THEN 'sales' ELSE 'we
 MONTH_OVER_MONTH_CITY_SALES_SQL = f"""
 WITH m AS (SELECT country, primary_city, date_trunc('month', CAST(order_ts AS DATE)) AS mon,
                   SUM(price) AS sales
-           FROM ({ORDER_LINES}) ol GROUP BY 1, 2, 3),
+           FROM line_details ol GROUP BY 1, 2, 3),
      span AS (SELECT country, primary_city, MIN(mon) AS lo, MAX(mon) AS hi FROM m GROUP BY 1, 2),
      grid AS (SELECT country, primary_city,
                      CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS mon
@@ -589,12 +545,9 @@ WHERE order_detail_id >= 10000000
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL, for every dataset that has one."""
     return {
-        "order_lines": ORDER_LINES_SQL,
-        "analytics_orders": ANALYTICS_ORDERS_SQL,
         "loyalty_metrics": LOYALTY_METRICS_SQL,
         "orphan_order_lines": ORPHAN_ORDER_LINES_SQL,
         "city_daily_sales": CITY_DAILY_SALES_SQL,
-        "daily_weather": DAILY_WEATHER_SQL,
         "city_daily_temperature": CITY_DAILY_TEMPERATURE_SQL,
         "city_daily_max_wind": CITY_DAILY_MAX_WIND_SQL,
         "city_wind_history": CITY_WIND_HISTORY_SQL,

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.dates import date_spine, day_range, month_label, parse_day, to_day
+from kerbside.operators.joins import broadcast_bounded
 from kerbside.operators.rows import asc, desc
 from kerbside.plans.harmonized import order_lines
 from kerbside.sources.tables import Tables
@@ -183,12 +184,14 @@ def truck_utilization(t: Tables) -> DataFrame:
 def ev_fleet_sales(t: Tables) -> DataFrame:
     """Monthly sales of electric and fuel trucks per city.
 
-    The flag is read from the truck row each line joined (truck ids are
-    unique), which saves a second join of the line table.
+    Each line counts once for every row of its truck.  Lines are summed per truck and month first, so
+    only those few rows meet the truck table.
     """
-    lines = order_lines(t, extra_truck_columns=("ev_flag",))
-    return lines.groupBy("country", "primary_city", "ev_flag",
-                         month_label(F.col("order_ts")).alias("month")).agg(
+    place = ["country", "primary_city"]
+    sold = order_lines(t).groupBy(*place, "truck_id", month_label(F.col("order_ts")).alias("month")).agg(
+        F.sum("price").alias("price"))
+    flags = broadcast_bounded(t.truck.select("truck_id", "ev_flag"), t.rows("truck"))
+    return sold.join(flags, "truck_id").groupBy(*place, "ev_flag", "month").agg(
         _sum0("price").cast("decimal(38,4)").alias("sales"),
         F.countDistinct("truck_id").alias("trucks"))
 

@@ -33,11 +33,15 @@ def rows_of_spark(df) -> Counter:
     return Counter(tuple(norm(v) for v in r) for r in df.collect())
 
 
-def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], Counter]:
+def duckdb_rows(sql: str, tables_dir: str,
+                derived: dict[str, str] | None = None) -> tuple[list[str], Counter]:
+    """Columns and rows of a statement; ``derived`` names further tables and their Parquet folders."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    for name, path in (derived or {}).items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/*.parquet')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     rows = Counter(tuple(norm(v) for v in r) for r in cur.fetchall())

@@ -192,3 +192,48 @@ def test_day_windows_do_not_depend_on_the_session_zone(spark):
     assert far == utc
     assert [r.daily_sales for r in utc] == [Decimal("4.0000"), Decimal("0.0000"),
                                             Decimal("6.0000")]
+
+
+def test_order_line_columns_worked_out_by_hand(spark):
+    t = small_world(
+        spark,
+        order_header=[header(1, "2022-02-01", customer_id=1, total="9"), header(2, "2022-02-01", truck_id=8),
+                      header(3, "2022-02-01"), header(3, "2022-02-01")],
+        order_detail=[line(11, 1, "4", quantity=2, line_number=0), line(12, 1, "5", menu_item_id=999),
+                      line(13, 2, "6"), line(14, 3, "7"), line(15, None, "8"), line(16, 4, "1")])
+    rows = harmonized.analytics_orders(t).collect()
+    assert sorted(r.order_detail_id for r in rows) == [11, 14, 14]
+    first, = (r.asDict() for r in rows if r.order_detail_id == 11)
+    assert first == {
+        "date": dt.date(2022, 2, 1), "order_id": 1, "truck_id": 7, "order_ts": dt.datetime(2022, 2, 1, 12),
+        "order_detail_id": 11, "line_number": 0, "truck_brand_name": "Taco Tide", "menu_type": "Tacos",
+        "primary_city": "Porto Vel", "region": None, "country": "Valdoria", "franchise_flag": 0,
+        "franchise_id": 1, "franchisee_first_name": "Own", "franchisee_last_name": "Fleet", "location_id": 1,
+        "customer_id": 1, "first_name": "Ana", "last_name": "Sol", "e_mail": "ana@example.test",
+        "phone_number": None, "children_count": None, "gender": None, "marital_status": None,
+        "menu_item_id": 100, "menu_item_name": "Fish Taco", "quantity": 2, "unit_price": Decimal(4),
+        "price": Decimal(4), "order_amount": Decimal(9), "order_tax_amount": None,
+        "order_discount_amount": None, "order_total": Decimal(9)}
+
+
+def test_daily_weather_worked_out_by_hand(spark):
+    t = small_world(
+        spark,
+        postal_codes=[{"postal_code": "00001", "country": "XA", "city_name": "Porto"},
+                      {"postal_code": "00001", "country": "XB", "city_name": "Elsewhere"}],
+        history_day=[wrow("00001", "2022-02-01", temp_f="40"), wrow("00001", "2022-02-01", city="Inland"),
+                     wrow("00009", "2022-02-01"), wrow("00001", "2022-03-01", wind="5")])
+    rows = weather.daily_weather(t).collect()
+    assert sorted((r.date_valid_std, r.city_name, r.city, r.country_desc, r.yyyy_mm, r.avg_temperature_air_2m_f)
+                  for r in rows) == [
+        (dt.date(2022, 2, 1), "Porto Vel", "Porto", "Valdoria", "2022-02", Decimal(40)),
+        (dt.date(2022, 3, 1), "Porto Vel", "Porto", "Valdoria", "2022-03", None)]
+
+
+def test_repeated_truck_rows_count_each_line_per_row(spark):
+    truck = {"truck_id": 7, "menu_type_id": 1, "primary_city": "Porto Vel", "country": "Valdoria",
+             "franchise_flag": 0, "franchise_id": 1, "ev_flag": 1}
+    t = small_world(spark, truck=[truck, dict(truck, ev_flag=0)], order_header=[header(1, "2022-02-01")],
+                    order_detail=[line(1, 1, "3")])
+    # The order line itself is doubled by the two truck rows, then counted for either flag.
+    assert {r.ev_flag: r.sales for r in sales.ev_fleet_sales(t).collect()} == {0: Decimal(6), 1: Decimal(6)}
