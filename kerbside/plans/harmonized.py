@@ -35,7 +35,8 @@ MEMBER_COLUMNS = ["first_name", "last_name", "e_mail", "phone_number", "children
 
 
 def enriched_headers(t: Tables, extra_truck_columns: tuple[str, ...] = (),
-                     header_filter: Column | None = None) -> DataFrame:
+                     header_filter: Column | None = None,
+                     extra_header_columns: tuple[str, ...] = ()) -> DataFrame:
     """Order headers with their truck, franchisee, location and member details.
 
     Inner joins to truck, franchise and location drop headers lacking any of
@@ -46,7 +47,7 @@ def enriched_headers(t: Tables, extra_truck_columns: tuple[str, ...] = (),
     h = h.select(
         "order_id", "truck_id", F.col("location_id").alias("header_location_id"),
         F.col("customer_id").alias("header_customer_id"), "order_ts", "order_amount",
-        "order_tax_amount", "order_discount_amount", "order_total")
+        "order_tax_amount", "order_discount_amount", "order_total", *extra_header_columns)
     truck = t.truck.select(
         F.col("truck_id").alias("t_truck_id"), "primary_city", "region", "country",
         "franchise_flag", "franchise_id", *extra_truck_columns)
@@ -75,12 +76,14 @@ def enriched_headers(t: Tables, extra_truck_columns: tuple[str, ...] = (),
 
 def order_lines(t: Tables, extra_truck_columns: tuple[str, ...] = (),
                 extra_menu_columns: tuple[str, ...] = (),
-                header_filter: Column | None = None) -> DataFrame:
+                header_filter: Column | None = None,
+                extra_header_columns: tuple[str, ...] = (),
+                extra_line_columns: tuple[str, ...] = ()) -> DataFrame:
     """One row per order line and match combination, 32 columns.
 
     Lines need a header, a truck, a menu item, a franchisee and a location;
-    the loyalty member's details are NULL for non-members.  Extra truck or
-    menu columns (of the very row each line joined) are appended on request.
+    the loyalty member's details are NULL for non-members.  Extra truck, menu,
+    header or line columns (of the very row each line joined) are appended on request.
 
     ``header_filter`` keeps only lines of headers passing it (for example a
     month of ``order_ts``).  The lines are then also restricted to the order-id
@@ -96,14 +99,16 @@ def order_lines(t: Tables, extra_truck_columns: tuple[str, ...] = (),
                   else detail.limit(0))
     d = detail.select(
         "order_detail_id", F.col("order_id").alias("d_order_id"), "line_number",
-        F.col("menu_item_id").alias("d_menu_item_id"), "quantity", "unit_price", "price")
+        F.col("menu_item_id").alias("d_menu_item_id"), "quantity", "unit_price", "price",
+        *extra_line_columns)
     menu = t.menu.select("menu_item_id", "truck_brand_name", "menu_type", "menu_item_name",
                          *extra_menu_columns)
     menu = broadcast_bounded(menu, t.rows("menu"))
-    headers = enriched_headers(t, extra_truck_columns, header_filter)
+    headers = enriched_headers(t, extra_truck_columns, header_filter, extra_header_columns)
     joined = d.join(headers, F.col("d_order_id") == F.col("order_id"), "inner")
     joined = joined.join(menu, F.col("d_menu_item_id") == F.col("menu_item_id"), "inner")
-    return joined.select(*ORDER_LINE_COLUMNS, *extra_truck_columns, *extra_menu_columns)
+    return joined.select(*ORDER_LINE_COLUMNS, *extra_truck_columns, *extra_menu_columns,
+                         *extra_header_columns, *extra_line_columns)
 
 
 def analytics_orders(t: Tables) -> DataFrame:

@@ -72,10 +72,14 @@ def merge_weather_sales(target: DataFrame, source: DataFrame, now: dt.datetime,
 
 
 class WeatherSalesStore:
-    """Versioned folder of complete states of the weather-and-sales table."""
+    """Versioned folder of complete states of the weather-and-sales table.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``ddl`` may name further columns that a job keeps with each day.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, ddl: str = WEATHER_SALES_DDL):
         self.spark = spark
+        self.ddl = ddl
         self.path = path.rstrip("/")
 
     def version_path(self, version: int) -> str:
@@ -87,7 +91,7 @@ class WeatherSalesStore:
         A one-row commit marker is written after the state, so a state whose
         write did not finish is never read.
         """
-        df.select(*STORED_COLUMNS).coalesce(1).write.mode("overwrite").parquet(
+        df.select(*columns(self.ddl)).coalesce(1).write.mode("overwrite").parquet(
             self.version_path(version))
         self.spark.createDataFrame([(version,)], "version bigint").write.mode(
             "overwrite").parquet(f"{self.path}/_commits/commit={version}")
@@ -112,7 +116,7 @@ class WeatherSalesStore:
             version = self.latest_version()
             if version is None:
                 raise FileNotFoundError(f"no state stored in {self.path}")
-        return self.spark.read.schema(WEATHER_SALES_DDL).parquet(self.version_path(version))
+        return self.spark.read.schema(self.ddl).parquet(self.version_path(version))
 
     def seed(self, rows: DataFrame) -> DataFrame:
         """Replace the table by ``rows`` as version 0."""
