@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside.plans import harmonized, members, quality, sales, series, simulate, stats, store
 from kerbside.plans import views, weather
 from kerbside.session import apply_settings, new_run_dir
+from kerbside.sources.records import store_records
 from kerbside.sources.tables import Tables
 from kerbside.streaming.feeds import DETAIL, HEADER, OrderFeeds
 from kerbside.streaming.refresh import WeatherSalesRefresh
@@ -367,3 +368,13 @@ def demo_refresh_after_clone(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recently_updated_weather_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.recently_updated(demo_refresh_after_clone(spark, tables_dir))
+
+
+def quarantine_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the staged order records that convert; return the others with their first failing column."""
+    apply_settings(spark)
+    root = new_run_dir(spark, "quarantine")
+    records = spark.read.parquet(f"{tables_dir.rstrip('/')}/staged_order_header.parquet").select(
+        "record_id", "file_name", "line_number", "record")
+    store_records(records, HEADER, f"{root}/order_header", f"{root}/rejected")
+    return spark.read.parquet(f"{root}/rejected")

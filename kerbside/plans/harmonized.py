@@ -113,7 +113,10 @@ def order_lines(t: Tables, extra_truck_columns: tuple[str, ...] = (),
 
 def analytics_orders(t: Tables) -> DataFrame:
     """Order lines with the calendar date of the order in front."""
-    lines = order_lines(t)
+    return dated(order_lines(t))
+
+
+def dated(lines: DataFrame) -> DataFrame:
     return lines.select(to_day(F.col("order_ts")).alias("date"), *ORDER_LINE_COLUMNS)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.joins import broadcast_bounded, left_join_spread_nulls
-from kerbside.sources.staging import json_value
+from kerbside.sources.json_text import json_value
 from kerbside.sources.tables import TABLE_NAMES, Tables
 
 
@@ -70,13 +70,19 @@ def order_amount_reconciliation(t: Tables) -> DataFrame:
                     .alias("difference"), "lines", "null_prices")
 
 
-def _fold(c):
-    """Trim Unicode white space and fold case.
+# Letters whose Unicode case folding is longer than one letter (ß, ligatures), or differs from lower case (ς).
+LETTERS = [chr(code) for code in range(0x20000)]
+LONG_FOLDS = {c: c.casefold() for c in LETTERS if len(c.casefold()) > 1}
+OTHER_FOLDS = {c: c.casefold() for c in LETTERS if len(c.casefold()) == 1 and c.casefold() != c.lower()}
 
-    Lower case alone leaves ß apart from SS and the Turkish dotless and dotted i apart from I.
-    """
+
+def _fold(c):
+    """Trim Unicode white space and fold case as Unicode's default folding does."""
     trimmed = F.regexp_replace(c, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
-    return F.translate(F.lower(F.regexp_replace(trimmed, "[ßẞ]", "ss")), "ı\u0307", "i")
+    folds = F.create_map(*[F.lit(text) for pair in LONG_FOLDS.items() for text in pair])
+    spelled = F.array_join(F.transform(
+        F.split(trimmed, ""), lambda letter: F.coalesce(F.try_element_at(folds, letter), letter)), "")
+    return F.translate(F.lower(spelled), "".join(OTHER_FOLDS), "".join(OTHER_FOLDS.values()))
 
 
 def unmatched_truck_cities(t: Tables) -> DataFrame:

@@ -17,6 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.schemas import RAW_TABLE_DDL, VARCHAR_LIMITS, VARIANT_COLUMNS, struct
+from kerbside.sources.json_text import json_value
+from kerbside.sources.records import conversions, file_records, store_records
+
+REJECTED_DDL = "file_name string, line_number bigint, failing_column string, record string"
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
@@ -51,6 +55,13 @@ def read_stage_csv(spark: SparkSession, path: str, ddl: str, streaming: bool = F
     return reader.schema(struct(ddl)).options(**READ_OPTIONS).csv(path)
 
 
+def read_stage_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of all files below ``path`` as a stream: file_name, block (its start in the file), record."""
+    lines = spark.readStream.options(**FILE_STREAM_OPTIONS).options(lineSep="\n", recursiveFileLookup="true").text(path)
+    return lines.select(F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+                        F.col("value").alias("record"))
+
+
 def write_stage_csv(df: DataFrame, path: str, mode: str = "error") -> None:
     """Write ``df`` in the staging dialect (no header, columns in table order)."""
     df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
@@ -83,19 +94,6 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*out)
 
 
-def json_value(text: Column) -> tuple[Column, Column]:
-    """The semi-structured value of a JSON text, and whether the whole text is one JSON value.
-
-    Spark's parser stops after the first value.  Inside an array with a last element of our own,
-    anything that follows the value moves or breaks that element.
-    """
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
-    second = F.try_variant_get(framed, "$[1]", "string")
-    third = F.try_variant_get(framed, "$[2]", "variant")
-    valid = F.coalesce((second == "end") & third.isNull(), F.lit(False))
-    return F.when(valid, F.try_variant_get(framed, "$[0]", "variant")), valid
-
-
 @dataclass
 class LoadResult:
     table_name: str
@@ -107,6 +105,10 @@ class LoadResult:
 class StageLoader:
     """Loads staged files into typed raw tables, each file exactly once.
 
+    Tables named in ``multiline`` may have line breaks inside quoted text; by default every line is a
+    record.  With ``quarantine`` on, records that don't convert are stored apart (``read_quarantine``) and the
+    rest of their file loads; by default such a record fails the load.
+
     A streaming file source over the table's prefix remembers, in its
     checkpoint, which files it has taken; ``trigger(availableNow=True)`` turns
     it into a bulk load of everything new.  Each micro-batch is written as its
@@ -114,8 +116,11 @@ class StageLoader:
     its own folder and never duplicates rows.
     """
 
-    def __init__(self, spark: SparkSession, stage_root: str, warehouse_root: str):
+    def __init__(self, spark: SparkSession, stage_root: str, warehouse_root: str,
+                 multiline: tuple[str, ...] = (), quarantine: bool = False):
         self.spark = spark
+        self.multiline = multiline
+        self.quarantine = quarantine
         self.stage_root = stage_root.rstrip("/")
         self.warehouse_root = warehouse_root.rstrip("/")
 
@@ -127,26 +132,65 @@ class StageLoader:
 
     def read_table(self, table: str) -> DataFrame:
         """The loaded table (empty before the first load)."""
+        loaded = self._loaded(table)
+        if loaded is None:
+            return conform(self.spark.createDataFrame([], RAW_TABLE_DDL[table]), table)
+        return loaded.drop("load_id")
+
+    def _loaded(self, table: str) -> DataFrame | None:
         try:
-            df = self.spark.read.parquet(self.table_path(table))
+            return self.spark.read.parquet(self.table_path(table))
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
                 raise
-            empty = self.spark.createDataFrame([], RAW_TABLE_DDL[table])
-            return conform(empty, table)
-        return df.drop("load_id")
+            return None
+
+    def last_load(self, table: str) -> int:
+        """The number of the latest load of ``table``, or -1 before the first."""
+        loaded = self._loaded(table)
+        return -1 if loaded is None else loaded.agg(F.coalesce(F.max("load_id"), F.lit(-1))).first()[0]
+
+    def read_loads(self, table: str, after: int, upto: int) -> DataFrame:
+        """Rows of the loads numbered ``after`` + 1 to ``upto``."""
+        loaded = self._loaded(table)
+        if loaded is None:
+            return self.read_table(table)
+        return loaded.filter((F.col("load_id") > after) & (F.col("load_id") <= upto)).drop("load_id")
+
+    def quarantine_path(self, table: str) -> str:
+        return f"{self.warehouse_root}/_quarantine/{table}"
+
+    def read_quarantine(self, table: str) -> DataFrame:
+        """Records kept out of ``table``: file_name, line_number, failing_column, record."""
+        return self.spark.read.schema(REJECTED_DDL).parquet(self.quarantine_path(table))
+
+    def _as_records(self, table: str) -> bool:
+        return self.quarantine or table in self.multiline
 
     def _write_batch(self, table: str, counts: list[int]):
         def write(batch: DataFrame, batch_id: int) -> None:
             target = f"{self.table_path(table)}/load_id={batch_id}"
-            conform(batch, table).write.mode("overwrite").parquet(target)
+            if self._as_records(table):
+                records = file_records(batch, quoted_breaks=table in self.multiline)
+                if self.quarantine:
+                    store_records(records, table, target, f"{self.quarantine_path(table)}/load_id={batch_id}")
+                else:
+                    found = conversions(records, table)
+                    why = F.concat(F.lit("record does not convert: "), F.col("file_name"), F.lit(" line "),
+                                   F.col("line_number").cast("string"))
+                    # Not a filter: Spark could apply that to single lines, before records are joined.
+                    checked = F.when(F.assert_true(F.col("loads"), why).isNull(), F.col("row"))
+                    found.select(checked.alias("row")).select("row.*").write.mode("overwrite").parquet(target)
+            else:
+                conform(batch, table).write.mode("overwrite").parquet(target)
             counts.append(self.spark.read.parquet(target).count())
         return write
 
     def _start(self, table: str, prefix: str | None, counts: list[int],
                trigger: dict | None = None):
         source = f"{self.stage_root}/{prefix or table}"
-        stream = read_stage_csv(self.spark, source, RAW_TABLE_DDL[table], streaming=True)
+        stream = (read_stage_lines(self.spark, source) if self._as_records(table) else
+                  read_stage_csv(self.spark, source, RAW_TABLE_DDL[table], streaming=True))
         return (stream.writeStream.foreachBatch(self._write_batch(table, counts))
                 .option("checkpointLocation", self.checkpoint(table))
                 .trigger(**(trigger or {"availableNow": True}))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from kerbside import jobs
 from kerbside.plans import quality, stats, views
 from kerbside.session import new_run_dir
-from kerbside.sources.staging import StageLoader, json_value
+from kerbside.sources.json_text import json_value
+from kerbside.sources.staging import StageLoader
 
 
 def _same(a, b) -> bool:
@@ -50,7 +51,7 @@ def test_old_and_touched_files_load_exactly_once(spark):
 
 
 def test_json_is_valid_only_as_one_whole_value(spark):
-    cases = {'{"a":1}': True, '{"a":1} x': False, '{"a":1}}': False, "1 2": False, "1,2": False, "": False,
+    cases = {'{"a":1}': True, '{"a":1} x': False, '{"a":1}}': False, "1 2": False, '1,"end"] x': False, "1,2": False, "": False,
              '"x","end"': False, "null": True, "[1,2]": True, '{"a":': False, None: False}
     value, valid = json_value(F.col("text"))
     rows = spark.createDataFrame([(k,) for k in cases], "text string").select(
@@ -60,9 +61,11 @@ def test_json_is_valid_only_as_one_whole_value(spark):
 
 
 def test_folding_joins_spellings_that_differ_in_case(spark):
-    pairs = [("Straße", "STRASSE"), ("İzmir", "izmir"), ("ÉVRY ", "évry"), ("Ilgaz", "ılgaz")]
-    df = spark.createDataFrame(pairs, "a string, b string")
-    assert df.where(quality._fold(F.col("a")) != quality._fold(F.col("b"))).isEmpty()
+    same = [("Straße", "STRASSE"), ("ÉVRY ", "évry"), ("ΝΆΞΟΣ", "νάξοσ"), ("νάξος", "νάξοσ"), ("ﬁrenze", "FIRENZE"), ("GROẞ", "gross")]
+    apart = [("İzmir", "izmir"), ("Ilgaz", "ılgaz"), ("ılgaz", "ilgaz"), ("Evry", "évry")]
+    df = spark.createDataFrame(same + apart, "a string, b string")
+    equal = df.where(quality._fold(F.col("a")) == quality._fold(F.col("b"))).select("a", "b")
+    assert set(map(tuple, equal.collect())) == set(same)
 
 
 def test_regression_has_no_coefficients_for_a_constant_measure(spark):
