@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.plans import harmonized, members, quality, sales, series, simulate, stats, store
+from kerbside.plans import baskets, demand, harmonized, members, quality, sales, series, simulate, stats, store
 from kerbside.plans import views, weather
 from kerbside.session import apply_settings, new_run_dir
 from kerbside.sources.records import store_records
@@ -35,6 +35,7 @@ REFRESH_TIME = dt.datetime(2022, 3, 1, 12, 5, 0)
 CHART_TODAY = dt.date(2022, 3, 15)
 CHART_RECENT_DAYS = 30
 CLONE_COUNT = 100
+FORECAST_START = dt.date(2022, 12, 4)
 CLONE_OFFSET = 10_000_000
 
 
@@ -67,6 +68,11 @@ def publish_harmonized_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.publish_harmonized_views(spark, tables_dir)
 
 
+def publish_weather_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    apply_settings(spark)
+    return views.publish_weather_views(spark, tables_dir, FOCUS_COUNTRY, FOCUS_CITY, FOCUS_MONTH)
+
+
 def orphan_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return harmonized.orphan_order_lines(_tables(spark, tables_dir))
 
@@ -247,6 +253,23 @@ def _all_city_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather.weather_sales(_tables(spark, tables_dir), sales_mode="once")
 
 
+def sales_drop_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand.sales_drop_episodes(demand.sales_with_weather(_tables(spark, tables_dir)))
+
+
+def forecast_city_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last four weeks of the data, forecast from the days before them."""
+    return demand.forecast_city_sales(demand.sales_with_weather(_tables(spark, tables_dir)), FORECAST_START)
+
+
+def items_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.items_bought_together(_tables(spark, tables_dir))
+
+
+def member_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return members.member_segments(_tables(spark, tables_dir))
+
+
 def weather_sales_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather.weather_sales_lag(_all_city_days(spark, tables_dir))
 

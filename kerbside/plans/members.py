@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.dates import month_label, to_day
 from kerbside.operators.joins import broadcast_bounded
+from kerbside.operators.ranks import score, score_bounds
 from kerbside.plans.harmonized import order_lines
+from kerbside.session import work_root
 from kerbside.sources.tables import Tables
 
 
@@ -106,3 +108,13 @@ def member_retention_by_month(t: Tables) -> DataFrame:
     return x.select("signup_month", "order_month", "members", "active_members",
                     (F.col("active_members").cast("double") / F.col("members").cast("double"))
                     .alias("retention"))
+
+
+def member_segments(t: Tables) -> DataFrame:
+    """Buying members scored 1 to 5 on how recently, how often and for how much they bought."""
+    work_root(t.spark)
+    history = customer_order_history(t).select("customer_id", "last_order", "orders", "spent").checkpoint()
+    names = {"recency_score": "last_order", "frequency_score": "orders", "monetary_score": "spent"}
+    kinds = dict(history.dtypes)
+    return history.select("*", *[score(F.col(c), score_bounds(history, c, 5), kinds[c]).alias(name)
+                                 for name, c in names.items()])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import os
 
 from pyspark.sql import functions as F
@@ -87,3 +89,15 @@ def test_approximate_members_are_close_in_every_small_group(spark, sf001):
 def test_clones_take_another_offset(spark, sf0001):
     added = {r.table_name: r.rows_added for r in jobs.clone_orders(spark, sf0001, count=5, offset=10**12).collect()}
     assert sorted(added.values())[0] == 5
+
+
+def test_weather_views_keep_reading_their_own_folder(spark, sf0001, odd):
+    counts = {r.view_name: r.row_count for r in jobs.publish_weather_views(spark, sf0001).collect()}
+    wanted = {"daily_weather_v": jobs.daily_weather, "city_wind_v": jobs.city_wind_history, "weather_sales_v": jobs.weather_sales_fanout}
+    for name, job in wanted.items():
+        rows = Counter(spark.table(f"harmonized.{name}").collect())
+        assert rows == Counter(job(spark, sf0001).collect()) and counts[name] == sum(rows.values())
+    sales = spark.table("harmonized.weather_sales_v").collect()
+    jobs.order_lines(spark, odd).count()
+    assert spark.table("harmonized.weather_sales_v").collect() == sales
+    assert "postal code" in spark.sql("DESCRIBE TABLE EXTENDED harmonized.daily_weather_v").where("col_name = 'Comment'").first().data_type
