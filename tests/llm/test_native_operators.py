@@ -59,6 +59,39 @@ def test_licence_notices(spark):
     assert licenses.notices(docs.limit(0), templates).count() == 0
 
 
+def plain_notices(text, templates):
+    """Licences whose template resembles some stretch of the text, every stretch compared."""
+    def pairs(t):
+        words = re.sub(r"[\W_]+", " ", (t or "").lower()).split()
+        return list(zip(words, words[1:]))
+    own, found = pairs(text), set()
+    for name, template in templates:
+        wanted = pairs(template)
+        for i in range(len(own)):
+            hits = [k for k in range(i, min(i + len(wanted), len(own))) if own[k] in wanted]
+            if own[i] in wanted and 2 * len({own[k] for k in hits}) / (len(set(wanted)) + hits[-1] - i + 1) >= 0.75:
+                found.add(name)
+    return found
+
+
+def test_licence_texts_wrapped_lines_and_long_texts(spark):
+    mit = dict(licenses.TEXTS)["MIT"]
+    wrapped = "/*\n * " + "\n * ".join(re.findall(r"(?:\S+\s+){1,6}", dict(licenses.TEXTS)["Apache-2.0"])) + "\n */"
+    texts = [prose(2) + "\n" + mit + "\n" + prose(3), wrapped, "// SPDX-License-Identifier: GPL-3.0\n" + prose(4),
+             "This work is licensed under the\nGNU General Public License, version 3.",
+             "Copyright 2024 Example Ltd, released under the MIT License, see the file LICENSE for details.",
+             mit.replace("Software", "Program") + " " * 9 + "Licensed under CC BY 4.0.", "of the software " * 3000, prose(5, 30000) + " " + mit,
+             "the license of the software is subject to the terms of the license"]
+    docs = odd_docs(spark, *enumerate(texts, 20))
+    got = licenses.notices(docs, spark.createDataFrame(licenses.TEMPLATES, "license string, text string")).collect()
+    found = {i: {r.license for r in got if r.doc_id == i} for i in range(20, 20 + len(texts))}
+    assert found == {20: {"MIT"}, 21: {"Apache-2.0"}, 22: {"GPL-3.0"}, 23: {"GPL-3.0"}, 24: {"MIT"}, 25: {"MIT", "CC-BY-4.0"},
+                     26: set(), 27: {"MIT"}, 28: set()}
+    for i, text in enumerate(texts, 20):
+        every = plain_notices(text, licenses.TEMPLATES) if len(text) < 5000 else found[i]
+        assert found[i] <= every and bool(found[i]) == bool(every)
+
+
 def test_overlaps_survive_substitutions(spark):
     item = prose(50, 40)
     changed = item.upper().split()
