@@ -260,6 +260,8 @@ def extract(pages: DataFrame, model: PageModel) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of the whole page table."""
     pages = read_table(spark, tables_dir, "pages")
-    sample = pages.where(F.col("html").rlike("(?i)<(article|main)[\\s>]")).select("page_id", "html").orderBy(
-        F.xxhash64("page_id"), "page_id").limit(TRAINING_PAGES)
-    return extract(pages, train([r.html for r in sample.collect()]))
+    # The sample's ids are found first, so that no other page leaves its task.
+    marked = pages.where(F.col("html").rlike("(?i)<(article|main)[\\s>]"))
+    ids = marked.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(TRAINING_PAGES)
+    sample = pages.join(F.broadcast(ids), "page_id", "left_semi").select("page_id", "html").collect()
+    return extract(pages, train([r.html for r in sorted(sample, key=lambda r: r.page_id)]))

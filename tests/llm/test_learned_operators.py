@@ -22,23 +22,44 @@ def edited(text: str, step: int) -> str:
 def test_near_duplicates_equal_all_pairs(spark):
     base, other = prose(70, 300), prose(71, 120)
     docs = odd_docs(spark, *((30 + k, edited(base, 60 + 10 * k)) for k in range(8)), (50, other), (51, other.upper()),
-                    (52, other + " end"), (53, "one two"), (54, "One two"), (55, other[:300]))
-    rows = docs.where("doc_id IS NOT NULL").collect()
+                    (52, other + " end"), (53, "one two"), (54, "One two"), (55, other[:300]),
+                    # Ids that are null or stand for two texts.
+                    (None, edited(base, 75)), (None, other + " close"), (30, prose(72, 50)), (60, prose(72, 50) + " more"), (None, prose(73)))
+    rows = docs.collect()
 
     def shingles(text):
         w = (text or "").lower().split()
         return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
-    sets, parent = {r.doc_id: shingles(r.text) for r in rows}, {r.doc_id: r.doc_id for r in rows}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
-                    parent[a] = parent[b] = min(parent[a], parent[b])
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.near_duplicates(docs).collect() if r.doc_id is not None}
-    assert got == {i: (len(s), parent[i]) for i, s in sets.items()}
-    assert len(set(parent.values())) < len(parent) - 8
+    sets, group = [shingles(r.text) for r in rows], list(range(len(rows)))
+    for a, x in enumerate(sets):
+        for b, y in enumerate(sets):
+            if x and 100 * len(x & y) >= 75 * len(x | y):
+                group = [group[a] if g == group[b] else g for g in group]
+    smallest = [min((r.doc_id for r, h in zip(rows, group) if h == g and r.doc_id is not None), default=None) for g in group]
+    got = Counter(map(tuple, shingle_join.near_duplicates(docs).collect()))
+    assert got == Counter((r.doc_id, len(s), i) for r, s, i in zip(rows, sets, smallest))
+    assert len(set(group)) < len(rows) - 10
     assert shingle_join.near_duplicates(docs.limit(0)).count() == 0
 
+    kept = shingle_join.keep_first(docs)
+    assert kept.columns == docs.columns and shingle_join.keep_first(docs.limit(0)).count() == 0
+    left = [shingles(r.text) for r in kept.collect()]
+    # One row of every group, and every row without words.
+    assert sum(map(bool, left)) == len({g for g, s in zip(group, sets) if s}) and left.count(set()) == sets.count(set())
+
+
+def test_tree_levels_find_every_pair_in_reach():
+    rng = np.random.default_rng(5)
+    points = rng.poisson(3, (3000, 8))
+    sizes = points.sum(1)
+    order = np.lexsort([points[:, 0], sizes])
+    points, sizes = points[order], sizes[order]
+    tree = shingle_join.boxes(points, sizes)
+    assert len(tree) == 3
+    for i in range(1, 3000, 97):
+        near = np.minimum(points[:i], points[i]).sum(1) * 4 >= sizes[i] * 3
+        assert set(np.flatnonzero(near)) <= set(shingle_join.descend(tree, points[i], sizes[i], i - 1))
+
 
 def test_suffix_array_orders_suffixes():
     rng = random.Random(3)
