@@ -32,7 +32,7 @@ from kerbside.llm.text import cut_lineage, read_table
 
 CLASSES = SLOTS = 32
 ROWS = 1 << 13
-FREQUENT = 2e-6
+FREQUENT = 1e-6
 ROUNDS = 2
 STEP = 4096
 RATE = 0.15

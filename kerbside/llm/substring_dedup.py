@@ -143,30 +143,29 @@ def _halves(keys: pa.Scalar) -> np.ndarray:
 
 
 def distinct_pieces(docs: DataFrame, tasks: int) -> DataFrame:
-    """task, key, piece, and the smallest and largest doc_id that has it, once for every batch of documents."""
+    """task, piece, and the smallest and largest doc_id that has it, once for every batch of documents."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             known: dict[bytes, int] = {}
-            task, key, number, owner = [], [], [], []
+            task, number, owner = [], [], []
             for doc_id, text, wanted in zip(*(batch.column(c) for c in ("doc_id", "text", "keys")), strict=True):
                 data = _bytes(text.as_py())
                 a, b, keys = wanted_stretches(data, _halves(wanted))
                 number += [known.setdefault(data[i:j], len(known))
                            for i, j in zip(a.tolist(), (b + LENGTH).tolist(), strict=True)]
-                key.append(keys)
                 task.append((keys * _A >> np.uint64(32)) % np.uint64(tasks))
                 owner.append(np.full(len(a), doc_id.as_py()))
             if known:
                 owners, numbers = np.concatenate(owner), np.array(number)
-                tasks_of, keys_of, low, high = (np.empty(len(known), dtype=np.int64) for _ in range(4))
-                tasks_of[numbers], keys_of[numbers] = np.concatenate(task), np.concatenate(key).view(np.int64)
+                tasks_of, low, high = (np.empty(len(known), dtype=np.int64) for _ in range(3))
+                tasks_of[numbers] = np.concatenate(task)
                 low[:], high[:] = LAST, -LAST
                 np.minimum.at(low, numbers, owners)
                 np.maximum.at(high, numbers, owners)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(tasks_of), pa.array(keys_of), pa.array(known.keys(), pa.binary()), pa.array(low), pa.array(high)],
-                    ["task", "key", "piece", "owner", "latest"])
-    return docs.select("doc_id", "text", "keys").mapInArrow(cut, "task long, key long, piece binary, owner long, latest long")
+                    [pa.array(tasks_of), pa.array(known.keys(), pa.binary()), pa.array(low), pa.array(high)],
+                    ["task", "piece", "owner", "latest"])
+    return docs.mapInArrow(cut, "task long, piece binary, owner long, latest long")
 
 
 def places(docs: DataFrame) -> DataFrame:
@@ -182,7 +181,7 @@ def places(docs: DataFrame) -> DataFrame:
                         [pa.array([row_key.as_py()]), pa.array([doc_id.as_py()]), pa.array([a.astype(np.int32)]),
                          pa.array([[data[i:j] for i, j in zip(a.tolist(), (b + LENGTH).tolist(), strict=True)]],
                                   pa.list_(pa.binary()))], ["row_key", "doc_id", "firsts", "pieces"])
-    packed = docs.select("row_key", "doc_id", "text", "keys").mapInArrow(
+    packed = docs.mapInArrow(
         cut, "row_key long, doc_id long, firsts array<int>, pieces array<binary>")
     return packed.select("row_key", "doc_id", F.explode(F.arrays_zip("firsts", "pieces")).alias("s")).select(
         "row_key", "doc_id", F.col("s.firsts").alias("first"), F.xxhash64("s.pieces").alias("piece_id"))
@@ -259,11 +258,16 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     keys = cut_lineage(shared_keys(docs, total))
     n_docs, n_keys = keys.agg(F.count("*"), F.coalesce(F.sum(F.size("keys")), F.lit(0))).first()
-    sharing = docs.join(F.broadcast(keys) if n_keys + 8 * n_docs <= MAX_BROADCAST_ENTRIES else keys, "doc_id")
+    # Both readers take all of these columns, so that Spark shuffles the texts once for the two.
+    sharing = docs.join(F.broadcast(keys) if n_keys + 8 * n_docs <= MAX_BROADCAST_ENTRIES else keys, "doc_id").select(
+        "row_key", "doc_id", "text", "keys")
     pieces = distinct_pieces(sharing, 1 + n_keys * PIECE_BYTES // TASK_BYTES)
 
     def compared(rows: pd.DataFrame) -> pd.DataFrame:
-        once = rows.groupby("piece_id", as_index=False).agg({"key": "first", "piece": "first", "owner": "min", "latest": "max"})
+        once = rows.groupby("piece_id", as_index=False).agg({"piece": "first", "owner": "min", "latest": "max"})
+        # All windows of a stretch have one key, so its first tells.
+        ends = once.piece.map(len).cumsum().to_numpy()
+        once["key"] = window_keys(b"".join(once.piece))[np.append(0, ends[:-1]).astype(np.int64)] if len(once) else 0
         # All copies of a key's only stretch are whole, so its first owner has every string in it.
         several = once.key.duplicated(keep=False)
         whole = once[~several & (once.owner < once.latest)]
@@ -277,7 +281,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 found += [(piece_id, int(a), int(b), int(first[a])) for a, b in zip(cuts, cuts[1:], strict=False)
                           if first[a] < latest]
         return pd.DataFrame(found, columns=["piece_id", "low", "high", "owner"])
-    owners = pieces.withColumn("piece_id", F.xxhash64("piece")).groupBy("task").applyInPandas(
+    # Ids are computed where the stretches meet, which spares sending them.
+    owners = pieces.repartition("task").withColumn("piece_id", F.xxhash64("piece")).groupBy("task").applyInPandas(
         compared, "piece_id long, low int, high int, owner long")
     repeats = places(sharing).join(owners, "piece_id").where(F.col("owner") < F.col("doc_id"))
     span = F.struct((F.col("first") + F.col("low")).alias("start"), (F.col("first") + F.col("high") + LENGTH - 1).alias("end"))
