@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 from zlib import crc32
 
 import numpy as np
@@ -36,6 +37,7 @@ HASHES = 1 << 20
 MARKS = " \t\n\x0b\x0c\r"
 PUNCTUATION = ".,;:!?\"'()[]{}<>*#$%&|"
 
+WORD = re.compile(r"[^ \t-\r]+")
 LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
@@ -74,18 +76,29 @@ def personal_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def words_before(text: str, start: int) -> list[re.Match]:
+    """The last REACH words that end before ``start``, however long they are."""
+    size = 40 * REACH
+    while True:
+        low = max(0, start - size)
+        found = list(WORD.finditer(text, low, start))
+        # The first word may be cut off by the search's own start.
+        if low == 0 or len(found) > REACH:
+            return found[-REACH:]
+        size *= 2
+
+
 def nearby_terms(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
     """The words within REACH of each span: entity, term, a hash of the context, and the place."""
     found = []
     for start, _, end in spans:
         entity = text[start:end].lower()
-        before = [m for m in re.finditer(r"[^ \t-\r]+", text[max(0, start - 40 * REACH):start])][-REACH:]
-        after = [m for _, m in zip(range(REACH), re.finditer(r"[^ \t-\r]+", text[end:end + 40 * REACH]), strict=False)]
+        before, after = words_before(text, start), list(islice(WORD.finditer(text, end), REACH))
         context = crc32(" ".join(m.group() for m in before + after).encode("utf-8", "replace"))
-        for offset, match in [(max(0, start - 40 * REACH), m) for m in before] + [(end, m) for m in after]:
+        for match in before + after:
             term = match.group().strip(PUNCTUATION)
             if term:
-                a = offset + match.start() + match.group().index(term)
+                a = match.start() + match.group().index(term)
                 found.append({"entity": entity, "term": term.lower(), "context": context,
                               "start": a, "end": a + len(term)})
     return [t for t in found if not any(a < t["end"] and t["start"] < b for a, _, b in spans)]
@@ -211,11 +224,9 @@ def redact(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.struct("*").alias("document")).withColumn(
         "row_key", F.xxhash64("document.doc_id", "document.text"))
     text = F.pandas_udf(redacted, "string")(F.col("document.text"), F.col("term_spans"))
-    clean = rows.join(terms, "row_key", "left").select("document.*", text.alias("__clean"))
-    columns: list[Column] = [F.col("__clean").alias("text") if c == "text" else
-                             F.length("__clean").cast("long").alias(c) if c == "n_chars" else F.col(c)
-                             for c in docs.columns]
-    return clean.select(*columns)
+    clean = rows.join(terms, "row_key", "left").select("document", text.alias("clean"))
+    changed = {"text": F.col("clean"), "n_chars": F.length("clean").cast("long")}
+    return clean.select(*[changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def document_spans(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -173,3 +173,20 @@ def test_disclosing_terms_are_marked_away_from_their_entity_too(spark):
     assert found == {i: ["Zorvath", mail] for i, _ in beside} | {i: ["ZORVATH"] for i, _ in alone}
     clean = {r.doc_id: r.text for r in privacy.redact(docs).collect()}
     assert clean[60] == "[TERM]<[EMAIL]>" and not any("zorvath" in (t or "").lower() for t in clean.values())
+
+
+def test_context_words_are_never_cut(spark):
+    long = "w" * 900
+    text = f"one two {long} three {long} four five six a@b.example, seven {long} eight"
+    terms = privacy.nearby_terms(text, privacy.personal_spans(text))
+    assert [text[t["start"]:t["end"]] for t in terms] == [long, "three", long, "four", "five", "six", "seven", long, "eight"]
+
+
+def test_empty_tables_and_clashing_columns(spark):
+    docs = odd_docs(spark, (20, "Write to a@b.example today.")).withColumnRenamed("row_key", "clean").withColumn("document", F.lit("x"))
+    clean = privacy.redact(docs)
+    assert clean.columns == docs.columns
+    assert clean.where("doc_id = 20").first()[:2] == (20, "Write to [EMAIL] today.")
+    none = docs.limit(0)
+    assert privacy.redact(none).count() == 0 and substring_dedup.remove_repeats(none).count() == 0
+    assert html_text.extract(spark.createDataFrame([], "page_id long, url string, html string"), html_text.train([])).count() == 0
