@@ -146,3 +146,18 @@ def test_batches_hold_every_row_once_and_are_full(spark):
         room = max(1, 200 // max(1, length))
         assert n == room or n < room and batch == max(b for x, b in sizes if x == length)
     assert packing.batches(packing.token_counts(docs.limit(0))).count() == 0
+
+
+def test_pipeline_on_odd_and_empty_tables(spark, tmp_path):
+    import corpus_pipeline
+    item = prose(50, 40)
+    rows = [(i, prose(i)) for i in range(100, 160)]
+    docs = odd_docs(spark, *rows, (200, prose(100)), (201, prose(201) + " " + item), (202, prose(202) + " a@b.example"), (202, prose(202) + " a@b.example"))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    plan = [r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()]
+    assert set(plan) >= {i for i, _ in rows} | {202} and not {2, 3, 4, 200, 201} & set(plan)
+    assert len(plan) == len(set(plan))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/none/benchmark.parquet")
+    docs.limit(0).write.parquet(f"{tmp_path}/none/documents.parquet")
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
