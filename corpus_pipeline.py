@@ -3,6 +3,9 @@
 Each stage takes the documents that the one before kept and returns documents with the same columns;
 the last returns the batch plan.  ``run`` writes every stage as Parquet in the shared work folder and
 reads it again for the next, so a lost executor never sets the pipeline back by more than a stage.
+
+Null, empty and blank texts leave in the first stage.  Documents may have null or shared ids; of equal rows
+one stays.  Other columns pass through.  An empty table gives an empty batch plan.
 """
 
 from __future__ import annotations
