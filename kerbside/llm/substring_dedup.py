@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm.text import cut_lineage, read_table
+from kerbside.llm.text import cut_and_release, read_table
 
 LENGTH = 50
 GRAM = 16
@@ -256,7 +256,7 @@ def first_owners(pieces: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """row_key and the byte spans (start, end) that earlier documents hold.  Needs row_key, doc_id, text."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    keys = cut_lineage(shared_keys(docs, total))
+    keys = cut_and_release(shared_keys(docs, total))
     n_docs, n_keys = keys.agg(F.count("*"), F.coalesce(F.sum(F.size("keys")), F.lit(0))).first()
     # Both readers take all of these columns, so that Spark shuffles the texts once for the two.
     sharing = docs.join(F.broadcast(keys) if n_keys + 8 * n_docs <= MAX_BROADCAST_ENTRIES else keys, "doc_id").select(
@@ -308,7 +308,7 @@ def with_row_keys(docs: DataFrame) -> DataFrame:
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """doc_id, n_bytes, the removed runs and the remaining bytes (kept) of every row."""
     keyed = with_row_keys(docs)
-    spans = cut_lineage(repeated_spans(keyed))
+    spans = cut_and_release(repeated_spans(keyed))
     if (spans.agg(F.sum(F.size("spans") + 4)).first()[0] or 0) <= MAX_BROADCAST_ENTRIES // 4:
         spans = F.broadcast(spans)
 
