@@ -6,7 +6,6 @@ carriage return; ``bytes.split()`` cuts UTF-8 text at the same places.
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,19 +27,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def cut_and_release(df: DataFrame) -> DataFrame:
-    """As ``cut_lineage``, then have Spark delete the shuffle files that only led to these rows.
-
-    Spark deletes a shuffle's files once its driver has collected the plan as garbage, which a driver
-    with little to do may put off for long.
-    """
-    kept = cut_lineage(df)
-    del df
-    gc.collect()
-    kept.sparkSession.sparkContext._jvm.System.gc()
-    return kept
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
