@@ -1,4 +1,4 @@
-"""Rounding and null handling for exact decimal measures."""
+"""Rounding of exact decimal measures."""
 
 from __future__ import annotations
 
@@ -9,8 +9,3 @@ from pyspark.sql import functions as F
 def mean_2dp(x: Column) -> Column:
     """Mean of the non-NULL values, rounded to 6 places, then to 2, as decimal(38,2)."""
     return F.round(F.round(F.avg(x), 6), 2).cast("decimal(38,2)")
-
-
-def zero_if_null(x: Column) -> Column:
-    """``x``, or a zero of the same type when it is NULL."""
-    return F.zeroifnull(x)

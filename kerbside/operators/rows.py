@@ -6,15 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """One row per distinct row; NULL equals NULL, text compares exactly.
-
-    ``distinct`` aggregates partially before its shuffle, so a value that
-    repeats a great many times costs one row per task, not a hot partition.
-    """
-    return df.distinct()
-
-
 def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
     """Rows for which ``predicate`` is not true (NULL keeps the row)."""
     return df.filter(~F.coalesce(predicate, F.lit(False)))
