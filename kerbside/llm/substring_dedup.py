@@ -6,12 +6,14 @@ doc_id goes.  Suffix arrays find the equal strings, and three steps keep them sm
 1. The smallest hash of the ``GRAM``-byte strings inside a window of ``LENGTH`` bytes is its key.
    Equal windows have equal keys, and neighbouring windows mostly share one.  Hash ranges decide
    which keys occur in two documents or more.
-2. Documents cut out the stretches of windows with such keys.  Equal stretches become one row with
-   their smallest doc_id, so a passage that a third of the corpus shares is compared once.
+2. Documents meet in groups of a bounded size, whose members only their row keys decide.  A group cuts
+   out the stretches of windows with shared keys and sends each distinct one once, so a passage that a
+   third of the corpus has costs one copy a group.
 3. Stretches meet by key and are joined into one text per task.  Two-stage sorting builds its suffix
    array: only suffixes smaller than their successors are sorted directly, the others are induced
    by a scan over the buckets of first bytes.  Neighbours with a common prefix of LENGTH bytes hold
    the same string.
+4. The answers go back to the groups, which cut the same stretches again and remove what is repeated.
 
 Null and short texts lose nothing.  A null doc_id counts as larger than all others.
 """
@@ -31,12 +33,10 @@ from kerbside.llm.text import cut_lineage, read_table
 LENGTH = 50
 GRAM = 16
 RANGE_KEYS = 1_000_000
-TASK_BYTES = 2_000_000
-PIECE_BYTES = 68  # of a usual stretch
-# Rows of per-document lists up to this number of entries are sent to every task.
-MAX_BROADCAST_ENTRIES = 8_000_000
+GROUP_BYTES = 16_000_000  # of the texts that meet in one group
+TASK_BYTES = 2_000_000  # of text whose stretches are compared in one task
 LAST = (1 << 63) - 1
-SEPARATOR = 255  # never part of UTF-8
+SEVERAL = -1  # in place of a row key: documents of one batch share the key
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -68,66 +68,80 @@ def stretches(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([[0], cuts]), np.concatenate([cuts - 1, [len(keys) - 1]])
 
 
-def _bytes(text: str | None) -> bytes:
-    return (text or "").encode("utf-8", "replace")
-
-
 def distinct_keys(data: bytes) -> np.ndarray:
     """The distinct keys of a text, sorted."""
     keys = window_keys(data)
     return np.unique(keys[stretches(keys)[0]])
 
 
-def shared_keys(docs: DataFrame, total_bytes: int) -> DataFrame:
-    """doc_id and the lower halves of its keys that occur in another document too (and few more)."""
+def _numbers(column: pd.Series, dtype: type) -> np.ndarray:
+    """What all packed values of a column hold."""
+    return np.frombuffer(b"".join(column), dtype=dtype)
+
+
+def _runs(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else np.zeros(0, np.int64)
+
+
+def _packed(part: np.ndarray, columns: dict[str, np.ndarray]) -> dict[str, list]:
+    """One row for every part, with its values of each column as bytes."""
+    order = np.argsort(part, kind="stable")
+    part = part[order]
+    starts = _runs(part)
+    ends = np.append(starts, len(part))[1:]
+    rows: dict[str, list] = {"part": part[starts].tolist()}
+    for name, values in columns.items():
+        values = values[order]
+        rows[name] = [values[a:b].tobytes() for a, b in zip(starts, ends, strict=True)]
+    return rows
+
+
+def shared_keys(docs: DataFrame, total_bytes: int, groups: int) -> DataFrame:
+    """For every group (part), row keys and the lower halves of their keys that occur in other rows too.
+
+    A batch asks once for each key, however many of its documents have it.
+    """
     ranges = 1 + total_bytes // (RANGE_KEYS * 16)
+    schema = pa.schema([("part", pa.int64()), ("ids", pa.binary()), ("keys", pa.binary())])
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            own = [distinct_keys(_bytes(t.as_py())) for t in batch.column("text")]
+            ids = batch.column("row_key").to_numpy(zero_copy_only=False)
+            own = [distinct_keys(t.as_py() or b"") for t in batch.column("data")]
             if not sum(map(len, own)):
                 continue
             keys, owner = np.concatenate(own), np.repeat(ids, list(map(len, own)))
             order = np.argsort(keys, kind="stable")
             keys, owner = keys[order], owner[order]
-            starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            starts = _runs(keys)
             alone = np.minimum.reduceat(owner, starts) == np.maximum.reduceat(owner, starts)
             known = ~np.repeat(alone, np.diff(np.append(starts, len(keys))))
             # Keys that two documents of this batch share need no answer; others learn of them by a mark.
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([-1]), pa.array([owner[known].tobytes()]), pa.array([keys[known].astype(np.uint32).tobytes()])],
-                ["part", "ids", "keys"])
-            keys, owner = keys[starts], np.where(alone, owner[starts], -1)
+            rows = _packed(-1 - owner[known] % groups, {"ids": owner[known], "keys": keys[known].astype(np.uint32)})
+            yield pa.RecordBatch.from_pydict(rows, schema)
+            keys, owner = keys[starts], np.where(alone, owner[starts], SEVERAL)
             # Keys are minima, so their range is taken from lower bits, which are even.
             part = (keys >> np.uint64(32) & np.uint64(0xFFFFFF)) * np.uint64(ranges) >> np.uint64(24)
-            order = np.argsort(part, kind="stable")
-            keys, owner, part = keys[order].astype(np.uint32), owner[order], part[order]
-            cuts = np.searchsorted(part, np.arange(ranges + 1, dtype=np.uint64))
-            pieces = [(r, a, b) for r, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r for r, _, _ in pieces], pa.int64()), pa.array([owner[a:b].tobytes() for _, a, b in pieces]),
-                 pa.array([keys[a:b].tobytes() for _, a, b in pieces])], ["part", "ids", "keys"])
+            order = np.argsort(owner, kind="stable")  # runs of one owner compress well
+            rows = _packed(part[order].astype(np.int64), {"ids": owner[order], "keys": keys[order].astype(np.uint32)})
+            yield pa.RecordBatch.from_pydict(rows, schema)
 
     def answered(pieces: pd.DataFrame) -> pd.DataFrame:
-        ids = np.frombuffer(b"".join(pieces.ids), dtype=np.int64)
-        keys = np.frombuffer(b"".join(pieces["keys"]), dtype=np.uint32)
+        ids, keys = _numbers(pieces.ids, np.int64), _numbers(pieces["keys"], np.uint32)
         if len(ids) and pieces.part.iloc[0] >= 0:
             order = np.argsort(keys, kind="stable")
             ids, keys = ids[order], keys[order]
-            starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-            several = (np.minimum.reduceat(ids, starts) != np.maximum.reduceat(ids, starts)) | (ids[starts] == -1)
-            shared = np.repeat(several, np.diff(np.append(starts, len(keys)))) & (ids != -1)
+            starts = _runs(keys)
+            several = (np.minimum.reduceat(ids, starts) != np.maximum.reduceat(ids, starts)) | (ids[starts] == SEVERAL)
+            shared = np.repeat(several, np.diff(np.append(starts, len(keys)))) & (ids != SEVERAL)
             ids, keys = ids[shared], keys[shared]
         order = np.argsort(ids, kind="stable")
-        found, cuts = np.unique(ids[order], return_index=True)
-        lists = np.split(keys[order].view(np.int32), cuts[1:]) if len(cuts) else []
-        return pd.DataFrame({"doc_id": found, "keys": pd.Series(lists, dtype=object)})
+        return pd.DataFrame(_packed(ids[order] % groups, {"ids": ids[order], "keys": keys[order]}))
 
-    sent = docs.select("doc_id", "text").mapInArrow(asked, "part long, ids binary, keys binary")
+    sent = docs.select("row_key", "data").mapInArrow(asked, "part long, ids binary, keys binary")
     salt = F.when(F.col("part") < 0, F.xxhash64("ids")).otherwise(0)
-    answers = sent.groupBy("part", salt.alias("salt")).applyInPandas(answered, "doc_id long, keys array<int>")
-    return answers.groupBy("doc_id").agg(F.flatten(F.collect_list("keys")).alias("keys"))
+    return sent.groupBy("part", salt.alias("salt")).applyInPandas(answered, "part long, ids binary, keys binary")
 
 
 def wanted_stretches(data: bytes, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -138,53 +152,46 @@ def wanted_stretches(data: bytes, wanted: np.ndarray) -> tuple[np.ndarray, np.nd
     return a[use], b[use], own[a[use]]
 
 
-def _halves(keys: pa.Scalar) -> np.ndarray:
-    return keys.values.to_numpy(zero_copy_only=False).view(np.uint32)
+class Places:
+    """The stretches with shared keys in one group of documents.
 
+    The same documents and keys give the same numbers in whatever order they arrive.
+    """
 
-def distinct_pieces(docs: DataFrame, tasks: int) -> DataFrame:
-    """task, piece, and the smallest and largest doc_id that has it, once for every batch of documents."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            known: dict[bytes, int] = {}
-            task, number, owner = [], [], []
-            for doc_id, text, wanted in zip(*(batch.column(c) for c in ("doc_id", "text", "keys")), strict=True):
-                data = _bytes(text.as_py())
-                a, b, keys = wanted_stretches(data, _halves(wanted))
-                number += [known.setdefault(data[i:j], len(known))
-                           for i, j in zip(a.tolist(), (b + LENGTH).tolist(), strict=True)]
-                task.append((keys * _A >> np.uint64(32)) % np.uint64(tasks))
-                owner.append(np.full(len(a), doc_id.as_py()))
-            if known:
-                owners, numbers = np.concatenate(owner), np.array(number)
-                tasks_of, low, high = (np.empty(len(known), dtype=np.int64) for _ in range(3))
-                tasks_of[numbers] = np.concatenate(task)
-                low[:], high[:] = LAST, -LAST
-                np.minimum.at(low, numbers, owners)
-                np.maximum.at(high, numbers, owners)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(tasks_of), pa.array(known.keys(), pa.binary()), pa.array(low), pa.array(high)],
-                    ["task", "piece", "owner", "latest"])
-    return docs.mapInArrow(cut, "task long, piece binary, owner long, latest long")
-
-
-def places(docs: DataFrame) -> DataFrame:
-    """row_key, doc_id, first (window) and piece_id of every stretch with a shared key."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row_key, doc_id, text, wanted in zip(*(batch.column(c) for c in ("row_key", "doc_id", "text", "keys")),
-                                                     strict=True):
-                data = _bytes(text.as_py())
-                a, b, _ = wanted_stretches(data, _halves(wanted))
-                if len(a):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([row_key.as_py()]), pa.array([doc_id.as_py()]), pa.array([a.astype(np.int32)]),
-                         pa.array([[data[i:j] for i, j in zip(a.tolist(), (b + LENGTH).tolist(), strict=True)]],
-                                  pa.list_(pa.binary()))], ["row_key", "doc_id", "firsts", "pieces"])
-    packed = docs.mapInArrow(
-        cut, "row_key long, doc_id long, firsts array<int>, pieces array<binary>")
-    return packed.select("row_key", "doc_id", F.explode(F.arrays_zip("firsts", "pieces")).alias("s")).select(
-        "row_key", "doc_id", F.col("s.firsts").alias("first"), F.xxhash64("s.pieces").alias("piece_id"))
+    def __init__(self, texts: pd.DataFrame, keys: pd.DataFrame) -> None:
+        ids, halves = _numbers(keys.ids, np.int64), _numbers(keys["keys"], np.uint32)
+        order = np.argsort(ids, kind="stable")
+        ids, halves = ids[order], halves[order]
+        starts = _runs(ids)
+        wanted = dict(zip(ids[starts].tolist(), np.split(halves, starts[1:]), strict=False))
+        rows = texts[texts.row_key.isin(wanted)].drop_duplicates("row_key").sort_values("row_key")
+        pieces: dict[bytes, int] = {}
+        number, first, key, row = [np.zeros(0, int)], [np.zeros(0, int)], [np.zeros(0, np.uint64)], [np.zeros(0, int)]
+        for n, (row_key, data) in enumerate(zip(rows.row_key, rows.data, strict=True)):
+            a, b, k = wanted_stretches(data, wanted[row_key])
+            number.append(np.array([pieces.setdefault(data[i:j], len(pieces)) for i, j in
+                                    zip(a.tolist(), (b + LENGTH).tolist(), strict=True)], dtype=int))
+            first.append(a)
+            key.append(k)
+            row.append(np.full(len(a), n))
+        self.pieces = list(pieces)
+        self.number, self.first, self.key, row = map(np.concatenate, (number, first, key, row))
+        self.row_key, self.doc_id = rows.row_key.to_numpy()[row], rows.doc_id.to_numpy()[row]
+
+
+def distinct_pieces(places: Places, tasks: int) -> Iterator[dict]:
+    """For every task, the group's distinct stretches with the smallest and largest doc_id that has each."""
+    n = len(places.pieces)
+    low, high, task = np.full(n, LAST), np.full(n, -LAST), np.empty(n, dtype=np.int64)
+    np.minimum.at(low, places.number, places.doc_id)
+    np.maximum.at(high, places.number, places.doc_id)
+    task[places.number] = (places.key * _A >> np.uint64(32)) % np.uint64(tasks)
+    sizes = np.array(list(map(len, places.pieces)), dtype=np.int32)
+    rows = _packed(task, {"numbers": np.arange(n, dtype=np.int32), "sizes": sizes, "low": low, "high": high})
+    for k, (part, numbers) in enumerate(zip(rows["part"], rows["numbers"], strict=True)):
+        data = b"".join(places.pieces[i] for i in np.frombuffer(numbers, dtype=np.int32))
+        yield {c: v[k] for c, v in rows.items()} | {
+            "part": part, "pieces": pa.compress(data, codec="zstd", asbytes=True)}
 
 
 def strings(codes: np.ndarray, length: int) -> np.ndarray:
@@ -253,78 +260,95 @@ def first_owners(pieces: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
     return [result[b:b + size - LENGTH + 1] for b, size in zip(begins, sizes, strict=True)]
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """row_key and the byte spans (start, end) that earlier documents hold.  Needs row_key, doc_id, text."""
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    keys = cut_lineage(shared_keys(docs, total))
-    n_docs, n_keys = keys.agg(F.count("*"), F.coalesce(F.sum(F.size("keys")), F.lit(0))).first()
-    # Both readers take all of these columns, so that Spark shuffles the texts once for the two.
-    sharing = docs.join(F.broadcast(keys) if n_keys + 8 * n_docs <= MAX_BROADCAST_ENTRIES else keys, "doc_id").select(
-        "row_key", "doc_id", "text", "keys")
-    pieces = distinct_pieces(sharing, 1 + n_keys * PIECE_BYTES // TASK_BYTES)
-
-    def compared(rows: pd.DataFrame) -> pd.DataFrame:
-        once = rows.groupby("piece_id", as_index=False).agg({"piece": "first", "owner": "min", "latest": "max"})
-        # All windows of a stretch have one key, so its first tells.
-        ends = once.piece.map(len).cumsum().to_numpy()
-        once["key"] = window_keys(b"".join(once.piece))[np.append(0, ends[:-1]).astype(np.int64)] if len(once) else 0
-        # All copies of a key's only stretch are whole, so its first owner has every string in it.
-        several = once.key.duplicated(keep=False)
-        whole = once[~several & (once.owner < once.latest)]
-        found = list(zip(whole.piece_id, np.zeros(len(whole), dtype=int), whole.piece.map(len) - LENGTH + 1, whole.owner,
-                         strict=True))
-        mixed = once[several]
-        if len(mixed):
-            firsts = first_owners(list(mixed.piece), mixed.owner.to_numpy())
-            for piece_id, latest, first in zip(mixed.piece_id, mixed.latest, firsts, strict=True):
-                cuts = np.concatenate([[0], np.flatnonzero(first[1:] != first[:-1]) + 1, [len(first)]])
-                found += [(piece_id, int(a), int(b), int(first[a])) for a, b in zip(cuts, cuts[1:], strict=False)
-                          if first[a] < latest]
-        return pd.DataFrame(found, columns=["piece_id", "low", "high", "owner"])
-    # Ids are computed where the stretches meet, which spares sending them.
-    owners = pieces.repartition("task").withColumn("piece_id", F.xxhash64("piece")).groupBy("task").applyInPandas(
-        compared, "piece_id long, low int, high int, owner long")
-    repeats = places(sharing).join(owners, "piece_id").where(F.col("owner") < F.col("doc_id"))
-    span = F.struct((F.col("first") + F.col("low")).alias("start"), (F.col("first") + F.col("high") + LENGTH - 1).alias("end"))
-    return repeats.groupBy("row_key").agg(F.collect_list(span).alias("spans"))
-
-
-def merged(spans: list[dict]) -> list[tuple[int, int]]:
-    """The same bytes as maximal runs, in order."""
-    runs: list[list[int]] = []
-    for a, b in sorted((s["start"], s["end"]) for s in spans):
-        if runs and a <= runs[-1][1]:
-            runs[-1][1] = max(b, runs[-1][1])
-        else:
-            runs.append([a, b])
-    return [(a, b) for a, b in runs]
-
-
-def with_row_keys(docs: DataFrame) -> DataFrame:
-    return docs.select(F.xxhash64("doc_id", "text").alias("row_key"),
-                       F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc_id"), "text")
+ANSWER = np.dtype([("number", "i4"), ("low", "i4"), ("high", "i4"), ("owner", "i8")])
+
+
+def compared(rows: pd.DataFrame) -> pd.DataFrame:
+    """For every group (part), which windows of its stretches an earlier document has, and the first that does."""
+    blocks: list[bytes] = []
+    for sizes, packed in zip(rows.sizes, rows.pieces, strict=True):
+        ends = np.cumsum(np.frombuffer(sizes, dtype=np.int32), dtype=np.int64)
+        data = pa.decompress(packed, decompressed_size=int(ends[-1]), codec="zstd", asbytes=True)
+        blocks += [data[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
+    known: dict[bytes, int] = {}
+    code = np.array([known.setdefault(piece, len(known)) for piece in blocks], dtype=np.int64)
+    low, high = _numbers(rows.low, np.int64), _numbers(rows.high, np.int64)
+    owner, latest = np.full(len(known), LAST), np.full(len(known), -LAST)
+    np.minimum.at(owner, code, low)
+    np.maximum.at(latest, code, high)
+    once = list(known)
+    # All windows of a stretch have one key, so its first tells.
+    ends = np.cumsum(list(map(len, once)))
+    keys = window_keys(b"".join(once))[np.append(0, ends[:-1])]
+    # All copies of a key's only stretch are whole, so its first owner has every string in it.
+    several = pd.Series(keys).duplicated(keep=False).to_numpy()
+    found = [(i, 0, len(once[i]) - LENGTH + 1, owner[i]) for i in np.flatnonzero(~several & (owner < latest)).tolist()]
+    mixed = np.flatnonzero(several)
+    if len(mixed):
+        for i, first in zip(mixed.tolist(), first_owners([once[i] for i in mixed], owner[mixed]), strict=True):
+            cuts = np.concatenate([[0], _runs(first)[1:], [len(first)]]).tolist()
+            found += [(i, a, b, first[a]) for a, b in zip(cuts, cuts[1:], strict=False) if first[a] < latest[i]]
+    groups = np.repeat(rows.group.to_numpy(), rows.sizes.map(len).to_numpy() // 4)
+    asked = pd.DataFrame({"code": code, "part": groups, "number": _numbers(rows.numbers, np.int32), "latest": high})
+    told = asked.merge(pd.DataFrame(found, columns=["code", "low", "high", "owner"]).astype("int64"), "inner", "code")
+    told = told[told.owner < told.latest]
+    answers = np.empty(len(told), dtype=ANSWER)
+    for name in ANSWER.names:
+        answers[name] = told[name]
+    return pd.DataFrame(_packed(told.part.to_numpy(), {"answers": answers}))
+
+
+def repeated_spans(places: Places, answers: np.ndarray) -> dict[int, list[tuple[int, int]]]:
+    """The maximal runs of bytes that each row loses, by row key."""
+    answers = answers[np.argsort(answers["number"], kind="stable")]
+    begin, end = (np.searchsorted(answers["number"], places.number, side) for side in ("left", "right"))
+    place = np.repeat(np.arange(len(begin)), end - begin)
+    own = answers[np.arange(len(place)) - np.repeat(np.cumsum(end - begin) - (end - begin), end - begin) + begin[place]]
+    lost = own["owner"] < places.doc_id[place]
+    place, own = place[lost], own[lost]
+    spans = pd.DataFrame({"row_key": places.row_key[place], "start": places.first[place] + own["low"],
+                          "end": places.first[place] + own["high"] + LENGTH - 1}).sort_values(["row_key", "start"])
+    reach = spans.groupby("row_key").end.cummax().groupby(spans.row_key).shift(fill_value=-1)
+    run = (spans.start > reach).cumsum()
+    merged = spans.groupby(run).agg({"row_key": "first", "start": "min", "end": "max"})
+    runs: dict[int, list[tuple[int, int]]] = {}
+    for row_key, a, b in merged.itertuples(index=False):
+        runs.setdefault(row_key, []).append((a, b))
+    return runs
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """doc_id, n_bytes, the removed runs and the remaining bytes (kept) of every row."""
-    keyed = with_row_keys(docs)
-    spans = cut_lineage(repeated_spans(keyed))
-    if (spans.agg(F.sum(F.size("spans") + 4)).first()[0] or 0) <= MAX_BROADCAST_ENTRIES // 4:
-        spans = F.broadcast(spans)
-
-    def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [_bytes(t.as_py()) for t in batch.column("text")]
-            runs = [merged(s.as_py() or []) for s in batch.column("spans")]
-            kept = [b"".join(t[a:b] for a, b in zip([0, *(e for _, e in r)], [*(s for s, _ in r), len(t)], strict=True))
-                    for t, r in zip(texts, runs, strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(map(len, texts), pa.int64()),
-                 pa.array([[{"start": a, "end": b} for a, b in r] for r in runs],
-                          pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-                 pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept"])
-    rows = keyed.join(spans, "row_key", "left").select(F.nullif("doc_id", F.lit(LAST)).alias("doc_id"), "text", "spans")
-    return rows.mapInArrow(removed, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("row_key"),
+                        F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc_id"),
+                        F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("data"))
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups, tasks = 1 + total // GROUP_BYTES, 1 + total // TASK_BYTES
+    keys = cut_lineage(shared_keys(keyed, total, groups))
+    # Both readers group the same columns, so that Spark shuffles the texts once for the two.
+    texts = keyed.withColumn("part", F.pmod("row_key", F.lit(groups))).groupBy("part")
+
+    def cut(texts: pd.DataFrame, keys: pd.DataFrame) -> pd.DataFrame:
+        names = ["part", "numbers", "sizes", "low", "high", "pieces"]
+        rows = pd.DataFrame(list(distinct_pieces(Places(texts, keys), tasks)), columns=names)
+        return rows.assign(group=texts.part.iloc[0] if len(texts) else 0)
+
+    def removed(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        told = known.answers.notna()
+        runs = repeated_spans(Places(texts, known[~told]), _numbers(known.answers[told], ANSWER))
+        lost = [runs.get(k, []) for k in texts.row_key]
+        kept = [b"".join(t[a:b] for a, b in zip([0, *(e for _, e in r)], [*(s for s, _ in r), len(t)], strict=True))
+                for t, r in zip(texts.data, lost, strict=True)]
+        return pd.DataFrame({"doc_id": texts.doc_id, "n_bytes": texts.data.map(len), "kept": kept,
+                             "removed": [[{"start": a, "end": b} for a, b in r] for r in lost]})
+
+    pieces = texts.cogroup(keys.groupBy("part")).applyInPandas(
+        cut, "part long, group long, numbers binary, sizes binary, low binary, high binary, pieces binary")
+    answers = pieces.groupBy("part").applyInPandas(compared, "part long, answers binary")
+    known = keys.unionByName(answers, allowMissingColumns=True)
+    rows = texts.cogroup(known.groupBy("part")).applyInPandas(
+        removed, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
+    return rows.withColumn("doc_id", F.nullif("doc_id", F.lit(LAST)))
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from kerbside.llm import html_text, kernel_quality, maxent, privacy, shingle_join, substring_dedup
@@ -70,7 +71,10 @@ def test_suffix_array_orders_suffixes():
         assert sorted(order) == list(range(len(data))) and cut == sorted(cut)
 
 
-def test_repeated_bytes_equal_brute_force(spark):
+@pytest.mark.parametrize("size", [300, 1 << 30])
+def test_repeated_bytes_equal_brute_force(spark, monkeypatch, size):
+    for bound in ("GROUP_BYTES", "TASK_BYTES", "RANGE_KEYS"):  # many small groups, or one
+        monkeypatch.setattr(substring_dedup, bound, size)
     passage = "é" + prose(80, 30)
     docs = odd_docs(spark, (30, prose(2) + passage + prose(3)), (31, passage + prose(4)), (32, passage[:49]), (33, "z" * 400), (34, "z" * 90))
     rows = [(r.doc_id if r.doc_id is not None else 1 << 62, (r.text or "").encode()) for r in docs.collect()]
