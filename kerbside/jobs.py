@@ -13,8 +13,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.plans import baskets, demand, harmonized, members, quality, sales, series, simulate, stats, store
-from kerbside.plans import views, weather
+from kerbside.plans import baskets, demand, harmonized, ingredients, members, quality, queues, sales, series
+from kerbside.plans import simulate, stats, store, views, weather
 from kerbside.session import apply_settings, new_run_dir
 from kerbside.sources.records import store_records
 from kerbside.sources.tables import Tables
@@ -262,6 +262,16 @@ def forecast_city_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return demand.forecast_city_sales(demand.sales_with_weather(_tables(spark, tables_dir)), FORECAST_START)
 
 
+def ingredient_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units sold per city, month and ingredient."""
+    return ingredients.ingredient_demand(_tables(spark, tables_dir))
+
+
+def city_rush_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The largest number of customers waiting at once, per city and day."""
+    return queues.city_rush_peaks(_tables(spark, tables_dir))
+
+
 def items_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baskets.items_bought_together(_tables(spark, tables_dir))
 
