@@ -262,6 +262,11 @@ def forecast_city_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return demand.forecast_city_sales(demand.sales_with_weather(_tables(spark, tables_dir)), FORECAST_START)
 
 
+def recommend_menu_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five menu items to suggest to each loyalty member."""
+    return baskets.recommend_menu_items(_tables(spark, tables_dir))
+
+
 def ingredient_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units sold per city, month and ingredient."""
     return ingredients.ingredient_demand(_tables(spark, tables_dir))

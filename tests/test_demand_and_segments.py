@@ -115,3 +115,28 @@ def test_scores_with_nulls_ties_and_no_rows(spark):
     bounds = score_bounds(df, "v", 5)
     assert [r[0] for r in df.select(score(F.col("v"), bounds, "int")).collect()] == [1, 1, 2, 2, 2, 3, 4, 4, 5, 5]
     assert score_bounds(df.limit(0), "v", 5) == [None] * 4
+
+
+def test_suggestions_equal_scores_over_all_members(spark, folder):
+    t = Tables(spark, folder)
+    members, menu = ({r[0] for r in df.collect()} - {None} for df in (
+        t.customer_loyalty.select("customer_id"), t.menu.select("menu_item_id")))
+    buyers = defaultdict(set)
+    for r in t.order_header.collect():
+        if r.customer_id in members and r.order_id is not None:
+            buyers[r.order_id].add(r.customer_id)
+    bought, fans = defaultdict(set), defaultdict(set)
+    for r in t.order_detail.collect():
+        for member in buyers.get(r.order_id, ()) if r.menu_item_id in menu else ():
+            bought[member].add(r.menu_item_id)
+            fans[r.menu_item_id].add(member)
+    alike = {(a, b): len(fans[a] & fans[b]) / (len(fans[a]) * len(fans[b])) ** 0.5 for a in fans for b in fans if a != b}
+    want = {}
+    for member, own in bought.items():
+        scores = [(-round(sum(alike[a, b] for a in own), 9), b) for b in fans.keys() - own]
+        for place, (score, item) in enumerate(sorted(s for s in scores if s[0] < 0)[:5], 1):
+            want[member, place] = item, -score
+    got = {(r.customer_id, r.place): (r.menu_item_id, r.score) for r in jobs.recommend_menu_items(spark, folder).collect()}
+    assert got.keys() == want.keys() and got
+    assert all(item not in bought[member] for (member, _), (item, _) in got.items())
+    assert [s for _, s in got.values()] == pytest.approx([want[k][1] for k in got], abs=2e-9)
