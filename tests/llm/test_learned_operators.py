@@ -62,6 +62,16 @@ def test_tree_levels_find_every_pair_in_reach():
         assert set(np.flatnonzero(near)) <= set(shingle_join.descend(tree, points[i], sizes[i], i - 1))
 
 
+def test_wanted_texts_are_found_by_few_bitmaps(spark, monkeypatch):
+    """Bitmaps that are nearly full still lose no text and add none."""
+    monkeypatch.setattr(shingle_join, "MAX_BITMAPS", 1)
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("made up "), "id").alias("text"))
+    wanted = shingle_join.row_keys(docs.unionByName(docs)).where("doc_id % 2 = 0").select(
+        "row_key", F.col("doc_id").alias("set_id")).distinct()
+    found = shingle_join.wanted_texts(docs.unionByName(docs), wanted, 30_000)
+    assert found.where("text = concat('made up ', set_id)").count() == found.count() == 30_000
+
+
 def test_suffix_array_orders_suffixes():
     rng = random.Random(3)
     for k in range(200):
