@@ -62,6 +62,18 @@ def test_tree_levels_find_every_pair_in_reach():
         assert set(np.flatnonzero(near)) <= set(shingle_join.descend(tree, points[i], sizes[i], i - 1))
 
 
+def test_sets_that_differ_too_much_are_not_compared(monkeypatch):
+    """A family of edited copies, most of them too far apart to link, needs few comparisons of whole sets."""
+    rng = np.random.default_rng(8)
+    base = rng.integers(0, 1 << 63, 400, dtype=np.uint64)
+    keys = [np.unique(np.concatenate([base[80:], rng.integers(0, 1 << 63, 80, dtype=np.uint64)])) for _ in range(150)]
+    keys += [np.unique(np.concatenate([keys[0][k:], base[:1]])) for k in range(1, 6)]
+    compared, overlap = [], shingle_join.overlap
+    monkeypatch.setattr(shingle_join, "overlap", lambda a, b: compared.append(1) or overlap(a, b))
+    assert len(shingle_join.linked(keys, np.zeros(len(keys), dtype=np.int64))) == 5
+    assert len(compared) < len(keys)
+
+
 def test_wanted_texts_are_found_by_few_bitmaps(spark, monkeypatch):
     """Bitmaps that are nearly full still lose no text and add none."""
     monkeypatch.setattr(shingle_join, "MAX_BITMAPS", 1)
