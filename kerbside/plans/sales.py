@@ -116,8 +116,13 @@ def _ranked(df: DataFrame, partition: list[str], order, k: int) -> DataFrame:
 
 
 def top_menu_items_by_city(t: Tables, k: int = 10) -> DataFrame:
-    """The ``k`` items with the highest revenue per city (ties: smaller id)."""
-    per_item = order_lines(t).groupBy("country", "primary_city", "menu_item_id").agg(
+    """The ``k`` items with the highest revenue per city (ties: smaller id).
+
+    Lines are summed per name first: the smallest of several texts needs sorted rows, which are few then.
+    """
+    item = ["country", "primary_city", "menu_item_id"]
+    per_name = order_lines(t).groupBy(*item, "menu_item_name").agg(F.sum("price").alias("price"))
+    per_item = per_name.groupBy(*item).agg(
         _sum0("price").cast("decimal(38,4)").alias("revenue"),
         F.min("menu_item_name").alias("menu_item_name"))
     ranked = _ranked(per_item, ["country", "primary_city"],

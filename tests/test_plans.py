@@ -90,6 +90,13 @@ def test_distinct_counts_expand_orders_not_lines(spark, sf0001, name):
     assert "HashAggregate (" in below, "lines are reduced between the joins and the expansion"
 
 
+@pytest.mark.parametrize("name", ["top_menu_items_by_city"])
+def test_smallest_names_do_not_sort_lines(spark, sf0001, name):
+    text = plan_text(getattr(jobs, name)(spark, sf0001))
+    above = text[:text.index("Join")]
+    assert above.rindex("HashAggregate") > above.rfind("SortAggregate"), "lines are summed before names are compared"
+
+
 def test_defect_counts_read_whole_order_rows_once(spark, sf0001):
     df = jobs.validate_raw_orders(spark, sf0001)
     assert (scans(df, "order_header"), scans(df, "order_detail")) == (2, 1)
