@@ -149,16 +149,23 @@ def menu_item_margin(t: Tables) -> DataFrame:
 
 
 def franchise_sales(t: Tables) -> DataFrame:
-    """Sales, orders and trucks per franchisee; lines are reduced to one row per order first."""
+    """Sales, orders and trucks per franchisee; lines are reduced to one row per order first.
+
+    A franchisee with several names has every line under each of them, so each name has all its orders and trucks.
+    """
     group = ["franchise_id", "franchise_flag"]
-    orders = order_lines(t).groupBy(*group, "franchisee_first_name", "franchisee_last_name", "truck_id", "order_id").agg(
-        F.sum("price").alias("price"))
-    return orders.groupBy(*group).agg(
+    named = [*group, "franchisee_first_name", "franchisee_last_name"]
+    orders = order_lines(t).groupBy(*named, "truck_id", "order_id").agg(F.sum("price").alias("price"))
+    per_name = orders.groupBy(*named).agg(
+        F.sum("price").alias("price"),
+        F.countDistinct("order_id").alias("orders"),
+        F.countDistinct("truck_id").alias("trucks"))
+    return per_name.groupBy(*group).agg(
         F.min("franchisee_first_name").alias("franchisee_first_name"),
         F.min("franchisee_last_name").alias("franchisee_last_name"),
         _sum0("price").cast("decimal(38,4)").alias("sales"),
-        F.countDistinct("order_id").alias("orders"),
-        F.countDistinct("truck_id").alias("trucks"))
+        F.max("orders").alias("orders"),
+        F.max("trucks").alias("trucks"))
 
 
 def member_share_of_sales(t: Tables) -> DataFrame:

@@ -90,7 +90,7 @@ def test_distinct_counts_expand_orders_not_lines(spark, sf0001, name):
     assert "HashAggregate (" in below, "lines are reduced between the joins and the expansion"
 
 
-@pytest.mark.parametrize("name", ["top_menu_items_by_city"])
+@pytest.mark.parametrize("name", ["top_menu_items_by_city", "franchise_sales"])
 def test_smallest_names_do_not_sort_lines(spark, sf0001, name):
     text = plan_text(getattr(jobs, name)(spark, sf0001))
     above = text[:text.index("Join")]
