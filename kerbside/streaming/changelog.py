@@ -22,6 +22,12 @@ from kerbside.streaming.feeds import DETAIL, HEADER, SIDES, STREAM_NAMES
 
 ROW_KEYS = {HEADER: "order_id", DETAIL: "order_detail_id"}
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
+
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class OrderChanges:
     """The change log of both order tables below one root folder."""
@@ -55,15 +61,22 @@ class OrderChanges:
         return (self.spark.read.schema(schema).parquet(f"{self.root}/{side}")
                 .filter((F.col("batch") > after) & (F.col("batch") <= upto)).drop("batch"))
 
-    def changes(self, side: str, after: int, upto: int | None = None) -> DataFrame:
-        """Net signed rows of the batches after ``after``: the table's columns and ``change``."""
-        return net_changes(self._log(side, after, self.last_batch() if upto is None else upto))
+    def changes(self, side: str, after: int, upto: int | None = None, only: Narrowing = _all_rows) -> DataFrame:
+        """Net signed rows of the batches after ``after``: the table's columns and ``change``.
+
+        ``only`` picks rows by their own values.  It is applied before equal rows are brought together, so
+        the rest of the log isn't shuffled.
+        """
+        return net_changes(only(self._log(side, after, self.last_batch() if upto is None else upto)))
+
+    def counted_rows(self, side: str, upto: int | None = None, only: Narrowing = _all_rows) -> DataFrame:
+        """The table after batch ``upto`` (default: now), with the occurrences of each row in ``change``.
 
-    def counted_rows(self, side: str, upto: int | None = None) -> DataFrame:
-        """The table after batch ``upto`` (default: now), with the occurrences of each row in ``change``."""
-        log = self._log(side, -1, self.last_batch() if upto is None else upto)
-        base = self.spark.read.schema(RAW_TABLE_DDL[side]).parquet(self.base[side]).withColumn(
-            "change", F.lit(1).cast("long"))
+        ``only`` picks rows as in ``changes``, here from the base table too.
+        """
+        log = only(self._log(side, -1, self.last_batch() if upto is None else upto))
+        base = only(self.spark.read.schema(RAW_TABLE_DDL[side]).parquet(self.base[side]).withColumn(
+            "change", F.lit(1).cast("long")))
         keys = log.select(F.col(ROW_KEYS[side]).alias("__key")).distinct()
         changed = F.col(ROW_KEYS[side]).eqNullSafe(F.col("__key"))
         touched = base.join(keys, changed, "left_semi").unionByName(log)

@@ -3,7 +3,8 @@
 A refresh takes the order changes since the last one and turns them into signed order lines: changed
 headers meet the lines as they are now, unchanged headers meet the changed lines.  What a line took part in
 before counts against its old day, what it takes part in now counts for its new day, so the sums per
-city-day stay those of a fresh computation.  Only orders named in the changes are read from the big tables.
+city-day stay those of a fresh computation.  Headers of other days and cities than the stored ones are left out
+first, and then lines of other orders, so little of the big tables is ever shuffled.
 
 The stored state also keeps each day's exact sales and its number of weather rows, since sums of rounded
 sales would drift.  Its version is the last change batch that it includes: a refresh without new changes
@@ -17,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.dates import ntz, to_day
+from kerbside.functions.dates import day_range, ntz, to_day
 from kerbside.operators.joins import broadcast_bounded, semi_join
 from kerbside.plans.harmonized import order_lines
 from kerbside.plans.store import STORED_COLUMNS, WeatherSalesStore, computed_unique, to_stored
@@ -25,7 +26,7 @@ from kerbside.plans.weather import daily_weather, weather_by_city_day, weather_s
 from kerbside.schemas import WEATHER_SALES_DDL
 from kerbside.session import work_root
 from kerbside.sources.tables import Tables
-from kerbside.streaming.changelog import OrderChanges
+from kerbside.streaming.changelog import Narrowing, OrderChanges
 from kerbside.streaming.feeds import DETAIL, HEADER
 
 LEDGER_DDL = WEATHER_SALES_DDL + ", weather_rows bigint, exact_sales decimal(38,4)"
@@ -68,16 +69,31 @@ class WeatherSalesCorrections:
     def read(self) -> DataFrame:
         return self.store.read().select(*STORED_COLUMNS)
 
+    def _headers_of(self, days: DataFrame) -> Narrowing:
+        """Keeps the headers stamped within the stored days, of trucks in the stored cities."""
+        first, last = days.agg(F.min("date"), F.max("date")).first()
+        cities = days.select(F.col("city_name").alias("primary_city"), F.col("country_desc").alias("country")).distinct()
+        trucks = semi_join(self.t.truck, F.broadcast(cities), ["primary_city", "country"]).select("truck_id").distinct()
+        trucks = broadcast_bounded(trucks, self.t.rows("truck"))
+
+        def narrow(headers: DataFrame) -> DataFrame:
+            if first is None:
+                return headers.limit(0)
+            return semi_join(headers.filter(day_range(F.col("order_ts"), first, last, timestamp=True)), trucks, "truck_id")
+        return narrow
+
     def changed_days(self, after: int, upto: int) -> DataFrame:
-        """Per city-day with changed order lines: by how much its sales changed."""
+        """Per stored city-day with changed order lines: by how much its sales changed."""
         work_root(self.log.spark)
-        headers, lines = (self.log.changes(side, after, upto).checkpoint() for side in (HEADER, DETAIL))
-
-        def orders_of(changes: DataFrame) -> DataFrame:
-            ids = changes.select("order_id").distinct()
-            return broadcast_bounded(ids, changes.count())
-        lines_now = semi_join(self.log.counted_rows(DETAIL, upto), orders_of(headers), "order_id")
-        headers_before = semi_join(self.log.counted_rows(HEADER, after), orders_of(lines), "order_id")
+        stored = self._headers_of(self.store.read(after))
+        headers = self.log.changes(HEADER, after, upto, stored).checkpoint()
+        headers_before = self.log.counted_rows(HEADER, after, stored).checkpoint()
+
+        def lines_of(orders: DataFrame) -> Narrowing:
+            ids = broadcast_bounded(orders.select("order_id").distinct(), orders.count())
+            return lambda lines: semi_join(lines, ids, "order_id")
+        lines_now = self.log.counted_rows(DETAIL, upto, lines_of(headers))
+        lines = self.log.changes(DETAIL, after, upto, lines_of(headers_before))
         signed = signed_lines(self.t, headers, lines_now).unionByName(signed_lines(self.t, headers_before, lines))
         line = [c for c in signed.columns if c != "change"]
         net = signed.groupBy(*line).agg(F.sum("change").alias("change")).filter(F.col("change") != 0)

@@ -50,6 +50,14 @@ def test_sales_follow_every_kind_of_change(world):
     assert table(kept.refresh(last + dt.timedelta(hours=1))) == moved
 
 
+def test_refresh_leaves_out_orders_of_other_days(spark, world):
+    log, kept, _ = world
+    kept.seed("Valdoria", "Porto Vel", "2022-02", SEEDED)
+    log.insert(HEADER, frame(spark, HEADER, [header(8, "2022-02-03"), header(9, "2022-04-03"), header(10, "2022-02-03", truck_id=99)]))
+    log.insert(DETAIL, frame(spark, DETAIL, [line(n, n, "5") for n in (8, 9, 10)]))
+    assert [(r.s_date.day, r.s_date.month, r.more) for r in kept.changed_days(0, 2).collect()] == [(3, 2, Decimal(5))]
+
+
 def test_log_nets_rows_and_keeps_failed_consumers_waiting(spark, world):
     log, _, _ = world
     log.delete(HEADER, F.col("order_id") == 2)
