@@ -6,8 +6,10 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbside import jobs
+from kerbside.session import apply_settings
 from kerbside.sources.tables import Tables
 from kerbside.streaming.changes import table_changes
 
@@ -101,3 +103,9 @@ def test_defect_counts_read_whole_order_rows_once(spark, sf0001):
     df = jobs.validate_raw_orders(spark, sf0001)
     assert (scans(df, "order_header"), scans(df, "order_detail")) == (2, 1)
     assert plan_text(df).count("ReadSchema: struct<order_id:bigint>") == 1, "the second header scan reads ids only"
+
+
+def test_large_shuffles_are_read_by_small_tasks(spark):
+    apply_settings(spark)
+    keys = spark.range(8_000_000).groupBy(F.xxhash64("id").alias("key")).count()
+    assert keys.select(F.spark_partition_id()).distinct().count() > 6, "about 100 MB, at most 16 MB a task"
