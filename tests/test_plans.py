@@ -109,3 +109,10 @@ def test_large_shuffles_are_read_by_small_tasks(spark):
     apply_settings(spark)
     keys = spark.range(8_000_000).groupBy(F.xxhash64("id").alias("key")).count()
     assert keys.select(F.spark_partition_id()).distinct().count() > 6, "about 100 MB, at most 16 MB a task"
+
+
+def test_truck_utilization_keeps_tasks_small_in_any_session(spark, sf0001):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "64MB")
+    jobs.truck_utilization(spark, sf0001)
+    assert spark.conf.get(size) == "16MB"
