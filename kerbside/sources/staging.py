@@ -62,9 +62,12 @@ def read_stage_lines(spark: SparkSession, path: str) -> DataFrame:
                         F.col("value").alias("record"))
 
 
-def write_stage_csv(df: DataFrame, path: str, mode: str = "error") -> None:
-    """Write ``df`` in the staging dialect (no header, columns in table order)."""
-    df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+def write_stage_csv(df: DataFrame, path: str, mode: str = "error", compression: str = "none") -> None:
+    """Write ``df`` in the staging dialect (no header, columns in table order).
+
+    Loads recognize compressed files by their name.
+    """
+    df.write.mode(mode).options(**WRITE_OPTIONS).csv(path, compression=compression)
 
 
 def _checked_length(c: Column, name: str, limit: int) -> Column:

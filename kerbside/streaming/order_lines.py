@@ -65,9 +65,9 @@ class OrderLinesTable:
             return last
         added = self._new_lines(since, upto).withColumn("month", month_label(F.col("date")))
         number = last + 1
-        # One task per month and order range, so that a refresh leaves few files.
-        added.repartition("month", F.floor(F.col("order_id") / 1_000_000)).write.mode("overwrite").partitionBy(
-            "month").parquet(f"{self.path}/refresh={number}")
+        # Written as joined: gathering the wide rows by month would shuffle more than all the joins.  Adaptive
+        # execution sizes the join's tasks, so a small refresh still leaves few files.
+        added.write.mode("overwrite").partitionBy("month").parquet(f"{self.path}/refresh={number}")
         self.spark.createDataFrame([(number, *upto)], MARK_DDL).write.mode("overwrite").parquet(
             f"{self.path}/_marks/at={number}")
         return number

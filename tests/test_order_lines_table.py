@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from kerbside.plans.harmonized import analytics_orders
 from kerbside.sources.staging import StageLoader, write_stage_csv
@@ -44,3 +45,19 @@ def test_pairs_appear_once_when_complete(spark, tmp_path, steps, monkeypatch):
     assert [r.order_id for r in january.collect()] == [1]
     plan = january._jdf.queryExecution().toString()
     assert "month" in plan.rpartition("PartitionFilters: [")[2].partition("]")[0]
+
+
+def test_refresh_shuffles_for_its_joins_only(spark, tmp_path, monkeypatch):
+    t = small_world(spark, order_header=HEADERS, order_detail=LINES)
+    for side, rows in (("order_header", HEADERS), ("order_detail", LINES)):
+        write_stage_csv(frame(spark, side, rows), f"{tmp_path}/stage/{side}/0", compression="gzip")
+    plans, write = {}, DataFrameWriter.parquet
+
+    def noted(self, path, *args, **kwargs):
+        plans[path] = self._df._jdf.queryExecution().toString()
+        write(self, path, *args, **kwargs)
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    table = OrderLinesTable(StageLoader(spark, f"{tmp_path}/stage", f"{tmp_path}/raw"), f"{tmp_path}/lines", t)
+    number = table.refresh()
+    assert Counter(table.read().collect()) == Counter(analytics_orders(t).collect())
+    assert "Repartition" not in plans[f"{tmp_path}/lines/refresh={number}"]
