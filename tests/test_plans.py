@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,3 +117,15 @@ def test_truck_utilization_keeps_tasks_small_in_any_session(spark, sf0001):
     spark.conf.set(size, "64MB")
     jobs.truck_utilization(spark, sf0001)
     assert spark.conf.get(size) == "16MB"
+
+
+def test_order_line_tasks_do_not_grow_with_few_session_partitions(spark, sf0001):
+    parts = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(parts)
+    spark.conf.set(parts, "2")
+    try:
+        text = plan_text(jobs.truck_utilization(spark, sf0001))
+    finally:
+        spark.conf.set(parts, before)
+    shuffles = re.findall(r"hashpartitioning\(.*, (\d+)\)", text)
+    assert shuffles and min(map(int, shuffles)) >= 200
