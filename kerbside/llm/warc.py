@@ -21,7 +21,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.llm.text import read_table
@@ -180,16 +180,24 @@ def read_records(spark: SparkSession, folder: str, batch_bytes: int = 1 << 22) -
 
 
 def captures(found: DataFrame) -> DataFrame:
-    """One row per capture: the response or revisit, with its request and metadata nested beside it."""
-    def side(kind: str) -> DataFrame:
-        return found.where(F.col("type") == kind).select(
-            F.col("concurrent_to").alias(f"{kind}_of"),
-            F.struct("record_id", "date", "fields").alias(kind))
-    main = found.where(F.col("type").isin("response", "revisit"))
-    joined = main.join(side("request"), F.col("record_id") == F.col("request_of"), "left").join(
-        side("metadata"), F.col("record_id") == F.col("metadata_of"), "left")
+    """One row per capture: the response or revisit, with its request and metadata nested beside it.
+
+    The three meet in a window over the capture's identifier, so the archives are read once.
+    """
+    main = F.col("type").isin("response", "revisit")
+    keyed = found.where(main | (F.col("type").isin("request", "metadata") & F.col("concurrent_to").isNotNull())).withColumn(
+        "capture_id", F.when(main, F.col("record_id")).otherwise(F.col("concurrent_to")))
+    # A capture without an identifier stands alone.
+    keyed = keyed.withColumn("alone", F.when(F.col("capture_id").isNull(), F.monotonically_increasing_id()))
+    own = Window.partitionBy("capture_id", "alone")
+
+    def side(kind: str) -> Column:
+        return F.collect_list(F.when(F.col("type") == kind, F.struct("record_id", "date", "fields"))).over(own)
+    joined = keyed.withColumns({"requests": side("request"), "metadatas": side("metadata")}).where(main)
+    joined = joined.select("*", F.explode_outer("requests").alias("request")).select(
+        "*", F.explode_outer("metadatas").alias("metadata"))
     return joined.select(
-        F.col("record_id").alias("capture_id"), "target_uri", "date", "request",
+        "capture_id", "target_uri", "date", "request",
         F.struct("type", "payload_bytes", "payload_digest", "payload").alias("response"), "metadata")
 
 

@@ -61,3 +61,18 @@ def test_foreign_archive_with_a_member_per_record(spark, tmp_path):
     found, = warc.captures(warc.read_records(spark, str(folder))).collect()
     assert found.capture_id == "<r>" and bytes(found.response.payload) == body
     assert found.request.record_id == "<q>" and found.metadata is None
+
+
+def test_captures_read_the_archives_once(spark, tmp_path, capsys):
+    found = archived(spark, [(1, "http://a.example/", "one")], tmp_path)
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.count("FileScan text") == 1
+
+
+def test_captures_with_missing_or_several_companions(spark):
+    rows = [("a", "response", None), (None, "response", None), (None, "revisit", None), ("q1", "request", "a"),
+            ("q2", "request", "a"), ("m", "metadata", None), ("n", "metadata", "gone"), ("i", "warcinfo", "a")]
+    records = spark.createDataFrame([(*r, None, None, 0, None, {}, None) for r in rows], warc.RECORD)
+    found = [(r.capture_id, r.request and r.request.record_id, r.metadata) for r in warc.captures(records).collect()]
+    assert Counter(found) == {("a", "q1", None): 1, ("a", "q2", None): 1, (None, None, None): 2}
