@@ -38,6 +38,7 @@ STEP = 4096
 RATE = 0.15
 END = b"\n"  # no word holds a line break
 ENDING = 3
+PLACES = np.arange(ROWS * CLASSES // 2).reshape(ROWS, -1)  # where a row's pairs of weights are
 LIMIT = np.float32(80)
 ONES = np.ones(CLASSES, dtype=np.float32)  # summing by a product is faster; there are as many slots as classes
 
@@ -92,9 +93,11 @@ class Texts:
 
     def __init__(self, texts: list[list[bytes]], vocabulary: Vocabulary) -> None:
         flat = [w for t in texts for w in t]
-        self.names = list(set(flat))
-        index = dict(zip(self.names, range(len(self.names)), strict=True))
-        self.word = np.array(list(map(index.__getitem__, flat)), dtype=np.int64)
+        encoded = pa.array(flat, pa.binary()).dictionary_encode()
+        self.distinct, self.word = encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
+        # Words are numbered as they appear, so a new one has a new highest number.
+        first = np.flatnonzero(np.diff(np.maximum.accumulate(self.word), prepend=-1))
+        self.names = [flat[i] for i in first.tolist()]
         self.text = np.repeat(np.arange(len(texts)), list(map(len, texts)))
         classes = np.array([crc32(w[-ENDING:]) for w in self.names], dtype=np.int64) % CLASSES
         slots = np.array(list(map(vocabulary.slots.get, self.names, repeat(0))), dtype=np.int64)
@@ -106,11 +109,12 @@ class Texts:
         def before(values: np.ndarray, k: int, none: int) -> np.ndarray:
             return np.where(place >= k, np.roll(values, k), none)
         last, c1, c2, c3 = before(hashes[self.word], 1, 1), *(before(self.cls, k, CLASSES) for k in (1, 2, 3))
-        skip = np.sort(np.stack([c1, c2, c3]), axis=0)
-        mixed = [last * 5 + 1, (c1 * 40 + c2) * 7 + 2, (skip[0] * 40 + skip[1]) * 1640 + skip[2] * 11 + 3]
-        self.class_rows = np.stack([(m * 2654435761 >> 7) % ROWS for m in mixed], axis=1)
+        low, high = np.minimum(np.minimum(c1, c2), c3), np.maximum(np.maximum(c1, c2), c3)
+        middle = c1 + c2 + c3 - low - high
+        mixed = [last * 5 + 1, (c1 * 40 + c2) * 7 + 2, (low * 40 + middle) * 1640 + high * 11 + 3]
+        self.class_rows = np.stack([(m * 2654435761 >> 7) & (ROWS - 1) for m in mixed], axis=1)
         inside = [last * 3 + self.cls * 7919 + 5, (c1 * 40 + c2) * 40 + self.cls * 104729 + 6]
-        self.slot_rows = np.stack([(m * 2654435761 >> 7) % ROWS for m in inside], axis=1)
+        self.slot_rows = np.stack([(m * 2654435761 >> 7) & (ROWS - 1) for m in inside], axis=1)
 
 
 def log_shares(counts: np.ndarray) -> np.ndarray:
@@ -123,6 +127,7 @@ class Layer:
 
     def __init__(self, weights: np.ndarray) -> None:
         self.weights, self.seen = weights.copy(), np.zeros(ROWS, dtype=np.float32)
+        self.pairs = self.weights.view(np.complex64).ravel()  # the same memory
 
     def sums(self, rows: np.ndarray, bias: np.ndarray) -> np.ndarray:
         """Bias and weights of every outcome, within the range whose exponentials are finite."""
@@ -141,14 +146,12 @@ class Layer:
         slope *= (-1 / (slope @ ONES))[:, None]
         slope[np.arange(len(target)), target] += 1
         for k in range(rows.shape[1]):
-            row = rows[:, k].astype(np.uint16)  # short keys sort in linear time
-            order = np.argsort(row, kind="stable")
-            row = row[order]
-            starts = np.concatenate([[0], np.flatnonzero(row[1:] != row[:-1]) + 1])
-            found = row[starts]
-            n = np.diff(np.append(starts, len(order))).astype(np.float32)
-            self.weights[found] += RATE * np.add.reduceat(slope.take(order, 0), starts) / np.sqrt(n)[:, None]
-            self.seen[found] += n
+            row = rows[:, k]
+            n = np.bincount(row, minlength=ROWS).astype(np.float32)
+            step = slope * (RATE / np.sqrt(n.take(row)))[:, None]
+            # Weights are added in pairs, as complex numbers: half as many additions.
+            np.add.at(self.pairs, PLACES.take(row, 0).ravel(), step.view(np.complex64).ravel())
+            self.seen += n
 
 
 def train(docs: DataFrame, vocabulary: Broadcast) -> tuple[np.ndarray, np.ndarray]:
@@ -196,7 +199,7 @@ def score(docs: DataFrame, counts: DataFrame, vocabulary: Broadcast, weights: tu
                     model[s] = layers[0].log_probability(t.class_rows[s], v.class_bias, t.cls[s])
                     model[s] += layers[1].log_probability(t.slot_rows[s], v.slot_bias.take(t.cls[s], 0), t.slot[s])
                 model = model / np.log(10) - np.where(t.slot == 0, v.other_mass[t.cls], 0)
-                known = np.fromiter((v.counts.get(w, 0) for w in t.names), dtype=np.float64, count=len(t.names))[t.word]
+                known = np.array(list(map(v.counts.get, t.names, repeat(0))), dtype=np.float64)[t.word]
                 share = np.where(known > 0, np.log10(known + 0.5), 0)
                 total = lambda x, t=t, n=batch.num_rows: np.bincount(t.text, x, n)
                 # A text's own row has a word that no text contains, different for each, so the join spreads them.
@@ -211,7 +214,7 @@ def score(docs: DataFrame, counts: DataFrame, vocabulary: Broadcast, weights: tu
                 rows = batch.column("row").take(pa.array(pairs // len(t.names)))
                 zero = pa.array(np.zeros(len(n)))
                 yield pa.RecordBatch.from_arrays(
-                    [rows, pa.nulls(len(n), pa.int64()), pa.array([t.names[i] for i in pairs % len(t.names)], pa.binary()),
+                    [rows, pa.nulls(len(n), pa.int64()), t.distinct.take(pa.array(pairs % len(t.names))),
                      pa.array(n), pa.array(np.zeros(len(n), dtype=np.int64)), zero, zero],
                     ["row", "doc_id", "word", "n", "known", "base", "model"])
 

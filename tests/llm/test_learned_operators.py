@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -172,6 +173,34 @@ def test_language_model_beats_word_counts_on_new_texts(spark):
     assert {r.n_tokens for r in rows if r.doc_id in (2, 3, 4)} == {1}
 
 
+def test_learning_step_follows_the_gradient_and_stays_cheap():
+    rng = np.random.default_rng(6)
+    rows = rng.integers(0, maxent.ROWS, (maxent.STEP, 3))
+    rows[::4] = rng.integers(0, 9, (maxent.STEP // 4, 3))
+    target, bias = rng.integers(0, maxent.CLASSES, maxent.STEP), np.zeros(maxent.CLASSES, dtype=np.float32)
+    start = rng.normal(size=(maxent.ROWS, maxent.CLASSES)).astype(np.float32)
+
+    share = np.exp(start[rows].sum(1))
+    slope = np.eye(maxent.CLASSES)[target] - share / share.sum(1, keepdims=True)
+    expected = start.astype(float)
+    for k in range(3):
+        for row in np.unique(rows[:, k]):
+            same = rows[:, k] == row
+            expected[row] += maxent.RATE * slope[same].sum(0) / np.sqrt(same.sum())
+    layer = maxent.Layer(start)
+    layer.learn(rows, bias, target)
+    assert np.allclose(layer.weights, expected, atol=1e-4)
+    assert (layer.seen == np.bincount(rows.ravel(), minlength=maxent.ROWS)).all()
+
+    def seconds(work):
+        began = time.process_time()
+        for _ in range(10):
+            work(rows, bias, target)
+        return time.process_time() - began
+    learning, scoring = (min(seconds(work) for _ in range(10)) for work in (layer.learn, layer.log_probability))
+    assert learning < 6 * scoring
+
+
 def test_personal_data_and_disclosing_terms(spark):
     # Made-up addresses, numbers and a made-up name.
     mail = "kim.example@mail.example"
